@@ -144,31 +144,6 @@ def learner_stats(store: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("user_id", "kind", "rank", "term", label.alias("label"), "n_checks")
 
 
-def activity_sessions(store: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
-    """Reading sessions per learner: a new session after more than ``gap_ms`` without a check.
-
-    ``session_window`` merges events exactly one gap apart, while a session
-    here breaks only when the gap is exceeded; the window is therefore one
-    millisecond wider than the gap (times are whole milliseconds).
-    """
-    rows = store.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
-        "user_id", "lemma", "ts", event_time(F.col("ts")).alias("t")
-    )
-    sessions = rows.groupBy("user_id", F.session_window("t", f"{gap_ms + 1} milliseconds").alias("w")).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_checks"),
-        F.count_distinct("lemma").alias("n_lemmas"),
-    )
-    return sessions.select(
-        "user_id",
-        event_time(F.col("first_ts")).alias("session_start"),
-        event_time(F.col("last_ts")).alias("session_end"),
-        "n_checks",
-        "n_lemmas",
-    )
-
-
 # ---------------------------------------------------------------- jobs
 
 
@@ -232,11 +207,6 @@ def learner_stats_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learner_stats(check_store(_posted(spark, data_dir), ["user_id", "lemma", "conjugation"]))
 
 
-def learner_activity_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reading sessions per learner, split by 30 minutes without a check."""
-    return activity_sessions(check_store(_posted(spark, data_dir), ["user_id", "lemma", "ts"]))
-
-
 def word_checks_dashboard(store: DataFrame, as_of: str = AS_OF, user_id: str | None = None) -> DataFrame:
     """All dashboard panels over one check store, as one long result.
 
@@ -372,15 +342,3 @@ SELECT user_id, kind, CAST(rank AS INTEGER) AS rank, term,
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, kind ORDER BY n_checks DESC, term ASC) AS rank FROM counts)
 WHERE rank <= 10
 """
-
-LEARNER_ACTIVITY_SESSIONS_SQL = CHECK_STORE_SQL + """
-, marked AS (
-  SELECT user_id, lemma, ts,
-         CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) <= 1800000 THEN 0 ELSE 1 END AS brk
-  FROM store WHERE user_id IS NOT NULL AND ts IS NOT NULL),
-numbered AS (
-  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM marked)
-SELECT user_id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(ts) * 1000) AS session_end,
-       count(*) AS n_checks, count(DISTINCT lemma) AS n_lemmas
-FROM numbered GROUP BY user_id, sid
-"""
