@@ -15,20 +15,25 @@ from pyspark.sql import functions as F
 
 def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8) -> list[str]:
     """Write ``df`` into ``path`` as ordered files; returns the file-group folders in order."""
+    if dict(df.dtypes)[order_col].startswith("timestamp"):
+        order = F.unix_micros(F.col(order_col))
+    else:
+        order = F.col(order_col)
+    keyed = df.withColumn("_order", order)
     probs = [i / n_files for i in range(1, n_files)]
-    bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if n_files > 1 else []
+    bounds = sorted(set(keyed.approxQuantile("_order", probs, 0.001))) if n_files > 1 else []
     edges = [None, *bounds, None]
     folders = []
     for i in range(len(edges) - 1):
         lo, hi = edges[i], edges[i + 1]
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (F.col(order_col) > F.lit(lo))
+            cond = cond & (F.col("_order") > F.lit(lo))
         if hi is not None:
-            cond = cond & (F.col(order_col) <= F.lit(hi))
+            cond = cond & (F.col("_order") <= F.lit(hi))
         if i == 0:
-            cond = cond | F.col(order_col).isNull()
+            cond = cond | F.col("_order").isNull()
         part = f"{path}/part={i:05d}"
-        df.where(cond).sortWithinPartitions(order_col).coalesce(1).write.mode("overwrite").parquet(part)
+        keyed.where(cond).drop("_order").sortWithinPartitions(order_col).coalesce(1).write.mode("overwrite").parquet(part)
         folders.append(part)
     return folders

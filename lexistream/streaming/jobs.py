@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lexistream.functions.text import js_trim
 from lexistream.functions.time import event_time, utc_day_of_millis
 from lexistream.operators.checks import STORE_ORDER
 from lexistream.operators.envelope import encode
@@ -33,7 +34,7 @@ from lexistream.plans.ingest import (
 )
 from lexistream.sources.feeds import land_feed
 from lexistream.sources.logs import write_batch_idempotent
-from lexistream.sources.tables import POSTED_EVENTS, read_stream_table, read_table
+from lexistream.sources.tables import read_stream_table, read_table
 from lexistream.sources.workspace import new_workspace
 
 STORE_COLUMNS = ("id", "sentence_id", "user_id", "lemma", "conjugation", "pos_en", "ts", "received_at", "post_seq")
@@ -217,3 +218,63 @@ SELECT CAST(DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS DATE) AS day,
 """
 
 USER_TOP_WORDS_STREAM_SQL = USER_TOP_WORDS_SQL
+
+
+# ---------------------------------------------------------------- stateful streams
+
+
+def debounce_stream(selections: DataFrame, gap_ms: int = 250, delay: str = "1 minute") -> DataFrame:
+    """Trailing debounce on a stream: one row per closed burst, state bounded by the watermark.
+
+    A burst is a ``session_window`` of the client's selection changes with a
+    ``gap_ms`` gap (changes exactly ``gap_ms`` apart stay together); in
+    append mode a burst is emitted once the watermark passes its end.
+    """
+    rows = selections.withColumn("t", event_time(F.col("ts"))).withWatermark("t", delay)
+    bursts = rows.groupBy("client_id", F.session_window("t", f"{gap_ms} milliseconds").alias("w")).agg(
+        F.min("ts").alias("burst_start"),
+        F.max_by(F.struct("ts", "text", "url", "title"), F.struct("ts", "text")).alias("k"),
+    )
+    out = bursts.select("client_id", "burst_start", "k.ts", js_trim(F.col("k.text")).alias("text"), "k.url", "k.title")
+    return out.where(F.col("text") != "")
+
+
+def start_file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append a stream to a Parquet folder; the file sink's commit log makes it exactly-once."""
+    writer = df.writeStream.format("parquet").option("path", sink).outputMode("append")
+    return _run(writer, checkpoint, available_now)
+
+
+def match_stream(submissions: DataFrame, arrivals: DataFrame, timeout_ms: int = 30_000, delay: str = "10 minutes") -> DataFrame:
+    """Left stream-stream join of submissions to result arrivals within the deadline.
+
+    Both sides carry an event-time watermark, so the join keeps only the
+    submissions whose deadline has not passed and the arrivals that could
+    still match; a submission with no match is emitted with NULLs once the
+    watermark passes its deadline.  Each submitted copy keeps ``post_seq``
+    and ``received_at`` so the read side can pick the current copy per id.
+    """
+    sub = submissions.select(
+        "id", "post_seq", "received_at", event_time(F.col("ts")).alias("submitted")
+    ).withWatermark("submitted", delay)
+    arr = arrivals.select(F.col("sentence_id").alias("_sid"), "arrived_at").withWatermark("arrived_at", delay)
+    cond = (
+        (F.col("id") == F.col("_sid"))
+        & (F.col("arrived_at") >= F.col("submitted"))
+        & (F.col("arrived_at") <= F.col("submitted") + F.expr(f"INTERVAL {timeout_ms} MILLISECONDS"))
+    )
+    return sub.join(arr, cond, "leftOuter").select("id", "post_seq", "received_at", "submitted", "arrived_at")
+
+
+def read_matches(spark: SparkSession, sink: str) -> DataFrame:
+    """Per id, the current submission copy and its earliest matching arrival."""
+    per_copy = spark.read.parquet(sink).groupBy("id", "post_seq", "received_at", "submitted").agg(
+        F.min("arrived_at").alias("result_at")
+    )
+    current = latest_by_key(per_copy, "id", order=["received_at", "post_seq"], columns=["submitted", "result_at"])
+    return current.select(
+        "id",
+        "submitted",
+        F.when(F.col("result_at").isNotNull(), "matched").otherwise("timed_out").alias("status"),
+        "result_at",
+    )
