@@ -16,11 +16,10 @@ from lexistream.functions.text import js_trim
 from lexistream.operators.checks import check_store
 from lexistream.operators.gate import latest_gated_sentences
 from lexistream.operators.morphology import (
-    LexiconTokenizer,
-    analyze_text,
     atoms_to_tokens,
     ending_meanings,
     lexicon_features,
+    make_tokenizer,
     merge_inflections,
 )
 from lexistream.sources.tables import read_table
@@ -30,8 +29,19 @@ def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posted_events")
 
 
-def tokenizer_for(spark: SparkSession, data_dir: str) -> LexiconTokenizer:
-    return LexiconTokenizer(read_table(spark, data_dir, "lexicon"))
+_TOKENIZERS: dict[tuple[str, str], object] = {}
+
+
+def tokenizer_for(spark: SparkSession, data_dir: str):
+    """The segmenter for the lexicon in ``data_dir``, compiled once per Spark application.
+
+    A lexicon within the per-row size limit becomes a ``LexiconTokenizer``;
+    a larger one falls back to the join-based ``JoinTokenizer``.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _TOKENIZERS:
+        _TOKENIZERS[key] = make_tokenizer(read_table(spark, data_dir, "lexicon"))
+    return _TOKENIZERS[key]
 
 
 # ---------------------------------------------------------------- operators
@@ -43,13 +53,13 @@ def current_accepted(posted: DataFrame) -> DataFrame:
     return latest.where(F.col("status") == "accepted").select("id", "text", "url", "title", "ts")
 
 
-def with_atoms(sentences: DataFrame, tokenizer: LexiconTokenizer, text_col: str = "text") -> DataFrame:
+def with_atoms(sentences: DataFrame, tokenizer, text_col: str = "text", key: str = "id") -> DataFrame:
     """Add ``morphemes`` and merged ``atoms`` array columns, each computed once per row."""
-    both = let(
-        tokenizer.morphemes(F.col(text_col)),
-        lambda ms: F.struct(ms.alias("morphemes"), merge_inflections(ms).alias("atoms")),
+    segmented = tokenizer.with_morphemes(sentences, text_col, key).withColumnRenamed("morphemes", "_m")
+    both = let(F.col("_m"), lambda ms: F.struct(ms.alias("morphemes"), merge_inflections(ms).alias("atoms")))
+    return segmented.withColumn("_analysis", both).select(
+        *[c for c in sentences.columns], "_analysis.morphemes", "_analysis.atoms"
     )
-    return sentences.withColumn("_analysis", both).select("*", "_analysis.morphemes", "_analysis.atoms").drop("_analysis")
 
 
 def explode_morphemes(analyzed: DataFrame) -> DataFrame:
@@ -76,21 +86,29 @@ def visible_atoms(atoms: DataFrame) -> DataFrame:
     )
 
 
-def result_rows(gated_latest: DataFrame, tokenizer: LexiconTokenizer) -> DataFrame:
+def analyzed_results(accepted: DataFrame, tokenizer) -> DataFrame:
+    """Result rows of accepted sentences: status 'analyzed' with their token lists."""
+    atoms = with_atoms(accepted.select("id", "text", "url", "ts"), tokenizer)
+    return atoms.select(
+        "id", "text", "url", "ts", F.lit("analyzed").alias("status"),
+        F.size("atoms").cast("int").alias("token_count"), atoms_to_tokens(F.col("atoms")).alias("tokens"),
+    )
+
+
+def all_results(analyzed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Analyzed and rejected results in one table; each side's missing columns are NULL."""
+    return analyzed.unionByName(rejected, allowMissingColumns=True).select(
+        "id", "text", "url", "title", "ts", "status", "reason", "token_count", "tokens"
+    )
+
+
+def result_rows(gated_latest: DataFrame, tokenizer) -> DataFrame:
     """Current result per sentence id: analyzed tokens, or the rejection."""
-    accepted = F.col("status") == "accepted"
-    tokens = F.when(accepted, atoms_to_tokens(merge_inflections(tokenizer.morphemes(F.col("text")))))
-    counted = let(tokens, lambda t: F.struct(t.alias("tokens"), F.size(t).cast("int").alias("token_count")))
-    return gated_latest.select(
-        "id",
-        "text",
-        "url",
-        F.when(~accepted, F.col("title")).alias("title"),
-        "ts",
-        F.when(accepted, "analyzed").otherwise("rejected").alias("status"),
-        F.when(~accepted, F.col("reason")).alias("reason"),
-        counted.alias("r"),
-    ).select("id", "text", "url", "title", "ts", "status", "reason", "r.token_count", "r.tokens")
+    accepted = gated_latest.where(F.col("status") == "accepted")
+    rejected = gated_latest.where(F.col("status") == "rejected").select(
+        "id", "text", "url", "title", "ts", F.lit("rejected").alias("status"), "reason"
+    )
+    return all_results(analyzed_results(accepted, tokenizer), rejected)
 
 
 def result_outcome(results: DataFrame) -> DataFrame:
@@ -129,10 +147,10 @@ def conjugation_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyze_text_atoms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token list (atoms with reading, English part of speech, conjugation) per sentence."""
     tok = tokenizer_for(spark, data_dir)
-    sentences = current_accepted(_posted(spark, data_dir))
-    tokens = analyze_text(F.col("text"), tok)
-    counted = let(tokens, lambda t: F.struct(F.size(t).cast("int").alias("token_count"), t.alias("tokens")))
-    return sentences.select("id", counted.alias("r")).select("id", "r.token_count", "r.tokens")
+    analyzed = with_atoms(current_accepted(_posted(spark, data_dir)), tok)
+    return analyzed.select(
+        "id", F.size("atoms").cast("int").alias("token_count"), atoms_to_tokens(F.col("atoms")).alias("tokens")
+    )
 
 
 def explode_atoms_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from lexistream.operators.envelope import encode
 from lexistream.operators.gate import checks, with_outcome
 from lexistream.operators.keyed import latest_by_key
 from lexistream.operators.morphology import LexiconTokenizer, analyze_text
+from lexistream.plans.analysis import tokenizer_for
 from lexistream.plans.dashboard import CHECK_STORE_SQL, USER_TOP_WORDS_SQL, user_top_words
 from lexistream.plans.ingest import (
     CHECK_LOG_FIELDS,
@@ -104,7 +105,11 @@ def analyze_stream(stream: DataFrame, tokenizer: LexiconTokenizer) -> DataFrame:
 
     A stateless projection: each row is analyzed on its own, so the query
     has no shuffle and no state, and late rows are processed like any other.
+    It needs the per-row ``LexiconTokenizer``; a lexicon too large for it
+    cannot be analyzed in a stream without state.
     """
+    if not isinstance(tokenizer, LexiconTokenizer):
+        raise TypeError("streaming analysis needs a LexiconTokenizer (a lexicon within max_entries)")
     gated = with_outcome(stream).where(F.col("outcome") == "accepted")
     tokens = analyze_text(F.col("clean_text"), tokenizer)
     return gated.select(
@@ -165,7 +170,7 @@ def user_top_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_analysis_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyze the accepted sentences of the feed continuously and return the result log."""
     ws = new_workspace(spark, "sentence_analysis_stream")
-    tok = LexiconTokenizer(read_table(spark, data_dir, "lexicon"))
+    tok = tokenizer_for(spark, data_dir)
     start_analysis(_replay_posted(spark, data_dir, ws), tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{ws}/results").select(
         "post_seq", "id", "text", "url", "ts", "status", "token_count", "tokens"
@@ -180,7 +185,7 @@ def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after
     written twice.
     """
     ws = new_workspace(spark, "sentence_analysis_restart")
-    tok = LexiconTokenizer(read_table(spark, data_dir, "lexicon"))
+    tok = tokenizer_for(spark, data_dir)
     stream = _replay_posted(spark, data_dir, ws, n_files=8, max_files=1)
     first = start_analysis(stream, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
     deadline = time.time() + 600
