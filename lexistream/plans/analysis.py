@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexistream.functions.arrays import let
 from lexistream.functions.text import js_trim
 from lexistream.operators.checks import check_store
-from lexistream.operators.gate import latest_gated_sentences
+from lexistream.operators.gate import gate_sentences, latest_gated_sentences, sentences
 from lexistream.operators.morphology import (
     atoms_to_tokens,
     ending_meanings,
@@ -22,7 +22,9 @@ from lexistream.operators.morphology import (
     make_tokenizer,
     merge_inflections,
 )
+from lexistream.operators.stores import read_results, upsert_results
 from lexistream.sources.tables import read_table
+from lexistream.sources.workspace import new_workspace
 
 
 def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,29 +88,29 @@ def visible_atoms(atoms: DataFrame) -> DataFrame:
     )
 
 
-def analyzed_results(accepted: DataFrame, tokenizer) -> DataFrame:
+def analyzed_results(accepted: DataFrame, tokenizer, keep: tuple[str, ...] = ()) -> DataFrame:
     """Result rows of accepted sentences: status 'analyzed' with their token lists."""
-    atoms = with_atoms(accepted.select("id", "text", "url", "ts"), tokenizer)
+    atoms = with_atoms(accepted.select("id", "text", "url", "ts", *keep), tokenizer)
     return atoms.select(
         "id", "text", "url", "ts", F.lit("analyzed").alias("status"),
-        F.size("atoms").cast("int").alias("token_count"), atoms_to_tokens(F.col("atoms")).alias("tokens"),
+        F.size("atoms").cast("int").alias("token_count"), atoms_to_tokens(F.col("atoms")).alias("tokens"), *keep,
     )
 
 
-def all_results(analyzed: DataFrame, rejected: DataFrame) -> DataFrame:
+def all_results(analyzed: DataFrame, rejected: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Analyzed and rejected results in one table; each side's missing columns are NULL."""
     return analyzed.unionByName(rejected, allowMissingColumns=True).select(
-        "id", "text", "url", "title", "ts", "status", "reason", "token_count", "tokens"
+        "id", "text", "url", "title", "ts", "status", "reason", "token_count", "tokens", *keep
     )
 
 
-def result_rows(gated_latest: DataFrame, tokenizer) -> DataFrame:
-    """Current result per sentence id: analyzed tokens, or the rejection."""
-    accepted = gated_latest.where(F.col("status") == "accepted")
-    rejected = gated_latest.where(F.col("status") == "rejected").select(
-        "id", "text", "url", "title", "ts", F.lit("rejected").alias("status"), "reason"
+def result_rows(gated: DataFrame, tokenizer, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Result rows of gated sentences: analyzed tokens, or the rejection."""
+    accepted = gated.where(F.col("status") == "accepted")
+    rejected = gated.where(F.col("status") == "rejected").select(
+        "id", "text", "url", "title", "ts", F.lit("rejected").alias("status"), "reason", *keep
     )
-    return all_results(analyzed_results(accepted, tokenizer), rejected)
+    return all_results(analyzed_results(accepted, tokenizer, keep), rejected, keep)
 
 
 def result_outcome(results: DataFrame) -> DataFrame:
@@ -186,9 +188,18 @@ def corpus_lemma_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current result per sentence id: analyzed tokens, or the rejection."""
+    """Write every gated sentence's result to the keyed result store and read it back.
+
+    Each submitted version is analyzed (or marked rejected) and appended with
+    its version; the store's read takes the latest version per id, so a
+    later submission with the same id replaces the earlier one.
+    """
     tok = tokenizer_for(spark, data_dir)
-    return result_rows(latest_gated_sentences(_posted(spark, data_dir)), tok)
+    gated = gate_sentences(sentences(_posted(spark, data_dir)).where(F.col("id").isNotNull()))
+    results = result_rows(gated, tok, keep=("received_at", "post_seq"))
+    store = f"{new_workspace(spark, 'result_store')}/results"
+    upsert_results(results, store)
+    return read_results(spark, store)
 
 
 def result_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,18 @@
+"""The join-based segmenter and the per-row segmenter agree on every sentence."""
+
+import os
+
+from lexistream.operators.morphology import JoinTokenizer, LexiconTokenizer
+from lexistream.plans import analysis
+from lexistream.sources.tables import read_table
+
+
+def test_join_and_per_row_segmentation_agree(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    lex = read_table(spark, d, "lexicon")
+    # Made-up extra texts: empty, NULL, padded with spaces, and a supplementary-plane character.
+    extra = spark.createDataFrame([("e1", ""), ("e2", None), ("e3", "  猫 が "), ("e4", "𠮷食べ")], "id string, text string")
+    texts = analysis.current_accepted(analysis._posted(spark, d)).select("id", "text").unionByName(extra)
+    a = {r["id"]: r["morphemes"] for r in LexiconTokenizer(lex).with_morphemes(texts).collect()}
+    b = {r["id"]: r["morphemes"] for r in JoinTokenizer(lex).with_morphemes(texts).collect()}
+    assert a == b
