@@ -22,6 +22,7 @@ from lexistream.operators.checks import check_store, for_user, has_field, in_ran
 from lexistream.operators.gate import checks
 from lexistream.operators.topk import count_terms, rank_top, top_terms
 from lexistream.sources.tables import read_table
+from lexistream.sources.workspace import new_workspace
 
 AS_OF = "2026-05-01T00:00:00+00:00"
 RANGE_DAYS = 90
@@ -210,8 +211,8 @@ def learner_stats_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_checks_dashboard(store: DataFrame, as_of: str = AS_OF, user_id: str | None = None) -> DataFrame:
     """All dashboard panels over one check store, as one long result.
 
-    Rows are ``(panel, rank_or_bucket, key, n_checks)``; the store is read
-    once per panel, so callers that refresh often should persist it first.
+    Rows are ``(panel, position, key, n_checks)``; each panel scans the
+    store, so pass a materialised store rather than a lazy one.
     """
     def shape(df: DataFrame, panel: str, order: str, key) -> DataFrame:
         return df.select(
@@ -236,9 +237,15 @@ def word_checks_dashboard(store: DataFrame, as_of: str = AS_OF, user_id: str | N
 
 
 def word_checks_dashboard_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Refresh every dashboard panel for the 90 days ending at ``as_of``."""
-    store = check_store(_posted(spark, data_dir), ["user_id", "lemma", "conjugation", "pos_en", "ts"])
-    return word_checks_dashboard(store, as_of)
+    """Refresh every dashboard panel for the 90 days ending at ``as_of``.
+
+    The check store is written once to the job's workspace and every panel
+    reads that copy, so the keyed aggregate over the whole log runs once
+    instead of once per panel.
+    """
+    path = f"{new_workspace(spark, 'word_checks_dashboard')}/store"
+    check_store(_posted(spark, data_dir), ["user_id", "lemma", "conjugation", "pos_en", "ts"]).write.parquet(path)
+    return word_checks_dashboard(spark.read.parquet(path), as_of)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,10 +1,10 @@
 """Replay a table as a file feed that a streaming query can read.
 
 Upstream services land files in a folder; ``land_feed`` lands a table the
-same way, split into ``n_files`` files by ranges of an order column and
-written one range after another, so a stream that takes one file per trigger
-sees the rows in that order.  The range bounds come from
-``approxQuantile``, so only ``n_files`` numbers reach the driver.
+same way, split into ``n_files`` files by ranges of an order column.  For
+ordered replays the ranges are written one after another, so a stream that
+takes one file per trigger sees the rows in that order; the range bounds
+come from ``approxQuantile``, so only ``n_files`` numbers reach the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8) -> list[str]:
-    """Write ``df`` into ``path`` as ordered files; returns the file-group folders in order."""
+def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8, ordered: bool = True) -> list[str]:
+    """Write ``df`` into ``path`` as ``n_files`` range files; returns their folders.
+
+    With ``ordered`` the ranges are written one after another, so file times
+    follow the order column and a stream reading one file per trigger sees
+    the ranges in order (what event-time watermarks need).  Without it one
+    range-partitioned write lands every file at once, in no guaranteed
+    arrival order, which suits stateless and keyed consumers.
+    """
+    if not ordered:
+        df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.mode("overwrite").parquet(
+            f"{path}/part=00000"
+        )
+        return [f"{path}/part=00000"]
     if dict(df.dtypes)[order_col].startswith("timestamp"):
         order = F.unix_micros(F.col(order_col))
     else:
