@@ -1,0 +1,81 @@
+"""Optional statistical segmentation through MeCab, when it is installed.
+
+The lexicon backend is exact dictionary longest match; a deployment with
+MeCab and a dictionary can segment with it instead.  Only raw morphemes
+cross into Python: an iterator Pandas UDF creates one tagger per Python
+worker and streams Arrow batches through it, and merging, labels and
+everything after stay the same JVM-side expressions.  A text the tagger
+cannot handle yields an empty list rather than failing the batch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lexistream.operators.morphology import MORPHEME_DDL
+
+FEATURE_NAMES = ("lemma", "kana", "pos1", "cType", "cForm")
+
+
+def _default_tagger():
+    try:
+        import fugashi
+    except ImportError as err:
+        raise RuntimeError("the MeCab backend needs the fugashi package and a dictionary") from err
+    return fugashi.Tagger()
+
+
+def _morphemes(tagger, text) -> list[dict]:
+    if text is None or text == "":
+        return []
+    out = []
+    for word in tagger(text):
+        feat = word.feature
+
+        def get(name):
+            value = getattr(feat, name, None)
+            return "" if value in (None, "", "*") else str(value)
+
+        surface = str(word.surface)
+        out.append(
+            {
+                "surface": surface,
+                "lemma": get("lemma") or surface,
+                "kana": get("kana"),
+                "pos1": get("pos1"),
+                "ctype": get("cType"),
+                "cform": get("cForm"),
+            }
+        )
+    return out
+
+
+class MecabTokenizer:
+    """Segment with MeCab inside an iterator Pandas UDF; same output as ``LexiconTokenizer``."""
+
+    def __init__(self, tagger_factory: Callable[[], object] = _default_tagger):
+        factory = tagger_factory
+
+        @F.pandas_udf(f"array<{MORPHEME_DDL}>")
+        def segment(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            tagger = factory()
+            for texts in batches:
+                rows = []
+                for t in texts:
+                    try:
+                        rows.append(_morphemes(tagger, t))
+                    except Exception:
+                        rows.append([])
+                yield pd.Series(rows)
+
+        self._segment = segment
+
+    def morphemes(self, text: Column) -> Column:
+        return self._segment(text)
+
+    def with_morphemes(self, df, text_col: str = "text", key: str = "id"):
+        return df.withColumn("morphemes", self.morphemes(F.col(text_col)))
