@@ -10,11 +10,12 @@ client time ``ts`` (epoch ms) becomes ``event_time``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexistream.functions.time import event_time
+from lexistream.functions.time import MS_PER_DAY, event_time, utc_day_of_millis
 from lexistream.operators.gate import checks
 from lexistream.operators.keyed import latest_by_key
 
@@ -31,6 +32,7 @@ CHECK_FIELDS = (
     "url",
 )
 STORE_ORDER = ("received_at", "post_seq")
+EPOCH_DAY = date(1970, 1, 1)
 
 
 def check_store(posted: DataFrame, columns: Sequence[str] = CHECK_FIELDS + ("ts",)) -> DataFrame:
@@ -70,3 +72,20 @@ def in_range(df: DataFrame, lo_ms: int, hi_ms: int, ts_col: str = "ts") -> DataF
 def has_field(df: DataFrame, field: str) -> DataFrame:
     """Field-exists filter: NULL is out, ``''`` counts as present."""
     return df.where(F.col(field).isNotNull())
+
+
+def write_day_partitioned(store: DataFrame, path: str) -> None:
+    """Write a check store partitioned by the UTC day of its event time.
+
+    Time-ranged panels then read only the days in their range (partition
+    pruning) instead of the whole history.  Rows without a time land in the
+    NULL partition, which no range reads.
+    """
+    store.withColumn("day", utc_day_of_millis(F.col("ts"))).write.mode("overwrite").partitionBy("day").parquet(path)
+
+
+def read_days(spark, path: str, lo_ms: int, hi_ms: int) -> DataFrame:
+    """Read the partitions of a day-partitioned store that can hold [lo_ms, hi_ms]."""
+    lo_day = EPOCH_DAY + timedelta(days=lo_ms // MS_PER_DAY)
+    hi_day = EPOCH_DAY + timedelta(days=hi_ms // MS_PER_DAY)
+    return spark.read.parquet(path).where(F.col("day").between(F.lit(lo_day), F.lit(hi_day)))

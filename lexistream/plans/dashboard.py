@@ -18,7 +18,15 @@ from lexistream.functions.time import (
     to_epoch_ms,
     utc_day_of_millis,
 )
-from lexistream.operators.checks import check_store, for_user, has_field, in_range, store_output
+from lexistream.operators.checks import (
+    check_store,
+    for_user,
+    has_field,
+    in_range,
+    read_days,
+    store_output,
+    write_day_partitioned,
+)
 from lexistream.operators.gate import checks
 from lexistream.operators.topk import count_terms, rank_top, top_terms
 from lexistream.sources.tables import read_table
@@ -239,13 +247,15 @@ def word_checks_dashboard(store: DataFrame, as_of: str = AS_OF, user_id: str | N
 def word_checks_dashboard_job(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Refresh every dashboard panel for the 90 days ending at ``as_of``.
 
-    The check store is written once to the job's workspace and every panel
-    reads that copy, so the keyed aggregate over the whole log runs once
-    instead of once per panel.
+    The check store is written once to the job's workspace, partitioned by
+    UTC day, and every panel reads only the days of its range from that
+    copy, so the keyed aggregate over the whole log runs once instead of
+    once per panel and old days are never scanned again.
     """
     path = f"{new_workspace(spark, 'word_checks_dashboard')}/store"
-    check_store(_posted(spark, data_dir), ["user_id", "lemma", "conjugation", "pos_en", "ts"]).write.parquet(path)
-    return word_checks_dashboard(spark.read.parquet(path), as_of)
+    write_day_partitioned(check_store(_posted(spark, data_dir), ["user_id", "lemma", "conjugation", "pos_en", "ts"]), path)
+    lo, hi = _range(as_of, RANGE_DAYS)
+    return word_checks_dashboard(read_days(spark, path, lo, hi), as_of)
 
 
 # ---------------------------------------------------------------- reference SQL

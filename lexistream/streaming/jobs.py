@@ -97,6 +97,15 @@ def read_check_store(spark: SparkSession, out: str, require_ts: bool = False) ->
     return store.withColumn("event_time", event_time(F.col("ts")))
 
 
+def compact_check_store(spark: SparkSession, out: str, target: str) -> None:
+    """Write the current store (latest copy per id) as a snapshot in a new folder.
+
+    Readers switch to the snapshot plus the batches committed after it; the
+    change log being read is never overwritten.
+    """
+    read_check_store(spark, out).write.mode("errorifexists").parquet(target)
+
+
 # ---------------------------------------------------------------- sentence analysis
 
 
