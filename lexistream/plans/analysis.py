@@ -208,7 +208,7 @@ def result_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return result_outcome(result_rows(latest_gated_sentences(_posted(spark, data_dir)), tok))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 # Current accepted sentence per id, its longest lexicon match at each position
 # (1-based), and a recursive walk that takes the greedy path through them.

@@ -258,7 +258,7 @@ def word_checks_dashboard_job(spark: SparkSession, data_dir: str, as_of: str = A
     return word_checks_dashboard(read_days(spark, path, lo, hi), as_of)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 # The check store in SQL: latest copy per check id.
 CHECK_STORE_SQL = """

@@ -246,7 +246,7 @@ def check_display_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return display_labels(store)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 # Runs of ASCII control characters and spaces become one space; spaces are trimmed.
 NORMALIZED_SQL = r"trim(regexp_replace(text, '[\x00-\x20\x7F]+', ' ', 'g'), ' ')"

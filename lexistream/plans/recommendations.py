@@ -285,7 +285,7 @@ def score_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat.select("write_seq", "pos", "lemma", score_label(F.col("score")).alias("label"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 INTERACTION_COUNTS_SQL = """
 SELECT user_id, lemma, count(*) AS checks FROM posted_events

@@ -142,7 +142,7 @@ def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, ch
 # ---------------------------------------------------------------- jobs over a replayed feed
 
 
-def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 8, max_files: int = 2) -> DataFrame:
+def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 4, max_files: int = 2) -> DataFrame:
     land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", "post_seq", n_files, ordered=False)
     return read_stream_table(spark, f"{ws}/feed/*", "posted_events", max_files=max_files)
 
@@ -211,7 +211,7 @@ def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after
     return spark.read.parquet(f"{ws}/results").select("post_seq", "id", "status", "token_count")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
 GATE_STREAM_SQL = f"""
 WITH o AS (SELECT *, {OUTCOME_SQL} AS outcome FROM posted_events)

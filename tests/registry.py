@@ -1,4 +1,4 @@
-"""Jobs that have a reference SQL statement beside them, for the comparison tests."""
+"""Jobs that have a SQL of the same result statement beside them, for the comparison tests."""
 
 from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations
 from lexistream.streaming import jobs as streams

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables.
+"""Every job with an SQL statement beside it returns the same rows as DuckDB over the same tables.
 
 The odd tables carry NULLs, repeated rows and repeated keys; sf0.001 is a
 small clean-ish scale.

@@ -38,3 +38,14 @@ def test_debounce_stream_closes_bursts_with_the_watermark(spark):
     streams.start_file_sink(streams.debounce_stream(stream), f"{ws}/out", f"{ws}/ckpt").awaitTermination()
     got = sorted((r["client_id"], r["burst_start"], r["ts"], r["text"]) for r in spark.read.parquet(f"{ws}/out").where(F.col("client_id") != "marker").collect())
     assert got == [("a", 0, 250, "猫が"), ("a", 501, 501, "犬")]
+
+
+def test_compacted_store_equals_the_log(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    ws = new_workspace(spark, "test_compaction")
+    stream = streams._replay_posted(spark, d, ws)
+    streams.start_check_store(stream, ws, f"{ws}/checkpoint").awaitTermination()
+    streams.compact_check_store(spark, ws, f"{ws}/snapshot")
+    snap = spark.read.parquet(f"{ws}/snapshot")
+    assert spark_rows(snap) == spark_rows(streams.read_check_store(spark, ws))
+    assert snap.count() == snap.select("id").distinct().count()
