@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexistream.functions.labels import cform_label, conjugation_label, dictionary_url, pos_label
 from lexistream.functions.text import has_japanese, normalize_text, source_label
 from lexistream.functions.time import millis_of_timestamp, utc_day_of_timestamp
-from lexistream.operators.checks import check_store
-from lexistream.operators.envelope import encode
+from lexistream.functions.time import event_time
+from lexistream.operators.checks import check_store, store_output
+from lexistream.operators.envelope import decode, encode
 from lexistream.operators.gate import (
+    CHECK_TYPE,
+    checks,
     gate_sentences,
     is_check,
     latest_gated_sentences,
@@ -24,7 +28,8 @@ from lexistream.operators.gate import (
     sentences,
     with_outcome,
 )
-from lexistream.sources.logs import write_log
+from lexistream.operators.keyed import latest_by_key
+from lexistream.sources.logs import read_log, write_log
 from lexistream.sources.tables import POSTED_EVENTS, read_table
 from lexistream.sources.workspace import new_workspace
 
@@ -49,8 +54,27 @@ def sentence_envelopes(gated: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 
 def check_envelopes(posted_checks: DataFrame) -> DataFrame:
-    """Checks as check-log messages keyed by lemma."""
-    return encode(posted_checks, "lemma", CHECK_LOG_FIELDS)
+    """Checks as check-log messages keyed by lemma, with arrival order as offset and timestamp."""
+    return encode(posted_checks, "lemma", CHECK_LOG_FIELDS, keep=("post_seq", "received_at")).select(
+        "key", "value", F.col("post_seq").alias("offset"), F.col("received_at").alias("timestamp")
+    )
+
+
+def store_from_check_log(log: DataFrame) -> DataFrame:
+    """Rebuild the check store from check-log messages alone.
+
+    Messages are decoded against the check body; the latest copy per id is
+    the one with the latest log timestamp, then the larger offset.
+    """
+    body = T.StructType([T.StructField(f, T.LongType() if f == "ts" else T.StringType()) for f in CHECK_LOG_FIELDS])
+    decoded = decode(log, body, keep=("offset", "timestamp"))
+    store = latest_by_key(
+        decoded.where(F.col("event_type") == CHECK_TYPE),
+        "id",
+        order=["timestamp", "offset"],
+        columns=["sentence_id", "user_id", "lemma", "surface", "pos", "pos_en", "cform", "conjugation", "reading", "url", "ts"],
+    )
+    return store.withColumn("event_time", event_time(F.col("ts")))
 
 
 def fan_out(routed: DataFrame, sentence_log: str, check_log: str, result_store: str) -> None:
@@ -240,6 +264,13 @@ def check_sentence_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_sentence_join(store, latest_gated_sentences(posted))
 
 
+def check_log_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the feed to the check log, then recover the check store from that log alone."""
+    ws = new_workspace(spark, "check_log_replay")
+    write_log(check_envelopes(checks(_posted(spark, data_dir))), f"{ws}/check_log")
+    return store_output(store_from_check_log(read_log(spark, f"{ws}/check_log")))
+
+
 def check_display_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels for every stored check."""
     store = check_store(_posted(spark, data_dir), ["lemma", "pos", "pos_en", "cform", "conjugation"])
@@ -372,6 +403,12 @@ CFORM_GLOSS_SQL = """CASE cform
   WHEN '連体形-一般' THEN 'attributive' WHEN '仮定形-一般' THEN 'hypothetical (-ば)'
   WHEN '命令形' THEN 'imperative' WHEN '意志推量形' THEN 'volitional' END"""
 
+CHECK_LOG_REPLAY_SQL = "WITH _ AS (SELECT 1)" + _CHECK_STORE_SQL + """
+SELECT id, sentence_id, user_id, lemma, surface, pos, pos_en, cform, conjugation, reading, url,
+       make_timestamp(ts * 1000) AS event_time
+FROM store
+"""
+
 CHECK_DISPLAY_LABELS_SQL = "WITH _ AS (SELECT 1)" + _CHECK_STORE_SQL + f"""
 SELECT id,
        CASE WHEN {CFORM_GLOSS_SQL} IS NOT NULL THEN cform || ' (' || {CFORM_GLOSS_SQL} || ')' ELSE cform END AS cform_label,

@@ -10,14 +10,27 @@ Kafka topic can replace any of these folders without changing the jobs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+    ]
+)
 
 
 def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Append keyed messages to a log folder."""
-    df.select("key", "value").write.mode(mode).parquet(path)
+    """Append keyed messages to a log folder.
+
+    Like a broker record, a message may carry an ``offset`` and a
+    ``timestamp``; missing ones are written as NULL.
+    """
+    cols = [F.col(c) if c in df.columns else F.lit(None).cast(t).alias(c) for c, t in (("offset", "long"), ("timestamp", "timestamp"))]
+    df.select("key", "value", *cols).write.mode(mode).parquet(path)
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:

@@ -27,11 +27,11 @@ from lexistream.operators.morphology import LexiconTokenizer, analyze_text
 from lexistream.plans.analysis import tokenizer_for
 from lexistream.plans.dashboard import CHECK_STORE_SQL, USER_TOP_WORDS_SQL, user_top_words
 from lexistream.plans.ingest import (
-    CHECK_LOG_FIELDS,
     IS_CHECK_SQL,
     NORMALIZED_SQL,
     OUTCOME_SQL,
     SENTENCE_LOG_FIELDS,
+    check_envelopes,
 )
 from lexistream.sources.feeds import land_feed
 from lexistream.sources.logs import write_batch_idempotent
@@ -58,9 +58,7 @@ def gate_batch(batch: DataFrame, batch_id: int, out: str) -> None:
             "id", F.col("clean_text").alias("text"), "url", "title", "ts", F.lit("accepted").alias("status")
         )
         write_batch_idempotent(encode(accepted, "id", SENTENCE_LOG_FIELDS), f"{out}/sentence_log", batch_id)
-        write_batch_idempotent(
-            encode(routed.where(F.col("outcome") == "check"), "lemma", CHECK_LOG_FIELDS), f"{out}/check_log", batch_id
-        )
+        write_batch_idempotent(check_envelopes(routed.where(F.col("outcome") == "check")), f"{out}/check_log", batch_id)
         rejected = routed.where((F.col("outcome") == "rejected") & F.col("id").isNotNull()).select(
             "id", F.col("clean_text").alias("text"), "url", "title", "ts",
             F.lit("rejected").alias("status"), "reason", "received_at", "post_seq",

@@ -30,6 +30,7 @@ WITH_SQL = {
     "ingest_route_gate": (ingest.ingest_route_gate_job, ingest.INGEST_ROUTE_GATE_SQL),
     "check_sentence_join": (ingest.check_sentence_join_job, ingest.CHECK_SENTENCE_JOIN_SQL),
     "check_display_labels": (ingest.check_display_labels_job, ingest.CHECK_DISPLAY_LABELS_SQL),
+    "check_log_replay": (ingest.check_log_replay_job, ingest.CHECK_LOG_REPLAY_SQL),
     "tokenize_sentences": (analysis.tokenize_sentences_job, analysis.TOKENIZE_SENTENCES_SQL),
     "merge_inflections": (analysis.merge_inflections_job, analysis.MERGE_INFLECTIONS_SQL),
     "conjugation_summary": (analysis.conjugation_summary_job, analysis.CONJUGATION_SUMMARY_SQL),
