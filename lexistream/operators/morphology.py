@@ -53,6 +53,7 @@ FEATURES = ("lemma", "kana", "pos1", "ctype", "cform")
 MORPHEME_DDL = "struct<surface:string,lemma:string,kana:string,pos1:string,ctype:string,cform:string>"
 INDEX_WIDTH = 10  # digits of a morpheme index in the coded class string
 TRIE_FANOUT = 8  # alternatives tested in a row before splitting by character range
+HASH_SPAN = 1 << 30  # hashes are brought to the driver modulo this power of two
 
 
 def clean_feature(c: Column, default: Column) -> Column:
@@ -120,6 +121,10 @@ def trie_pattern(surfaces, fanout: int = TRIE_FANOUT) -> str:
     return "(?:" + branches(trie, top) + ")|[^ ]"
 
 
+class LexiconTooLarge(ValueError):
+    """The lexicon has more surfaces than a per-task literal may carry."""
+
+
 class LexiconTokenizer:
     """Dictionary longest-match segmenter compiled from a lexicon DataFrame."""
 
@@ -127,35 +132,36 @@ class LexiconTokenizer:
         usable = lexicon.where(
             F.col("surface").isNotNull() & (F.col("surface") != "") & ~F.col("surface").startswith(" ")
         )
-        n = usable.count()
-        if n > max_entries:
-            raise ValueError(
-                f"lexicon has {n} surfaces, above max_entries={max_entries}; "
-                "use join_tokenize for lexicons too large to ship with every task"
+        cleaned = usable.groupBy("surface").agg(
+            F.min(
+                F.struct(
+                    clean_feature(F.col("lemma"), F.col("surface")).alias("lemma"),
+                    clean_feature(F.col("kana"), F.lit("")).alias("kana"),
+                    clean_feature(F.col("pos1"), F.lit("")).alias("pos1"),
+                    clean_feature(F.col("ctype"), F.lit("")).alias("ctype"),
+                    clean_feature(F.col("cform"), F.lit("")).alias("cform"),
+                )
+            ).alias("f")
+        )
+        # The size check is the collect itself: never more than max_entries + 1 rows reach the driver.
+        # Each row brings its hash modulo 2**30; any power-of-two bucket count divides it.
+        rows = (
+            cleaned.select("surface", "f.*", F.pmod(F.hash("surface"), F.lit(HASH_SPAN)).alias("h"))
+            .limit(max_entries + 1)
+            .collect()
+        )
+        if len(rows) > max_entries:
+            raise LexiconTooLarge(
+                f"lexicon has more than max_entries={max_entries} surfaces; "
+                "use JoinTokenizer for lexicons too large to ship with every task"
             )
         size = 1
-        while size < max(n, 1):
+        while size < max(buckets or len(rows), 1):
             size *= 2
-        self.buckets = buckets or size
-        cleaned = (
-            usable.groupBy("surface")
-            .agg(
-                F.min(
-                    F.struct(
-                        clean_feature(F.col("lemma"), F.col("surface")).alias("lemma"),
-                        clean_feature(F.col("kana"), F.lit("")).alias("kana"),
-                        clean_feature(F.col("pos1"), F.lit("")).alias("pos1"),
-                        clean_feature(F.col("ctype"), F.lit("")).alias("ctype"),
-                        clean_feature(F.col("cform"), F.lit("")).alias("cform"),
-                    )
-                ).alias("f")
-            )
-            .select("surface", "f.*", F.pmod(F.hash("surface"), F.lit(self.buckets)).alias("bucket"))
-        )
-        rows = cleaned.collect()  # bounded by max_entries, checked above
+        self.buckets = size
         table: list[dict] = [dict() for _ in range(self.buckets)]
         for r in rows:
-            table[r["bucket"]][r["surface"]] = {f: r[f] for f in FEATURES}
+            table[r["h"] % self.buckets][r["surface"]] = {f: r[f] for f in FEATURES}
         self.size = len(rows)
         self.pattern = trie_pattern(r["surface"] for r in rows)
         self._table_json = json.dumps(table, ensure_ascii=False)
@@ -345,5 +351,7 @@ class JoinTokenizer:
 
 def make_tokenizer(lexicon: DataFrame, max_entries: int = 50_000):
     """The per-row tokenizer when the lexicon fits ``max_entries``, else the join-based one."""
-    n = lexicon.count()
-    return LexiconTokenizer(lexicon, max_entries) if n <= max_entries else JoinTokenizer(lexicon)
+    try:
+        return LexiconTokenizer(lexicon, max_entries)
+    except LexiconTooLarge:
+        return JoinTokenizer(lexicon)

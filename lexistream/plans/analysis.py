@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexistream.functions.arrays import let
 from lexistream.functions.text import js_trim
 from lexistream.operators.checks import check_store
-from lexistream.operators.gate import gate_sentences, latest_gated_sentences, sentences
+from lexistream.operators.gate import latest_gated_sentences
 from lexistream.operators.morphology import (
     atoms_to_tokens,
     ending_meanings,
@@ -188,15 +188,16 @@ def corpus_lemma_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every gated sentence's result to the keyed result store and read it back.
+    """Write the current result of every sentence id to the keyed result store and read it back.
 
-    Each submitted version is analyzed (or marked rejected) and appended with
-    its version; the store's read takes the latest version per id, so a
-    later submission with the same id replaces the earlier one.
+    The current gated version per id is picked on narrow columns first, so
+    only it is analyzed; it is appended with its version, and the store's
+    read takes the latest version per id, so a later submission with the
+    same id replaces an earlier one.
     """
     tok = tokenizer_for(spark, data_dir)
-    gated = gate_sentences(sentences(_posted(spark, data_dir)).where(F.col("id").isNotNull()))
-    results = result_rows(gated, tok, keep=("received_at", "post_seq"))
+    current = latest_gated_sentences(_posted(spark, data_dir))
+    results = result_rows(current, tok, keep=("received_at", "post_seq"))
     store = f"{new_workspace(spark, 'result_store')}/results"
     upsert_results(results, store)
     return read_results(spark, store)

@@ -16,3 +16,11 @@ def test_join_and_per_row_segmentation_agree(spark, data_root):
     a = {r["id"]: r["morphemes"] for r in LexiconTokenizer(lex).with_morphemes(texts).collect()}
     b = {r["id"]: r["morphemes"] for r in JoinTokenizer(lex).with_morphemes(texts).collect()}
     assert a == b
+
+
+def test_oversized_lexicon_falls_back_to_the_join(spark, data_root):
+    from lexistream.operators.morphology import make_tokenizer
+
+    lex = read_table(spark, os.path.join(data_root, "sf0.001"), "lexicon")
+    assert isinstance(make_tokenizer(lex, max_entries=100), JoinTokenizer)
+    assert isinstance(make_tokenizer(lex), LexiconTokenizer)
