@@ -204,13 +204,20 @@ def recommend_unseen_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(model, coded, users, lemmas, TOP_N, exclude_seen=True)
 
 
-def retrain(spark: SparkSession, posted: DataFrame, store_path: str, model_path: str, run_seq: int = 0) -> DataFrame | None:
+def retrain(
+    spark: SparkSession, posted: DataFrame, store_path: str, model_path: str, run_seq: int = 0, dedupe: bool = False
+) -> DataFrame | None:
     """Full retrain: fit, publish each learner's top 10, overwrite the latest model.
 
+    Training counts every delivered copy of a check by default; with
+    ``dedupe`` it counts the check store instead, so a redelivery counts once.
     Empty input writes nothing and leaves the previous model in place.
     Returns the published flat rows, or ``None`` when there was nothing to fit.
     """
-    pairs = raw_interactions(posted).persist()
+    if dedupe:
+        pairs = interaction_counts(check_store(posted, ["user_id", "lemma"])).persist()
+    else:
+        pairs = raw_interactions(posted).persist()
     if pairs.isEmpty():
         return None
     coded, users, lemmas = encode_ids(pairs)
