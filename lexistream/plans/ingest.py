@@ -341,7 +341,7 @@ REDELIVERY_REPORT_SQL = f"""
 SELECT CASE WHEN {IS_CHECK_SQL} THEN 'check' ELSE 'sentence' END AS route, id, count(*) AS copies,
        count(DISTINCT (event_type, text, url, title, ts, sentence_id, user_id, lemma, surface, reading,
                        pos, pos_en, cform, conjugation)) = 1 AS identical,
-       min(received_at) AS first_received, max(received_at) AS last_received
+       make_timestamp(epoch_us(min(received_at))) AS first_received, make_timestamp(epoch_us(max(received_at))) AS last_received
 FROM posted_events WHERE id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1
 """
 

@@ -348,7 +348,7 @@ RECOMMENDATION_STORE_SQL = "WITH _ AS (SELECT 1)" + _LATEST_LISTS + """
 SELECT l.user_id,
        CASE WHEN l.recs IS NULL THEN NULL
             ELSE coalesce((SELECT list(r ORDER BY r.score DESC NULLS LAST, r.lemma ASC NULLS LAST) FROM items i WHERE i.user_id = l.user_id), []) END AS recs,
-       CAST(coalesce(len(l.recs), 0) AS INTEGER) AS n_recs, l.written_at
+       CAST(coalesce(len(l.recs), 0) AS INTEGER) AS n_recs, make_timestamp(epoch_us(l.written_at)) AS written_at
 FROM latest l
 """
 
@@ -380,7 +380,7 @@ WITH r AS (
   FROM rec_history WHERE user_id IS NOT NULL),
 n AS (SELECT user_id, written_at, list_distinct(list_transform(coalesce(recs, []), lambda x: x.lemma)) AS l FROM r WHERE rn = 1),
 o AS (SELECT user_id, written_at, list_distinct(list_transform(coalesce(recs, []), lambda x: x.lemma)) AS l FROM r WHERE rn = 2)
-SELECT n.user_id, o.written_at AS old_written_at, n.written_at AS new_written_at,
+SELECT n.user_id, make_timestamp(epoch_us(o.written_at)) AS old_written_at, make_timestamp(epoch_us(n.written_at)) AS new_written_at,
        CAST(len(list_intersect(n.l, o.l)) AS INTEGER) AS n_kept,
        CAST(len(list_filter(n.l, lambda x: NOT list_contains(o.l, x))) AS INTEGER) AS n_added,
        CAST(len(list_filter(o.l, lambda x: NOT list_contains(n.l, x))) AS INTEGER) AS n_dropped
