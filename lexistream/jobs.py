@@ -20,6 +20,8 @@ JOBS = {
     "check_store": dashboard.check_store_job,
     "learner_stats_panel": dashboard.learner_stats_panel_job,
     "word_checks_dashboard": dashboard.word_checks_dashboard_job,
+    "relooked_words": dashboard.relooked_words_job,
+    "vocabulary_growth_weekly": dashboard.vocabulary_growth_weekly_job,
     "learner_activity_sessions": interactions.learner_activity_sessions_job,
     # ingest
     "route_events": ingest.route_events_job,

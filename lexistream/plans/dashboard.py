@@ -153,6 +153,38 @@ def learner_stats(store: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("user_id", "kind", "rank", "term", label.alias("label"), "n_checks")
 
 
+def relooked_words(store: DataFrame) -> DataFrame:
+    """Lemmas each learner looked up on more than one UTC day: words they keep forgetting.
+
+    One partial aggregate per (learner, lemma), so a hot learner or lemma is
+    reduced before the shuffle.
+    """
+    rows = store.where(F.col("user_id").isNotNull() & F.col("lemma").isNotNull() & F.col("ts").isNotNull())
+    per_word = rows.groupBy("user_id", "lemma").agg(
+        F.count_distinct(utc_day_of_millis(F.col("ts"))).alias("n_days"),
+        F.count(F.lit(1)).alias("n_checks"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return per_word.where(F.col("n_days") >= 2).select(
+        "user_id", "lemma", "n_days", "n_checks",
+        event_time(F.col("first_ts")).alias("first_check"), event_time(F.col("last_ts")).alias("last_check"),
+    )
+
+
+def vocabulary_growth(store: DataFrame) -> DataFrame:
+    """New lemmas per learner per week: lemmas checked for the first time that week.
+
+    Weeks start on Monday (UTC); the first check of each (learner, lemma) is
+    a partial aggregate, then those firsts are counted per week.
+    """
+    rows = store.where(F.col("user_id").isNotNull() & F.col("lemma").isNotNull() & F.col("ts").isNotNull())
+    firsts = rows.groupBy("user_id", "lemma").agg(F.min("ts").alias("first_ts"))
+    day = utc_day_of_millis(F.col("first_ts"))
+    week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)  # dayofweek is 1 on Sunday, 2 on Monday
+    return firsts.groupBy("user_id", week.alias("week_start")).agg(F.count(F.lit(1)).alias("new_lemmas"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -206,6 +238,16 @@ def list_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_users(_posted(spark, data_dir))
 
 
+def relooked_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner, lemmas looked up again on a later day, with days, checks, first and last."""
+    return relooked_words(check_store(_posted(spark, data_dir), ["user_id", "lemma", "ts"]))
+
+
+def vocabulary_growth_weekly_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per learner and Monday-start UTC week, the number of lemmas checked for the first time."""
+    return vocabulary_growth(check_store(_posted(spark, data_dir), ["user_id", "lemma", "ts"]))
+
+
 def check_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, idempotent check store read back as a table."""
     return store_output(check_store(_posted(spark, data_dir)))
@@ -359,3 +401,19 @@ SELECT user_id, kind, CAST(rank AS INTEGER) AS rank, term,
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id, kind ORDER BY n_checks DESC, term ASC) AS rank FROM counts)
 WHERE rank <= 10
 """
+
+RELOOKED_WORDS_SQL = CHECK_STORE_SQL + """
+SELECT user_id, lemma, count(DISTINCT ts // 86400000) AS n_days, count(*) AS n_checks,
+       make_timestamp(min(ts) * 1000) AS first_check, make_timestamp(max(ts) * 1000) AS last_check
+FROM store WHERE user_id IS NOT NULL AND lemma IS NOT NULL AND ts IS NOT NULL
+GROUP BY user_id, lemma HAVING count(DISTINCT ts // 86400000) >= 2
+"""
+
+VOCABULARY_GROWTH_WEEKLY_SQL = CHECK_STORE_SQL + """
+, firsts AS (
+  SELECT user_id, lemma, min(ts) AS first_ts FROM store
+  WHERE user_id IS NOT NULL AND lemma IS NOT NULL AND ts IS NOT NULL GROUP BY ALL)
+SELECT user_id, CAST(date_trunc('week', CAST(make_timestamp(first_ts * 1000) AS DATE)) AS DATE) AS week_start,
+       count(*) AS new_lemmas
+FROM firsts GROUP BY ALL
+"""

@@ -16,6 +16,8 @@ WITH_SQL = {
     "list_users": (dashboard.list_users_job, dashboard.LIST_USERS_SQL),
     "check_store": (dashboard.check_store_job, dashboard.CHECK_STORE_TABLE_SQL),
     "learner_stats_panel": (dashboard.learner_stats_panel_job, dashboard.LEARNER_STATS_PANEL_SQL),
+    "relooked_words": (dashboard.relooked_words_job, dashboard.RELOOKED_WORDS_SQL),
+    "vocabulary_growth_weekly": (dashboard.vocabulary_growth_weekly_job, dashboard.VOCABULARY_GROWTH_WEEKLY_SQL),
     "learner_activity_sessions": (interactions.learner_activity_sessions_job, interactions.LEARNER_ACTIVITY_SESSIONS_SQL),
     "route_events": (ingest.route_events_job, ingest.ROUTE_EVENTS_SQL),
     "normalize_text": (ingest.normalize_text_job, ingest.NORMALIZE_TEXT_SQL),
