@@ -16,8 +16,12 @@ driver into
   ``pmod(hash(surface), buckets)``, which turns every feature lookup into one
   hash and a short map probe instead of a linear scan of the whole lexicon.
 
-Both are built from a lexicon whose size is checked first; the literal ships
-inside each task, so ``max_entries`` bounds what every task carries.
+Both are built from at most ``max_entries`` lexicon rows: the collect that
+compiles them stops at ``max_entries + 1``.  The literal travels with each
+stage's task binary, which Spark broadcasts once per executor.  A larger
+lexicon is never shipped: ``JoinTokenizer`` keeps it a table, joins exploded
+candidate substrings against it and walks the greedy path per sentence
+(batch only), and ``make_tokenizer`` picks between the two.
 
 This backend cannot tell homographs apart and is not equivalent to a
 statistical analyzer such as MeCab; it reproduces dictionary longest-match
@@ -48,7 +52,6 @@ from lexistream.functions.labels import (
     pos_english,
 )
 
-MISSING = ("", "*")
 FEATURES = ("lemma", "kana", "pos1", "ctype", "cform")
 MORPHEME_DDL = "struct<surface:string,lemma:string,kana:string,pos1:string,ctype:string,cform:string>"
 INDEX_WIDTH = 10  # digits of a morpheme index in the coded class string
