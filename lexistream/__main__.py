@@ -1,4 +1,4 @@
-"""Run one job over a folder of tables and write its result as Parquet.
+"""Run one job over a folder of tables and write its result as Parquet to a new folder.
 
     python -m lexistream <job> <data_dir> <output_dir>
     python -m lexistream --list
@@ -26,7 +26,7 @@ def main(argv: list[str]) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"lexistream-{argv[0]}").getOrCreate()
-    JOBS[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
+    JOBS[argv[0]](spark, argv[1]).write.parquet(argv[2])
     return 0
 
 

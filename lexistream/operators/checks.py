@@ -81,7 +81,7 @@ def write_day_partitioned(store: DataFrame, path: str) -> None:
     pruning) instead of the whole history.  Rows without a time land in the
     NULL partition, which no range reads.
     """
-    store.withColumn("day", utc_day_of_millis(F.col("ts"))).write.mode("overwrite").partitionBy("day").parquet(path)
+    store.withColumn("day", utc_day_of_millis(F.col("ts"))).write.partitionBy("day").parquet(path)
 
 
 def read_days(spark, path: str, lo_ms: int, hi_ms: int) -> DataFrame:

@@ -251,7 +251,7 @@ def ingest_route_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ws = new_workspace(spark, "ingest_route_gate")
     routed_path = f"{ws}/routed"
-    with_outcome(_posted(spark, data_dir)).write.mode("overwrite").parquet(routed_path)
+    with_outcome(_posted(spark, data_dir)).write.parquet(routed_path)
     routed = spark.read.parquet(routed_path)
     fan_out(routed, f"{ws}/sentence_log", f"{ws}/check_log", f"{ws}/result_store")
     return routed.select("post_seq", "route", "outcome", "id", "clean_text", "reason")

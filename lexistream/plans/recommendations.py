@@ -8,6 +8,10 @@ back to the global most-checked lemmas for learners without a stored list.
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -180,16 +184,43 @@ def fit_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on raw check counts, save factors with their dictionaries, return the factors."""
     model, _, users, lemmas = _fit(_posted(spark, data_dir))
     ws = new_workspace(spark, "fit_recommender")
-    save_model(model, users, lemmas, f"{ws}/model")
-    return spark.read.parquet(f"{ws}/model/factors")
+    saved = save_model(model, users, lemmas, f"{ws}/model")
+    return spark.read.parquet(f"{saved}/factors")
+
 
+def save_model(model, users: DataFrame, lemmas: DataFrame, path: str) -> str:
+    """Save a new model version with its learner and lemma dictionaries and labelled factors.
 
-def save_model(model, users: DataFrame, lemmas: DataFrame, path: str) -> None:
-    """Overwrite the latest model with its learner and lemma dictionaries and labelled factors."""
-    model.write().overwrite().save(f"{path}/als")
-    users.select("value", "code").write.mode("overwrite").parquet(f"{path}/users")
-    lemmas.select("value", "code").write.mode("overwrite").parquet(f"{path}/lemmas")
-    factor_table(model, users, lemmas).write.mode("overwrite").parquet(f"{path}/factors")
+    Versions are folders under ``path/versions`` named by UTC time, so the
+    newest one is the latest model; saving never deletes an earlier version.
+    Returns the new version's folder.
+    """
+    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    base = f"{path}/versions/{version}"
+    model.write().save(f"{base}/als")
+    users.select("value", "code").write.parquet(f"{base}/users")
+    lemmas.select("value", "code").write.parquet(f"{base}/lemmas")
+    factor_table(model, users, lemmas).write.parquet(f"{base}/factors")
+    return base
+
+
+def latest_model_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest saved model version under ``path``, or ``None``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    return f"{path}/versions/{names[-1]}" if names else None
+
+
+def load_model(spark: SparkSession, path: str):
+    """The latest model with its dictionaries: ``(ALSModel, users, lemmas)``, or ``None``."""
+    base = latest_model_version(spark, path)
+    if base is None:
+        return None
+    return ALSModel.load(f"{base}/als"), spark.read.parquet(f"{base}/users"), spark.read.parquet(f"{base}/lemmas")
 
 
 def recommend_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +238,7 @@ def recommend_unseen_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain(
     spark: SparkSession, posted: DataFrame, store_path: str, model_path: str, run_seq: int = 0, dedupe: bool = False
 ) -> DataFrame | None:
-    """Full retrain: fit, publish each learner's top 10, overwrite the latest model.
+    """Full retrain: fit, publish each learner's top 10, save a new latest model version.
 
     Training counts every delivered copy of a check by default; with
     ``dedupe`` it counts the check store instead, so a redelivery counts once.
@@ -223,8 +254,8 @@ def retrain(
     coded, users, lemmas = encode_ids(pairs)
     model = fit_recommender(coded.persist())
     flat = recommend(model, coded, users, lemmas, TOP_N)
-    published = f"{store_path}_runs/run={run_seq}"
-    flat.write.mode("overwrite").parquet(published)
+    published = f"{store_path}_runs/run={run_seq}-{uuid.uuid4().hex}"
+    flat.write.parquet(published)
     flat = spark.read.parquet(published)
     lists = collect_recommendations(flat).select(
         F.lit(run_seq).cast("long").alias("write_seq"), F.current_timestamp().alias("written_at"), "user_id", "recs"

@@ -23,7 +23,7 @@ def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8, ordere
     arrival order, which suits stateless and keyed consumers.
     """
     if not ordered:
-        df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.mode("overwrite").parquet(
+        df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.parquet(
             f"{path}/part=00000"
         )
         return [f"{path}/part=00000"]
@@ -46,6 +46,6 @@ def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8, ordere
         if i == 0:
             cond = cond | F.col("_order").isNull()
         part = f"{path}/part={i:05d}"
-        keyed.where(cond).drop("_order").sortWithinPartitions(order_col).coalesce(1).write.mode("overwrite").parquet(part)
+        keyed.where(cond).drop("_order").sortWithinPartitions(order_col).coalesce(1).write.parquet(part)
         folders.append(part)
     return folders

@@ -52,3 +52,20 @@ def test_empty_retrain_writes_nothing(spark, data_root):
     empty = recommendations._posted(spark, d).where(F.lit(False))
     assert recommendations.retrain(spark, empty, f"{ws}/store", f"{ws}/model") is None
     assert not os.path.exists(f"{ws}/model")
+
+
+def test_retrain_saves_a_new_latest_version_and_keeps_the_old(spark, data_root):
+    from lexistream.plans.recommendations import latest_model_version, load_model, retrain
+
+    d = os.path.join(data_root, "sf0.001")
+    ws = new_workspace(spark, "test_retrain_versions")
+    posted = recommendations._posted(spark, d)
+    first = retrain(spark, posted, f"{ws}/store", f"{ws}/model", run_seq=1)
+    v1 = latest_model_version(spark, f"{ws}/model")
+    retrain(spark, posted, f"{ws}/store", f"{ws}/model", run_seq=2)
+    v2 = latest_model_version(spark, f"{ws}/model")
+    assert v1 != v2 and v2 > v1 and os.path.isdir(v1)
+    model, users, lemmas = load_model(spark, f"{ws}/model")
+    assert model.rank == 16 and users.count() == first.select("user_id").distinct().count()
+    store = recommendations.read_recommendation_store(spark, f"{ws}/store")
+    assert store.count() == store.select("user_id").distinct().count()
