@@ -28,10 +28,11 @@ class _Context:
 
 
 class _Session:
-    def __init__(self, master="local[2]"):
+    def __init__(self, master="local[2]", app="app-local"):
         self.conf = _Conf()
         self.sparkContext = _Context()
         self.sparkContext.master = master
+        self.sparkContext.applicationId = app
 
 
 def test_local_session_without_the_setting_gets_a_private_folder():
@@ -45,4 +46,4 @@ def test_cluster_session_without_the_setting_is_an_error():
     import pytest
 
     with pytest.raises(RuntimeError):
-        workspace.checkpoint_root(_Session(master="yarn"))
+        workspace.checkpoint_root(_Session(master="yarn", app="app-cluster"))
