@@ -141,7 +141,7 @@ def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, ch
 
 
 def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 4, max_files: int = 2) -> DataFrame:
-    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", "post_seq", n_files, ordered=False)
+    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", "post_seq", n_files, ordered=True)
     return read_stream_table(spark, f"{ws}/feed/*", "posted_events", max_files=max_files)
 
 
