@@ -6,7 +6,14 @@ projections: no shuffle, no state.  Keyed stores are maintained with
 folder with overwrite, so a micro-batch retried after a failure replaces
 its own output, and the checkpoint makes a restarted query resume after the
 last committed batch.  Reading a store takes the latest row per key over all
-batches, so a redelivery of any age counts once.
+batches, so a redelivery of any age counts once.  The live panels (daily
+counts, top words) are computed from that store when read.
+
+Two streams keep state, both bounded by event-time watermarks: the trailing
+debounce of selections (``session_window`` aggregation in append mode) and
+the deadline match of submissions to result arrivals (a left stream-stream
+join with a time-range condition).  Both write through the file sink, whose
+commit log makes their output exactly-once across restarts.
 """
 
 from __future__ import annotations
