@@ -50,3 +50,29 @@ def test_sessions_cross_chunk_edges(spark):
     out = assign_sessions(df, "key", "ts", gap_ms=250, chunk_ms=1000)
     starts = sorted({r["session_start"] for r in out.collect()})
     assert starts == [0, 5000]
+
+
+def test_sessions_match_brute_force_with_a_hot_key(spark):
+    import random
+
+    # Made-up event times: one key holds a third of all rows, gaps cluster around the threshold.
+    rnd = random.Random(7)
+    rows = []
+    for key, n in (("hot", 600), ("a", 300), ("b", 300), ("c", 1)):
+        t = rnd.randrange(0, 10_000)
+        for _ in range(n):
+            t += rnd.choice([0, 1, 249, 250, 251, 400, 5000, rnd.randrange(0, 3000)])
+            rows.append((key, t))
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "key string, ts long")
+    for chunk in (1_000, 7_919, 1_000_000):
+        got = {(r["key"], r["ts"]): r["session_start"] for r in assign_sessions(df, "key", "ts", 250, chunk).collect()}
+        want = {}
+        for key in {k for k, _ in rows}:
+            times = sorted(t for k, t in rows if k == key)
+            start = times[0]
+            for prev, t in zip([None, *times], times):
+                if prev is not None and t - prev > 250:
+                    start = t
+                want[(key, t)] = start
+        assert got == want, chunk
