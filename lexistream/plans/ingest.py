@@ -77,30 +77,58 @@ def store_from_check_log(log: DataFrame) -> DataFrame:
     return store.withColumn("event_time", event_time(F.col("ts")))
 
 
-def fan_out(routed: DataFrame, sentence_log: str, check_log: str, result_store: str) -> None:
-    """Write one routed batch to its three sinks; dropped rows go nowhere.
+SINKS = ("sentence_log", "check_log", "result_store")
 
-    ``routed`` must carry the raw posted columns plus ``outcome`` and
-    ``clean_text`` (see ``with_outcome``).  Callers persist it first so the
-    three filtered writes scan it once.
+
+def sink_rows(routed: DataFrame) -> DataFrame:
+    """Every routed event that goes somewhere, as one row tagged with its sink.
+
+    ``routed`` carries the raw posted columns plus ``outcome``,
+    ``clean_text`` and ``reason`` (see ``with_outcome``).  Log rows are keyed
+    JSON messages with the arrival order as offset and timestamp: accepted
+    sentences keyed by id, checks keyed by lemma.  Result-store rows (rejected
+    sentences with an id) fill the result columns.  Dropped rows go nowhere.
     """
-    accepted = routed.where(F.col("outcome") == "accepted").withColumn("text", F.col("clean_text")).withColumn(
-        "status", F.lit("accepted")
+    outcome = F.col("outcome")
+    rejected = (outcome == "rejected") & F.col("id").isNotNull()
+    sink = F.when(outcome == "accepted", "sentence_log").when(outcome == "check", "check_log").when(rejected, "result_store")
+    sentence = F.to_json(
+        F.struct(
+            F.col("id"), F.col("clean_text").alias("text"), F.col("url"), F.col("title"), F.col("ts"),
+            F.lit("accepted").alias("status"),
+        )
     )
-    write_log(encode(accepted, "id", SENTENCE_LOG_FIELDS), sentence_log)
-    write_log(check_envelopes(routed.where(F.col("outcome") == "check")), check_log)
-    rejected = routed.where((F.col("outcome") == "rejected") & F.col("id").isNotNull()).select(
-        "id",
-        F.col("clean_text").alias("text"),
-        "url",
-        "title",
-        "ts",
-        F.lit("rejected").alias("status"),
-        "reason",
-        "received_at",
-        "post_seq",
+    check = F.to_json(F.struct(*[F.col(c) for c in CHECK_LOG_FIELDS]))
+    return routed.where(sink.isNotNull()).select(
+        sink.alias("sink"),
+        F.when(outcome == "check", F.col("lemma")).otherwise(F.col("id")).alias("key"),
+        F.when(outcome == "accepted", sentence).when(outcome == "check", check).alias("value"),
+        F.col("post_seq").alias("offset"),
+        F.col("received_at").alias("timestamp"),
+        F.when(rejected, F.col("id")).alias("id"),
+        F.when(rejected, F.col("clean_text")).alias("text"),
+        F.when(rejected, F.col("url")).alias("url"),
+        F.when(rejected, F.col("title")).alias("title"),
+        F.when(rejected, F.col("ts")).alias("ts"),
+        F.when(rejected, F.lit("rejected")).alias("status"),
+        F.when(rejected, F.col("reason")).alias("reason"),
     )
-    rejected.write.mode("append").parquet(result_store)
+
+
+def fan_out(routed: DataFrame, path: str) -> None:
+    """Write a routed batch to its three sinks in one pass, one folder per sink."""
+    sink_rows(routed).write.mode("append").partitionBy("sink").parquet(path)
+
+
+def read_sink(spark: SparkSession, path: str, sink: str) -> DataFrame:
+    """One sink of a fan-out folder: a keyed log, or the result-store rows."""
+    rows = spark.read.parquet(path).where(F.col("sink") == sink)
+    if sink == "result_store":
+        return rows.select(
+            "id", "text", "url", "title", "ts", "status", "reason",
+            F.col("timestamp").alias("received_at"), F.col("offset").alias("post_seq"),
+        )
+    return rows.select("key", "value", "offset", "timestamp")
 
 
 def outcome_counts(posted: DataFrame) -> DataFrame:
@@ -245,15 +273,15 @@ def source_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_route_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector job: route, normalise and gate every posted event, then fan out.
 
-    The routed batch is written once to the job's workspace; the sentence
-    log, check log and result store are filtered from that copy, and the
-    per-row outcomes are returned from it.
+    The routed batch is written once to the job's workspace; one more pass
+    over that copy writes the sentence log, check log and result store
+    (one folder per sink), and the per-row outcomes are returned from it.
     """
     ws = new_workspace(spark, "ingest_route_gate")
     routed_path = f"{ws}/routed"
     with_outcome(_posted(spark, data_dir)).write.parquet(routed_path)
     routed = spark.read.parquet(routed_path)
-    fan_out(routed, f"{ws}/sentence_log", f"{ws}/check_log", f"{ws}/result_store")
+    fan_out(routed, f"{ws}/sinks")
     return routed.select("post_seq", "route", "outcome", "id", "clean_text", "reason")
 
 

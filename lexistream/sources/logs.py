@@ -46,6 +46,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files: int | None = None
     return reader.parquet(path)
 
 
-def write_batch_idempotent(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_idempotent(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch to its own folder, replacing any earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{path}/batch={batch_id}")

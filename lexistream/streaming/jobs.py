@@ -27,7 +27,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lexistream.functions.text import js_trim
 from lexistream.functions.time import event_time, utc_day_of_millis
 from lexistream.operators.checks import STORE_ORDER
-from lexistream.operators.envelope import encode
 from lexistream.operators.gate import checks, with_outcome
 from lexistream.operators.keyed import latest_by_key
 from lexistream.operators.morphology import LexiconTokenizer, analyze_text
@@ -37,8 +36,7 @@ from lexistream.plans.ingest import (
     IS_CHECK_SQL,
     NORMALIZED_SQL,
     OUTCOME_SQL,
-    SENTENCE_LOG_FIELDS,
-    check_envelopes,
+    sink_rows,
 )
 from lexistream.sources.feeds import land_feed
 from lexistream.sources.logs import write_batch_idempotent
@@ -57,20 +55,11 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 
 def gate_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Route and gate one micro-batch and write it to the routed table and the three sinks."""
+    """Route and gate one micro-batch; write its outcomes and, in one pass, its three sinks."""
     routed = with_outcome(batch).persist()
     try:
         write_batch_idempotent(routed.select("post_seq", "route", "outcome", "clean_text"), f"{out}/routed", batch_id)
-        accepted = routed.where(F.col("outcome") == "accepted").select(
-            "id", F.col("clean_text").alias("text"), "url", "title", "ts", F.lit("accepted").alias("status")
-        )
-        write_batch_idempotent(encode(accepted, "id", SENTENCE_LOG_FIELDS), f"{out}/sentence_log", batch_id)
-        write_batch_idempotent(check_envelopes(routed.where(F.col("outcome") == "check")), f"{out}/check_log", batch_id)
-        rejected = routed.where((F.col("outcome") == "rejected") & F.col("id").isNotNull()).select(
-            "id", F.col("clean_text").alias("text"), "url", "title", "ts",
-            F.lit("rejected").alias("status"), "reason", "received_at", "post_seq",
-        )
-        write_batch_idempotent(rejected, f"{out}/result_store", batch_id)
+        write_batch_idempotent(sink_rows(routed), f"{out}/sinks", batch_id, partition_by=("sink",))
     finally:
         routed.unpersist()
 
