@@ -148,22 +148,31 @@ def recommend(model: ALSModel, coded: DataFrame, users: DataFrame, lemmas: DataF
 
     With ``exclude_seen`` the learner's checked lemmas are removed before the
     cut.  That stays exact without fetching every score: a learner who has
-    seen ``s`` lemmas needs at most ``n + s`` candidates.  Learners with at
-    most ``light_seen`` seen lemmas share one candidate depth; the rest are
-    scored again, as one subset, at the depth their largest ``s`` needs.
+    seen ``s`` lemmas needs at most ``n + s`` candidates.  Learners are put in
+    tiers by ``s`` (at most ``light_seen``, then powers of two above it) and
+    each tier is scored at the depth its largest ``s`` needs, so a learner's
+    candidates stay within about twice ``n + s`` - linear in its own history -
+    and no learner is ever scored against every lemma on another's account.
     """
     if not exclude_seen:
         return rank_recs(_decode_recs(model.recommendForAllUsers(n), users, lemmas), n)
     seen = coded.select("user", "item").distinct()
     per_user = seen.groupBy("user").agg(F.count(F.lit(1)).alias("s"))
-    light = per_user.where(F.col("s") <= light_seen).select("user")
-    heavy = per_user.where(F.col("s") > light_seen)
-    parts = [model.recommendForUserSubset(light, n + light_seen)]
-    deepest = heavy.agg(F.max("s")).first()[0]
-    if deepest is not None:
-        n_items = lemmas.count()
-        parts.append(model.recommendForUserSubset(heavy.select("user"), min(n + int(deepest), n_items)))
-    cands = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    tier = F.when(F.col("s") <= light_seen, F.lit(light_seen)).otherwise(
+        F.pow(F.lit(2), F.ceil(F.log2(F.col("s")))).cast("long")
+    )
+    tiered = per_user.withColumn("tier", tier).persist()
+    tiers = sorted(r["tier"] for r in tiered.select("tier").distinct().collect())  # a few dozen values at most
+    if not tiers:
+        return rank_recs(_decode_recs(model.recommendForAllUsers(n).limit(0), users, lemmas), n)
+    n_items = lemmas.count()
+    parts = [
+        model.recommendForUserSubset(tiered.where(F.col("tier") == t).select("user"), int(min(n + t, n_items)))
+        for t in tiers
+    ]
+    cands = parts[0]
+    for p in parts[1:]:
+        cands = cands.unionByName(p)
     flat = cands.select("user", F.explode("recommendations").alias("r")).select("user", "r.item", "r.rating")
     unseen = flat.join(seen, ["user", "item"], "left_anti")
     decoded = (
