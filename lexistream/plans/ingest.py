@@ -78,20 +78,28 @@ def store_from_check_log(log: DataFrame) -> DataFrame:
 
 
 SINKS = ("sentence_log", "check_log", "result_store")
+NO_SINK = "none"
 
 
 def sink_rows(routed: DataFrame) -> DataFrame:
-    """Every routed event that goes somewhere, as one row tagged with its sink.
-
-    ``routed`` carries the raw posted columns plus ``outcome``,
-    ``clean_text`` and ``reason`` (see ``with_outcome``).  Log rows are keyed
-    JSON messages with the arrival order as offset and timestamp: accepted
-    sentences keyed by id, checks keyed by lemma.  Result-store rows (rejected
-    sentences with an id) fill the result columns.  Dropped rows go nowhere.
+    """Every routed event with its destination and, where it has one, its message.
+
+    ``routed`` carries the raw posted columns plus ``route``, ``outcome``,
+    ``clean_text`` and ``reason`` (see ``with_outcome``).  ``sink`` is
+    'sentence_log' for accepted sentences (keyed by id), 'check_log' for
+    checks (keyed by lemma), 'result_store' for rejected sentences with an
+    id, and 'none' for everything else (dropped rows go nowhere).  Written
+    partitioned by ``sink``, one table holds both the per-row outcomes and the
+    three sinks, so the collector writes its output in a single pass.
     """
     outcome = F.col("outcome")
     rejected = (outcome == "rejected") & F.col("id").isNotNull()
-    sink = F.when(outcome == "accepted", "sentence_log").when(outcome == "check", "check_log").when(rejected, "result_store")
+    sink = (
+        F.when(outcome == "accepted", "sentence_log")
+        .when(outcome == "check", "check_log")
+        .when(rejected, "result_store")
+        .otherwise(NO_SINK)
+    )
     sentence = F.to_json(
         F.struct(
             F.col("id"), F.col("clean_text").alias("text"), F.col("url"), F.col("title"), F.col("ts"),
@@ -99,24 +107,16 @@ def sink_rows(routed: DataFrame) -> DataFrame:
         )
     )
     check = F.to_json(F.struct(*[F.col(c) for c in CHECK_LOG_FIELDS]))
-    return routed.where(sink.isNotNull()).select(
+    return routed.select(
+        "post_seq", "received_at", "route", "outcome", "id", "clean_text", "reason", "url", "title", "ts",
         sink.alias("sink"),
-        F.when(outcome == "check", F.col("lemma")).otherwise(F.col("id")).alias("key"),
+        F.when(outcome == "check", F.col("lemma")).when(outcome == "accepted", F.col("id")).alias("key"),
         F.when(outcome == "accepted", sentence).when(outcome == "check", check).alias("value"),
-        F.col("post_seq").alias("offset"),
-        F.col("received_at").alias("timestamp"),
-        F.when(rejected, F.col("id")).alias("id"),
-        F.when(rejected, F.col("clean_text")).alias("text"),
-        F.when(rejected, F.col("url")).alias("url"),
-        F.when(rejected, F.col("title")).alias("title"),
-        F.when(rejected, F.col("ts")).alias("ts"),
-        F.when(rejected, F.lit("rejected")).alias("status"),
-        F.when(rejected, F.col("reason")).alias("reason"),
     )
 
 
 def fan_out(routed: DataFrame, path: str) -> None:
-    """Write a routed batch to its three sinks in one pass, one folder per sink."""
+    """Write a routed batch, partitioned by sink: outcomes and all three sinks in one pass."""
     sink_rows(routed).write.mode("append").partitionBy("sink").parquet(path)
 
 
@@ -125,10 +125,15 @@ def read_sink(spark: SparkSession, path: str, sink: str) -> DataFrame:
     rows = spark.read.parquet(path).where(F.col("sink") == sink)
     if sink == "result_store":
         return rows.select(
-            "id", "text", "url", "title", "ts", "status", "reason",
-            F.col("timestamp").alias("received_at"), F.col("offset").alias("post_seq"),
+            "id", F.col("clean_text").alias("text"), "url", "title", "ts", F.lit("rejected").alias("status"),
+            "reason", "received_at", "post_seq",
         )
-    return rows.select("key", "value", "offset", "timestamp")
+    return rows.select("key", "value", F.col("post_seq").alias("offset"), F.col("received_at").alias("timestamp"))
+
+
+def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
+    """Per-row outcomes of every routed event in a fan-out folder."""
+    return spark.read.parquet(path).select("post_seq", "route", "outcome", "id", "clean_text", "reason")
 
 
 def outcome_counts(posted: DataFrame) -> DataFrame:
@@ -273,16 +278,13 @@ def source_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_route_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector job: route, normalise and gate every posted event, then fan out.
 
-    The routed batch is written once to the job's workspace; one more pass
-    over that copy writes the sentence log, check log and result store
-    (one folder per sink), and the per-row outcomes are returned from it.
+    The routed feed is written once to the job's workspace, partitioned by
+    sink: the sentence log, check log and result store are its partitions,
+    and the per-row outcomes are read back from the whole table.
     """
     ws = new_workspace(spark, "ingest_route_gate")
-    routed_path = f"{ws}/routed"
-    with_outcome(_posted(spark, data_dir)).write.parquet(routed_path)
-    routed = spark.read.parquet(routed_path)
-    fan_out(routed, f"{ws}/sinks")
-    return routed.select("post_seq", "route", "outcome", "id", "clean_text", "reason")
+    fan_out(with_outcome(_posted(spark, data_dir)), f"{ws}/routed")
+    return read_outcomes(spark, f"{ws}/routed")
 
 
 def check_sentence_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,13 +55,8 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 
 
 def gate_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Route and gate one micro-batch; write its outcomes and, in one pass, its three sinks."""
-    routed = with_outcome(batch).persist()
-    try:
-        write_batch_idempotent(routed.select("post_seq", "route", "outcome", "clean_text"), f"{out}/routed", batch_id)
-        write_batch_idempotent(sink_rows(routed), f"{out}/sinks", batch_id, partition_by=("sink",))
-    finally:
-        routed.unpersist()
+    """Route and gate one micro-batch; one write holds its outcomes and its three sinks."""
+    write_batch_idempotent(sink_rows(with_outcome(batch)), f"{out}/routed", batch_id, partition_by=("sink",))
 
 
 def start_gate(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
