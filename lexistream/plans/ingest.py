@@ -60,14 +60,16 @@ def check_envelopes(posted_checks: DataFrame) -> DataFrame:
     )
 
 
+CHECK_BODY = T.StructType([T.StructField(f, T.LongType() if f == "ts" else T.StringType()) for f in CHECK_LOG_FIELDS])
+
+
 def store_from_check_log(log: DataFrame) -> DataFrame:
     """Rebuild the check store from check-log messages alone.
 
     Messages are decoded against the check body; the latest copy per id is
     the one with the latest log timestamp, then the larger offset.
     """
-    body = T.StructType([T.StructField(f, T.LongType() if f == "ts" else T.StringType()) for f in CHECK_LOG_FIELDS])
-    decoded = decode(log, body, keep=("offset", "timestamp"))
+    decoded = decode(log, CHECK_BODY, keep=("offset", "timestamp"))
     store = latest_by_key(
         decoded.where(F.col("event_type") == CHECK_TYPE),
         "id",

@@ -266,6 +266,24 @@ def retrain(
     return flat
 
 
+def retrain_from_check_log(
+    spark: SparkSession, log_path: str, store_path: str, model_path: str, run_seq: int = 0, dedupe: bool = False
+) -> DataFrame | None:
+    """Retrain from the collector's check log: a bounded scan of every retained message.
+
+    Messages are decoded against the check body (malformed ones become NULL
+    rows, which the training filter drops) and fed to ``retrain``.
+    """
+    from lexistream.operators.envelope import decode
+    from lexistream.plans.ingest import CHECK_BODY
+    from lexistream.sources.logs import read_log
+
+    checks_from_log = decode(read_log(spark, log_path), CHECK_BODY, keep=("offset", "timestamp")).select(
+        "*", F.col("offset").alias("post_seq"), F.col("timestamp").alias("received_at")
+    )
+    return retrain(spark, checks_from_log, store_path, model_path, run_seq, dedupe)
+
+
 def recommender_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the whole check log and return the published top-10 rows."""
     ws = new_workspace(spark, "recommender_retrain")

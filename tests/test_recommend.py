@@ -69,3 +69,19 @@ def test_retrain_saves_a_new_latest_version_and_keeps_the_old(spark, data_root):
     assert model.rank == 16 and users.count() == first.select("user_id").distinct().count()
     store = recommendations.read_recommendation_store(spark, f"{ws}/store")
     assert store.count() == store.select("user_id").distinct().count()
+
+
+def test_retrain_from_the_check_log_equals_retrain_from_the_table(spark, data_root):
+    from lexistream.operators.gate import checks
+    from lexistream.plans.ingest import check_envelopes
+    from lexistream.sources.logs import write_log
+
+    d = os.path.join(data_root, "sf0.001")
+    ws = new_workspace(spark, "test_retrain_from_log")
+    posted = recommendations._posted(spark, d)
+    write_log(check_envelopes(checks(posted)), f"{ws}/check_log")
+    from_log = recommendations.retrain_from_check_log(spark, f"{ws}/check_log", f"{ws}/store_a", f"{ws}/model_a")
+    from_table = recommendations.retrain(spark, posted, f"{ws}/store_b", f"{ws}/model_b")
+    a = sorted((r["user_id"], r["rank"], r["lemma"]) for r in from_log.collect())
+    b = sorted((r["user_id"], r["rank"], r["lemma"]) for r in from_table.collect())
+    assert a == b
