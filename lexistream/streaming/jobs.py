@@ -131,7 +131,7 @@ def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, ch
 # ---------------------------------------------------------------- jobs over a replayed feed
 
 
-def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 4, max_files: int = 2) -> DataFrame:
+def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 2, max_files: int = 1) -> DataFrame:
     land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", "post_seq", n_files, ordered=True)
     return read_stream_table(spark, f"{ws}/feed/*", "posted_events", max_files=max_files)
 

@@ -51,3 +51,19 @@ def test_result_store_keeps_the_latest_write(spark, tmp_path):
     rows = read_results(spark, store).collect()
     assert [(r["id"], r["status"], r["text"]) for r in rows] == [("s1", "analyzed", "猫")]
     assert os.path.isdir(store)
+
+
+def test_read_events_as_a_stream(spark, tmp_path):
+    from lexistream.sources.workspace import new_workspace
+
+    # Made-up feed lines landed as two files.
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.json").write_text(json.dumps({"id": "s1", "text": "猫", "ts": 1}, ensure_ascii=False) + "\n", encoding="utf-8")
+    (feed / "b.json").write_text('{"id": "s2", "text": \n' + json.dumps({"event_type": "word_check", "id": "c1"}) + "\n", encoding="utf-8")
+    ws = new_workspace(spark, "test_event_stream")
+    stream = read_events(spark, str(feed), streaming=True)
+    q = stream.writeStream.format("parquet").option("path", f"{ws}/out").option("checkpointLocation", f"{ws}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    rows = spark.read.parquet(f"{ws}/out").collect()
+    assert sorted((r["id"] or "") for r in rows) == ["", "c1", "s1"]
