@@ -22,7 +22,6 @@ from lexistream.operators.gate import (
     CHECK_TYPE,
     checks,
     gate_sentences,
-    is_check,
     latest_gated_sentences,
     route_events,
     sentences,

@@ -32,7 +32,6 @@ from lexistream.operators.recommend import (
     latest_lists,
     raw_interactions,
     recommend,
-    sort_recs,
 )
 from lexistream.operators.topk import top_terms
 from lexistream.sources.logs import write_log
