@@ -164,14 +164,14 @@ class LexiconTokenizer:
         self.buckets = size
         table: list[dict] = [dict() for _ in range(self.buckets)]
         for r in rows:
-            table[r["h"] % self.buckets][r["surface"]] = {f: r[f] for f in FEATURES}
+            table[r["h"] % self.buckets][r["surface"]] = {"surface": r["surface"], **{f: r[f] for f in FEATURES}}
         self.size = len(rows)
         self.pattern = trie_pattern(r["surface"] for r in rows)
         self._table_json = json.dumps(table, ensure_ascii=False)
 
     def _table(self) -> Column:
         # from_json of a literal folds to one map-array literal when the plan is optimised.
-        ddl = "array<map<string,struct<lemma:string,kana:string,pos1:string,ctype:string,cform:string>>>"
+        ddl = f"array<map<string,{MORPHEME_DDL}>>"
         return F.from_json(F.lit(self._table_json), ddl)
 
     def lookup(self, surface: Column) -> Column:
@@ -185,16 +185,16 @@ class LexiconTokenizer:
     def morphemes(self, text: Column) -> Column:
         """Ordered morphemes of a text; NULL text gives an empty array."""
         surfaces = F.coalesce(F.regexp_extract_all(text, F.lit(self.pattern), 0), F.array().cast("array<string>"))
-        found = F.transform(surfaces, lambda s: F.struct(s.alias("surface"), self.lookup(s).alias("e")))
+        blank = F.lit("")
+        # Entries are stored as finished morphemes; a surface with no entry is its own lemma.
         return F.transform(
-            found,
-            lambda m: F.struct(
-                m["surface"].alias("surface"),
-                F.coalesce(m["e"]["lemma"], m["surface"]).alias("lemma"),
-                F.coalesce(m["e"]["kana"], F.lit("")).alias("kana"),
-                F.coalesce(m["e"]["pos1"], F.lit("")).alias("pos1"),
-                F.coalesce(m["e"]["ctype"], F.lit("")).alias("ctype"),
-                F.coalesce(m["e"]["cform"], F.lit("")).alias("cform"),
+            surfaces,
+            lambda s: F.coalesce(
+                self.lookup(s),
+                F.struct(
+                    s.alias("surface"), s.alias("lemma"), blank.alias("kana"),
+                    blank.alias("pos1"), blank.alias("ctype"), blank.alias("cform"),
+                ),
             ),
         )
 
