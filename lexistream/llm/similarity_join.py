@@ -204,11 +204,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
     sketched = stored(sketches(source, words, percent, "text", ["key", "digest"]), "similarity")
 
-    tiles = sketched.select("set_id", F.explode("tiles").alias("tile")).groupBy("tile")
+    # Nearly all tiles hold one set. Finding the others takes the widest shuffle, so it carries as little as it can.
+    in_tiles, mark = sketched.select("set_id", F.explode("tiles").alias("tile")), F.hash("set_id")
+    shared = in_tiles.groupBy("tile").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low != high").select("tile")
     hashed = F.xxhash64("set_id")
+    tiles = with_small(in_tiles, stored(shared, "similarity"), "tile").groupBy("tile")
     tiles = tiles.agg(
         F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"), F.sum(F.shiftright(hashed, 32)).alias("s"), F.sum(hashed.bitwiseAND(0xFFFFFFFF)).alias("t")
-    ).where("low != high")
+    )
     # Near copies agree in many parts: of tiles with the same members, one is enough.
     tiles = stored(tiles.groupBy("low", "high", "n", "s", "t").agg(F.min("tile").alias("tile")).select("tile", "n"), "similarity")
     members = with_small(sketched.select("set_id", "n_shingles", "bitmap", F.explode("tiles").alias("tile")), tiles, "tile")

@@ -9,7 +9,7 @@ from lexistream.sources.tables import table_path
 from lexistream.sources.workspace import new_workspace
 
 #: Rows that may be sent to every executor; beyond it a join shuffles.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 2_000_000
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
