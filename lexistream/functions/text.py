@@ -30,8 +30,11 @@ def has_japanese(c: Column) -> Column:
 
 
 def js_trim(c: Column) -> Column:
-    """Trim the way the reader's JavaScript does (Unicode spaces and BOM included)."""
-    return F.regexp_replace(c, f"^{JS_TRIM_CLASS}+|{JS_TRIM_CLASS}+$", "")
+    r"""Trim the way the reader's JavaScript does (Unicode spaces and BOM included).
+
+    The end is ``\z``: ``$`` would also match before a final line separator such as U+0085, which stays.
+    """
+    return F.regexp_replace(c, f"^{JS_TRIM_CLASS}+|{JS_TRIM_CLASS}+\\z", "")
 
 
 def source_label(title: Column, url: Column) -> Column:

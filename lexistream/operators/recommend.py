@@ -195,6 +195,6 @@ def latest_lists(history: DataFrame) -> DataFrame:
     return latest.select(
         "user_id",
         F.when(F.col("recs").isNotNull(), sort_recs(F.col("recs"))).alias("recs"),
-        F.coalesce(F.size("recs"), F.lit(0)).cast("int").alias("n_recs"),
+        F.when(F.col("recs").isNull(), 0).otherwise(F.size("recs")).cast("int").alias("n_recs"),
         "written_at",
     )

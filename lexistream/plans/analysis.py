@@ -117,7 +117,7 @@ def result_outcome(results: DataFrame) -> DataFrame:
     """Outcome of each stored result: no Japanese, other rejection, no tokens, or ok."""
     outcome = (
         F.when(F.col("status") == "rejected", F.when(F.col("reason") == "no_japanese", "no_japanese").otherwise("rejected"))
-        .when(F.coalesce(F.size("tokens"), F.lit(0)) == 0, "no_tokens")
+        .when(F.col("tokens").isNull() | (F.size("tokens") == 0), "no_tokens")
         .otherwise("ok")
     )
     return results.select("id", outcome.alias("outcome"))

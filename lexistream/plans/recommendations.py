@@ -58,6 +58,9 @@ def _fit(posted: DataFrame):
     return model, coded, users, lemmas
 
 
+#: Written last into a saved model version; without it a version is ignored.
+COMPLETE = "_COMPLETE"
+
 # ---------------------------------------------------------------- operators
 
 
@@ -76,7 +79,8 @@ def serve(learners: DataFrame, stored: DataFrame, popular: list[tuple[str, float
     A stored row, even with an empty or NULL list, suppresses the fallback.
     The fallback is a top-``n`` list, so it travels as a small literal array.
     """
-    entries = stored.select("user_id", F.posexplode("recs").alias("pos", "r")).select(
+    known = stored.join(learners.select("user_id").distinct(), "user_id", "left_semi")
+    entries = known.select("user_id", F.posexplode("recs").alias("pos", "r")).select(
         "user_id",
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("r.lemma").alias("lemma"),
@@ -200,17 +204,24 @@ def save_model(model, users: DataFrame, lemmas: DataFrame, path: str) -> str:
     users.select("value", "code").write.parquet(f"{base}/users")
     lemmas.select("value", "code").write.parquet(f"{base}/lemmas")
     factor_table(model, users, lemmas).write.parquet(f"{base}/factors")
+    complete, fs = _hadoop_path(users.sparkSession, f"{base}/{COMPLETE}")
+    fs.create(complete).close()
     return base
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """A path in whatever store it names, and that store's file system."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def latest_model_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest saved model version under ``path``, or ``None``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(f"{path}/versions")
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Folder of the newest completely saved model version under ``path``, or ``None``."""
+    root, fs = _hadoop_path(spark, f"{path}/versions")
     if not fs.exists(root):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    names = [n for n in names if fs.exists(_hadoop_path(spark, f"{path}/versions/{n}/{COMPLETE}")[0])]
     return f"{path}/versions/{names[-1]}" if names else None
 
 

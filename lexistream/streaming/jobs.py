@@ -225,8 +225,11 @@ USER_TOP_WORDS_STREAM_SQL = USER_TOP_WORDS_SQL
 
 # ---------------------------------------------------------------- stateful streams
 
+#: How late a row may arrive: clients deliver up to three days late, and some clocks run ahead.
+LATENESS = "7 days"
 
-def debounce_stream(selections: DataFrame, gap_ms: int = 250, delay: str = "1 minute") -> DataFrame:
+
+def debounce_stream(selections: DataFrame, gap_ms: int = 250, delay: str = LATENESS) -> DataFrame:
     """Trailing debounce on a stream: one row per closed burst, state bounded by the watermark.
 
     A burst is a ``session_window`` of the client's selection changes with a
@@ -248,7 +251,15 @@ def start_file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bo
     return _run(writer, checkpoint, available_now)
 
 
-def match_stream(submissions: DataFrame, arrivals: DataFrame, timeout_ms: int = 30_000, delay: str = "10 minutes") -> DataFrame:
+def await_all_rows(query: StreamingQuery) -> None:
+    """Wait for a stream to end; fail if it dropped rows that came later than its watermark allows."""
+    query.awaitTermination()
+    dropped = sum(o["numRowsDroppedByWatermark"] for p in query.recentProgress for o in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} rows arrived too late and were dropped; allow for a longer delay")
+
+
+def match_stream(submissions: DataFrame, arrivals: DataFrame, timeout_ms: int = 30_000, delay: str = LATENESS) -> DataFrame:
     """Left stream-stream join of submissions to result arrivals within the deadline.
 
     Both sides carry an event-time watermark, so the join keeps only the

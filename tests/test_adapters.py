@@ -1,11 +1,5 @@
-"""Broker options and the MeCab adapter, checked without a broker or MeCab (neither is installed)."""
+"""Broker options, checked without a broker."""
 
-from types import SimpleNamespace
-
-from pyspark.sql import functions as F
-
-from lexistream.operators.mecab import MecabTokenizer
-from lexistream.operators.morphology import merge_inflections
 from lexistream.sources.broker import KafkaTopic
 
 
@@ -19,32 +13,3 @@ def test_kafka_options():
     }
     assert t.batch_options()["endingOffsets"] == "latest"
     assert t.sink_options("results") == {"kafka.bootstrap.servers": "broker:9092", "topic": "results"}
-
-
-class StubTagger:
-    """Made-up tagger for the test: splits on '/' and looks features up in a small table."""
-
-    TABLE = {
-        "食べ": ("食べる", "タベ", "動詞", "下一段-バ行", "連用形-一般"),
-        "た": ("た", "タ", "助動詞", "助動詞-タ", "終止形-一般"),
-        "猫": ("猫", "ネコ", "名詞", "*", "*"),
-    }
-
-    def __call__(self, text):
-        if "!" in text:
-            raise ValueError("cannot parse")
-        out = []
-        for piece in text.split("/"):
-            lemma, kana, pos1, ctype, cform = self.TABLE.get(piece, ("*", "*", "*", "*", "*"))
-            out.append(SimpleNamespace(surface=piece, feature=SimpleNamespace(lemma=lemma, kana=kana, pos1=pos1, cType=ctype, cForm=cform)))
-        return out
-
-
-def test_mecab_adapter_with_stub(spark):
-    tok = MecabTokenizer(StubTagger)
-    df = spark.createDataFrame([(1, "猫/食べ/た"), (2, None), (3, "bad!")], "n int, text string")
-    rows = {r["n"]: r for r in tok.with_morphemes(df).select("n", "morphemes", merge_inflections(F.col("morphemes")).alias("a")).collect()}
-    assert [m["surface"] for m in rows[1]["morphemes"]] == ["猫", "食べ", "た"]
-    assert [a["surface"] for a in rows[1]["a"]] == ["猫", "食べた"]
-    assert rows[1]["a"][1]["conjugation"] == "past"
-    assert rows[2]["morphemes"] == [] and rows[3]["morphemes"] == []

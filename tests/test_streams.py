@@ -35,7 +35,7 @@ def test_debounce_stream_closes_bursts_with_the_watermark(spark):
     ws = new_workspace(spark, "test_debounce_stream")
     land_feed(df, f"{ws}/feed", "ts", n_files=2, ordered=True)
     stream = read_stream_table(spark, f"{ws}/feed/*", "selections", max_files=1)
-    streams.start_file_sink(streams.debounce_stream(stream), f"{ws}/out", f"{ws}/ckpt").awaitTermination()
+    streams.start_file_sink(streams.debounce_stream(stream, delay="1 minute"), f"{ws}/out", f"{ws}/ckpt").awaitTermination()
     got = sorted((r["client_id"], r["burst_start"], r["ts"], r["text"]) for r in spark.read.parquet(f"{ws}/out").where(F.col("client_id") != "marker").collect())
     assert got == [("a", 0, 250, "猫が"), ("a", 501, 501, "犬")]
 
