@@ -51,8 +51,9 @@ FOUND, FOUND_WITH_ANSWER = 0.75, 0.5
 MIN_ITEM = 8
 #: Items compared in one pass over the passages.
 ITEM_BLOCK = 20_000
-#: Words that occur in a larger share of passages than this say nothing about what one is about.
-COMMON = 0.003
+#: Words that occur in a larger share of passages than this say nothing about what one is about,
+#: if they occur at least ``SEEN`` times.
+COMMON, SEEN = 0.003, 100
 
 _FEATURES = 1 << 15
 _PARTS = 16
@@ -181,8 +182,11 @@ def word_vectors(table: DataFrame) -> np.ndarray:
     counts = summed(table.where("counts is not null").select("counts").mapInPandas(counted, schema), np.int64)
     if not counts.any():
         return np.zeros((_FEATURES, DIMS), np.float32)
-    share = np.minimum(counts * 2 * STEP / counts.sum(), 1)
-    weights = np.where((share > 0) & (share < COMMON), -np.log(np.maximum(share, 1e-12)), 0).astype(np.float32)
+    share = np.maximum(counts, 1) * 2 * STEP / counts.sum()
+    telling = (counts > 0) & ((share < COMMON) | (counts < SEEN))
+    weights = np.where(telling, np.log1p(1 / share), 0).astype(np.float32)
+    if not telling.any():
+        return np.zeros((_FEATURES, DIMS), np.float32)
     start = np.random.default_rng(7).normal(size=(_FEATURES, DIMS)).astype(np.float32)
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -260,8 +260,10 @@ def find_personal_data(docs: DataFrame, field: SpanField, text: str = "text", ke
 
 def fit(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> SpanField:
     """Learn from at most ``limit`` documents that hold a digit or an @ sign."""
-    hinted = docs.where(F.col("text").rlike("[0-9@]"))
-    rows = hinted.select(F.xxhash64("doc_id").alias("key"), "text").orderBy("key").limit(limit).collect()
+    keyed = docs.select(F.xxhash64("doc_id").alias("key"), "text").where(F.col("text").rlike("[0-9@]"))
+    # Chosen by key alone, so that only the chosen texts travel.
+    chosen = keyed.select("key").distinct().orderBy("key").limit(limit)
+    rows = keyed.join(F.broadcast(chosen), "key").orderBy("key", "text").limit(limit).collect()
     return train([r.text for r in rows])
 
 

@@ -41,7 +41,6 @@ from lexistream.llm.tables import load, stored, with_small
 #: Words in a shingle, and the least similarity of near duplicates in percent.
 WORDS, PERCENT = 5, 80
 
-BITMAP_BITS = 1024
 #: Members and bytes of text that a block of a tile or cluster holds at most on average.
 BLOCK_MEMBERS, BLOCK_TEXT = 512, 4_000_000
 _BAND_GROWTH = 1.5
@@ -104,12 +103,30 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[list[np.ndarray]]:
         yield [np.unique(values[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of words a set; every shingle flips one bit."""
-    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    bits = (np.concatenate(sets) >> np.uint64(64 - BITMAP_BITS.bit_length() + 1)).astype(np.int64)
-    flips = np.bincount(owners * BITMAP_BITS + bits, minlength=len(sets) * BITMAP_BITS) & 1
-    return np.packbits(flips.astype(np.uint8)).view(np.uint64).reshape(len(sets), -1)
+def bitmaps(sets: list[np.ndarray]) -> list[bytes]:
+    """A bitmap for each set, with two to four bits for every shingle; each shingle flips one."""
+    sizes = np.array([len(s) for s in sets])
+    bits = np.maximum(np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64) + 1, 8)
+    out = [b""] * len(sets)
+    for power in np.unique(bits).tolist():
+        chosen = np.flatnonzero(bits == power)
+        place = (np.concatenate([sets[i] for i in chosen]) >> np.uint64(64 - power)).astype(np.int64)
+        flips = np.bincount((np.repeat(np.arange(len(chosen)), sizes[chosen]) << power) + place, minlength=len(chosen) << power) & 1
+        for i, row in zip(chosen.tolist(), np.packbits(flips.astype(np.uint8).reshape(len(chosen), -1), 1), strict=True):
+            out[i] = row.tobytes()
+    return out
+
+
+def of_one_width(maps: list[bytes]) -> np.ndarray:
+    """Bitmaps as rows of words, the longer ones folded to the width of the shortest."""
+    width = min(map(len, maps))
+    out = np.empty((len(maps), width), np.uint8)
+    for i, row in enumerate(maps):
+        row = np.frombuffer(row, np.uint8)
+        if len(row) > width:
+            row = np.packbits(np.bitwise_xor.reduce(np.unpackbits(row).reshape(width * 8, -1), 1))
+        out[i] = row
+    return out.view(np.uint64)
 
 
 def set_id(values: np.ndarray) -> int:
@@ -126,7 +143,7 @@ def sketches(docs: DataFrame, words: int, percent: int, text: str, keep: list[st
             sizes = np.array([len(s) for s in sets])
             out[0] += sizes.tolist()
             out[1] += [set_id(s) if len(s) else None for s in sets]
-            out[2] += [row.tobytes() for row in bitmaps(sets)]
+            out[2] += bitmaps(sets)
             out[3] += bands.tiles(np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes), sizes)
         return out
 
@@ -221,7 +238,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         links: list[tuple[int, int]] = []
         for group in grouped(batches, ["tile", "one", "two"]):
             ids, sizes, blocks = group["set_id"].to_pylist(), group["n_shingles"].to_numpy(), group["block"].to_numpy()
-            maps = np.frombuffer(b"".join(group["bitmap"].to_pylist()), np.uint64).reshape(len(ids), -1)
+            maps = of_one_width(group["bitmap"].to_pylist())
             links += connect(ids, sizes, maps, blocks, group["one"][0] != group["two"][0], percent)
             if len(links) > 100_000:
                 yield link_schema(links)
@@ -241,12 +258,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         for group in grouped(batches, ["cluster", "one", "two"]):
             sets = [s for block in shingle_sets(group["text"], words) for s in block]
             sizes = np.array([len(s) for s in sets])
-            yield link_schema(list(connect(group["set_id"].to_pylist(), sizes, bitmaps(sets), group["block"].to_numpy(), group["one"][0] != group["two"][0], percent, sets)))
+            yield link_schema(list(connect(group["set_id"].to_pylist(), sizes, of_one_width(bitmaps(sets)), group["block"].to_numpy(), group["one"][0] != group["two"][0], percent, sets)))
 
     linked = connected_components(texts.mapInArrow(compare_sets, "a long, b long")).select(F.col("node").alias("set_id"), "root")
     rows = sketched.select("key", "n_shingles", "set_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     groups = rows.where("root is not null").groupBy("root").agg(F.min("key").alias("least"))
-    return rows.join(groups, "root", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"))
+    # Stored first: the join then reads plain rows, and can split those of a large group.
+    return with_small(rows, stored(groups, "similarity"), "root", "left").select(F.col("key").alias(key), "n_shingles", F.when(F.col("root").isNull(), F.col("key")).otherwise(F.col("least")).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
