@@ -16,12 +16,9 @@ driver into
   ``pmod(hash(surface), buckets)``, which turns every feature lookup into one
   hash and a short map probe instead of a linear scan of the whole lexicon.
 
-Both are built from at most ``max_entries`` lexicon rows: the collect that
-compiles them stops at ``max_entries + 1``.  The literal travels with each
-stage's task binary, which Spark broadcasts once per executor.  A larger
-lexicon is never shipped: ``JoinTokenizer`` keeps it a table, joins exploded
-candidate substrings against it and walks the greedy path per sentence
-(batch only), and ``make_tokenizer`` picks between the two.
+Both are literals that travel with each stage's task binary, which Spark
+broadcasts once per executor.  A dictionary grows with the language, not with
+the texts: some hundred bytes an entry, whatever the number of sentences.
 
 This backend cannot tell homographs apart and is not equivalent to a
 statistical analyzer such as MeCab; it reproduces dictionary longest-match
@@ -124,14 +121,10 @@ def trie_pattern(surfaces, fanout: int = TRIE_FANOUT) -> str:
     return "(?:" + branches(trie, top) + ")|[^ ]"
 
 
-class LexiconTooLarge(ValueError):
-    """The lexicon has more surfaces than a per-task literal may carry."""
-
-
 class LexiconTokenizer:
     """Dictionary longest-match segmenter compiled from a lexicon DataFrame."""
 
-    def __init__(self, lexicon: DataFrame, max_entries: int = 50_000, buckets: int | None = None):
+    def __init__(self, lexicon: DataFrame, buckets: int | None = None):
         usable = lexicon.where(
             F.col("surface").isNotNull() & (F.col("surface") != "") & ~F.col("surface").startswith(" ")
         )
@@ -146,18 +139,8 @@ class LexiconTokenizer:
                 )
             ).alias("f")
         )
-        # The size check is the collect itself: never more than max_entries + 1 rows reach the driver.
         # Each row brings its hash modulo 2**30; any power-of-two bucket count divides it.
-        rows = (
-            cleaned.select("surface", "f.*", F.pmod(F.hash("surface"), F.lit(HASH_SPAN)).alias("h"))
-            .limit(max_entries + 1)
-            .collect()
-        )
-        if len(rows) > max_entries:
-            raise LexiconTooLarge(
-                f"lexicon has more than max_entries={max_entries} surfaces; "
-                "use JoinTokenizer for lexicons too large to ship with every task"
-            )
+        rows = cleaned.select("surface", "f.*", F.pmod(F.hash("surface"), F.lit(HASH_SPAN)).alias("h")).collect()
         size = 1
         while size < max(buckets or len(rows), 1):
             size *= 2
@@ -178,10 +161,6 @@ class LexiconTokenizer:
         bucket = F.pmod(F.hash(surface), F.lit(self.buckets)) + F.lit(1)
         return F.try_element_at(F.try_element_at(self._table(), bucket), surface)
 
-    def with_morphemes(self, df: DataFrame, text_col: str = "text", key: str = "id") -> DataFrame:
-        """Add a ``morphemes`` column (a per-row expression; ``key`` is unused)."""
-        return df.withColumn("morphemes", self.morphemes(F.col(text_col)))
-
     def morphemes(self, text: Column) -> Column:
         """Ordered morphemes of a text; NULL text gives an empty array."""
         surfaces = F.coalesce(F.regexp_extract_all(text, F.lit(self.pattern), 0), F.array().cast("array<string>"))
@@ -262,99 +241,3 @@ def atoms_to_tokens(atoms: Column) -> Column:
 def analyze_text(text: Column, tokenizer: LexiconTokenizer) -> Column:
     """Text to published tokens; NULL or empty text gives ``[]``."""
     return atoms_to_tokens(merge_inflections(tokenizer.morphemes(text)))
-
-
-class JoinTokenizer:
-    """Dictionary longest match for lexicons too large to ship with every task.
-
-    Instead of a literal, the lexicon stays a table: every sentence explodes
-    into its candidate substrings (each position, each length up to the
-    longest surface), a left join finds which are surfaces, the longest
-    match per position wins, and one fold per sentence walks the greedy path
-    left to right.  Batch only: the regrouping per sentence is an aggregate,
-    which a stream cannot run without state.  Sentences are grouped by
-    ``key``, which must be unique per row.
-    """
-
-    def __init__(self, lexicon: DataFrame):
-        usable = lexicon.where(
-            F.col("surface").isNotNull() & (F.col("surface") != "") & ~F.col("surface").startswith(" ")
-        )
-        self.lexicon = usable.groupBy("surface").agg(
-            F.min(
-                F.struct(
-                    clean_feature(F.col("lemma"), F.col("surface")).alias("lemma"),
-                    clean_feature(F.col("kana"), F.lit("")).alias("kana"),
-                    clean_feature(F.col("pos1"), F.lit("")).alias("pos1"),
-                    clean_feature(F.col("ctype"), F.lit("")).alias("ctype"),
-                    clean_feature(F.col("cform"), F.lit("")).alias("cform"),
-                )
-            ).alias("f")
-        )
-        self.max_len = usable.agg(F.max(F.length("surface"))).first()[0] or 1
-
-    def with_morphemes(self, df: DataFrame, text_col: str = "text", key: str = "id") -> DataFrame:
-        n = F.length(F.col(text_col))
-        positions = F.sequence(F.lit(0), n - 1)
-        cands = df.where(n > 0).select(
-            F.col(key).alias("_k"),
-            F.explode(
-                F.transform(
-                    positions,
-                    lambda p: F.struct(
-                        p.alias("p"),
-                        F.transform(
-                            F.sequence(F.lit(1), F.least(F.lit(self.max_len), n - p)),
-                            lambda ln: F.substring(F.col(text_col), p + 1, ln),
-                        ).alias("subs"),
-                    ),
-                )
-            ).alias("c"),
-        ).select("_k", F.col("c.p").alias("p"), F.posexplode("c.subs").alias("i", "sub"))
-        matched = cands.join(self.lexicon, cands["sub"] == self.lexicon["surface"], "left")
-        best = matched.groupBy("_k", "p").agg(
-            F.max(F.when(F.col("surface").isNotNull(), F.col("i") + 1)).alias("ln"),
-            F.max_by(F.col("f"), F.when(F.col("surface").isNotNull(), F.col("i"))).alias("f"),
-            F.min_by(F.col("sub"), F.col("i")).alias("ch"),
-        )
-        per_pos = best.select(
-            "_k",
-            F.struct(
-                "p",
-                F.when(F.col("ch") == " ", F.lit(0)).otherwise(F.coalesce(F.col("ln"), F.lit(1))).alias("ln"),
-                "f",
-            ).alias("e"),
-        )
-        dense = per_pos.groupBy(F.col("_k").alias(key)).agg(F.array_sort(F.collect_list("e")).alias("_d"))
-        empty = F.array().cast(f"array<{MORPHEME_DDL}>")
-        text = F.col(text_col)
-
-        def step(acc, e):
-            piece = F.substring(text, e["p"] + 1, e["ln"])
-            morpheme = F.struct(
-                piece.alias("surface"),
-                F.coalesce(e["f"]["lemma"], piece).alias("lemma"),
-                F.coalesce(e["f"]["kana"], F.lit("")).alias("kana"),
-                F.coalesce(e["f"]["pos1"], F.lit("")).alias("pos1"),
-                F.coalesce(e["f"]["ctype"], F.lit("")).alias("ctype"),
-                F.coalesce(e["f"]["cform"], F.lit("")).alias("cform"),
-            )
-            return (
-                F.when(e["p"] != acc["next"], acc)
-                .when(e["ln"] == 0, F.struct((acc["next"] + 1).alias("next"), acc["out"].alias("out")))
-                .otherwise(
-                    F.struct((acc["next"] + e["ln"]).alias("next"), F.concat(acc["out"], F.array(morpheme)).alias("out"))
-                )
-            )
-
-        walk = F.aggregate("_d", F.struct(F.lit(0).alias("next"), empty.alias("out")), step, lambda acc: acc["out"])
-        out = df.join(dense, key, "left")
-        return out.withColumn("morphemes", F.coalesce(walk, empty)).drop("_d")
-
-
-def make_tokenizer(lexicon: DataFrame, max_entries: int = 50_000):
-    """The per-row tokenizer when the lexicon fits ``max_entries``, else the join-based one."""
-    try:
-        return LexiconTokenizer(lexicon, max_entries)
-    except LexiconTooLarge:
-        return JoinTokenizer(lexicon)

@@ -10,12 +10,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexistream.operators.checks import check_store
+from lexistream.operators.gate import checks
 from lexistream.operators.keyed import latest_by_key
+from lexistream.sources.logs import write_batch_idempotent
 
 RESULT_COLUMNS = ("id", "text", "url", "title", "ts", "status", "reason", "token_count", "tokens")
 RESULT_VERSION = ("received_at", "post_seq")
 
 
+def upsert_checks(posted: DataFrame, store_path: str, batch_id: int) -> None:
+    """Write the checks of one batch of posted events to the check store; a repeated batch replaces itself."""
+    write_batch_idempotent(checks(posted).where("id is not null"), store_path, batch_id)
+
+
+def read_checks(spark: SparkSession, store_path: str) -> DataFrame:
+    """The current row per check id over all batches."""
+    return check_store(spark.read.parquet(store_path))
+
+
 def upsert_results(results: DataFrame, store_path: str) -> None:
     """Append result rows (with ``received_at`` and ``post_seq``) to the result store's log."""
     results.where(results["id"].isNotNull()).select(*RESULT_COLUMNS, *RESULT_VERSION).write.mode("append").parquet(store_path)

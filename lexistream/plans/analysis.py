@@ -16,10 +16,10 @@ from lexistream.functions.text import js_trim
 from lexistream.operators.checks import check_store
 from lexistream.operators.gate import latest_gated_sentences
 from lexistream.operators.morphology import (
+    LexiconTokenizer,
     atoms_to_tokens,
     ending_meanings,
     lexicon_features,
-    make_tokenizer,
     merge_inflections,
 )
 from lexistream.operators.stores import read_results, upsert_results
@@ -31,19 +31,9 @@ def _posted(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "posted_events")
 
 
-_TOKENIZERS: dict[tuple[str, str], object] = {}
-
-
-def tokenizer_for(spark: SparkSession, data_dir: str):
-    """The segmenter for the lexicon in ``data_dir``, compiled once per Spark application.
-
-    A lexicon within the per-row size limit becomes a ``LexiconTokenizer``;
-    a larger one falls back to the join-based ``JoinTokenizer``.
-    """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _TOKENIZERS:
-        _TOKENIZERS[key] = make_tokenizer(read_table(spark, data_dir, "lexicon"))
-    return _TOKENIZERS[key]
+def tokenizer_for(spark: SparkSession, data_dir: str) -> LexiconTokenizer:
+    """The segmenter for the lexicon that ``data_dir`` holds now."""
+    return LexiconTokenizer(read_table(spark, data_dir, "lexicon"))
 
 
 # ---------------------------------------------------------------- operators
@@ -55,13 +45,13 @@ def current_accepted(posted: DataFrame) -> DataFrame:
     return latest.where(F.col("status") == "accepted").select("id", "text", "url", "title", "ts")
 
 
-def with_atoms(sentences: DataFrame, tokenizer, text_col: str = "text", key: str = "id") -> DataFrame:
+def with_atoms(sentences: DataFrame, tokenizer: LexiconTokenizer, text_col: str = "text") -> DataFrame:
     """Add ``morphemes`` and merged ``atoms`` array columns, each computed once per row."""
-    segmented = tokenizer.with_morphemes(sentences, text_col, key).withColumnRenamed("morphemes", "_m")
-    both = let(F.col("_m"), lambda ms: F.struct(ms.alias("morphemes"), merge_inflections(ms).alias("atoms")))
-    return segmented.withColumn("_analysis", both).select(
-        *[c for c in sentences.columns], "_analysis.morphemes", "_analysis.atoms"
+    both = let(
+        tokenizer.morphemes(F.col(text_col)),
+        lambda ms: F.struct(ms.alias("morphemes"), merge_inflections(ms).alias("atoms")),
     )
+    return sentences.withColumn("_analysis", both).select(*sentences.columns, "_analysis.morphemes", "_analysis.atoms")
 
 
 def explode_morphemes(analyzed: DataFrame) -> DataFrame:
@@ -129,7 +119,8 @@ def result_outcome(results: DataFrame) -> DataFrame:
 def tokenize_sentences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered morphemes of every current accepted sentence, by dictionary longest match."""
     tok = tokenizer_for(spark, data_dir)
-    return explode_morphemes(with_atoms(current_accepted(_posted(spark, data_dir)), tok))
+    current = current_accepted(_posted(spark, data_dir))
+    return explode_morphemes(current.select("id", tok.morphemes(F.col("text")).alias("morphemes")))
 
 
 def merge_inflections_job(spark: SparkSession, data_dir: str) -> DataFrame:

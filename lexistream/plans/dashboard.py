@@ -28,6 +28,7 @@ from lexistream.operators.checks import (
     write_day_partitioned,
 )
 from lexistream.operators.gate import checks
+from lexistream.operators.stores import read_checks, upsert_checks
 from lexistream.operators.topk import count_terms, rank_top, top_terms
 from lexistream.sources.tables import read_table
 from lexistream.sources.workspace import new_workspace
@@ -249,8 +250,10 @@ def vocabulary_growth_weekly_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def check_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed, idempotent check store read back as a table."""
-    return store_output(check_store(_posted(spark, data_dir)))
+    """Write the typed check store as a table and read its current rows."""
+    store = f"{new_workspace(spark, 'check_store')}/checks"
+    upsert_checks(_posted(spark, data_dir), store, batch_id=0)
+    return store_output(read_checks(spark, store))
 
 
 def learner_stats_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,51 +1,34 @@
-"""Replay a table as a file feed that a streaming query can read.
+"""Land a table as a folder of files that a streaming query reads one after another.
 
-Upstream services land files in a folder; ``land_feed`` lands a table the
-same way, split into ``n_files`` files by ranges of an order column.  For
-ordered replays the ranges are written one after another, so a stream that
-takes one file per trigger sees the rows in that order; the range bounds
-come from ``approxQuantile``, so only ``n_files`` numbers reach the driver.
+Streams whose result doesn't depend on the order of rows read a table's own
+files, or a feed of ``land_feed``.  ``land_ordered_feed`` is for watermarks:
+file streams take older files first, so it writes ranges of an order column
+one after another, each by many tasks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
-def land_feed(df: DataFrame, path: str, order_col: str, n_files: int = 8, ordered: bool = True) -> list[str]:
-    """Write ``df`` into ``path`` as ``n_files`` range files; returns their folders.
+def land_feed(df: DataFrame, path: str, n_files: int) -> None:
+    """Write ``df`` as ``n_files`` files of about equal size, in no order."""
+    df.repartition(n_files).write.parquet(path)
 
-    With ``ordered`` the ranges are written one after another, so file times
-    follow the order column and a stream reading one file per trigger sees
-    the ranges in order (what event-time watermarks need).  Without it one
-    range-partitioned write lands every file at once, in no guaranteed
-    arrival order, which suits stateless and keyed consumers.
+
+def land_ordered_feed(df: DataFrame, path: str, order_col: str, n_ranges: int = 8) -> None:
+    """Write ``df`` to ``path/part=<range>``, earlier ranges of ``order_col`` first.
+
+    The table is dealt to its ranges in one write (to ``path`` with the suffix
+    ``_ranges``); each range is then copied to the feed when the one before it
+    is complete.
     """
-    if not ordered:
-        df.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.parquet(
-            f"{path}/part=00000"
-        )
-        return [f"{path}/part=00000"]
-    if dict(df.dtypes)[order_col].startswith("timestamp"):
-        order = F.unix_micros(F.col(order_col))
-    else:
-        order = F.col(order_col)
-    keyed = df.withColumn("_order", order)
-    probs = [i / n_files for i in range(1, n_files)]
-    bounds = sorted(set(keyed.approxQuantile("_order", probs, 0.001))) if n_files > 1 else []
-    edges = [None, *bounds, None]
-    folders = []
-    for i in range(len(edges) - 1):
-        lo, hi = edges[i], edges[i + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_order") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("_order") <= F.lit(hi))
-        if i == 0:
-            cond = cond | F.col("_order").isNull()
-        part = f"{path}/part={i:05d}"
-        keyed.where(cond).drop("_order").sortWithinPartitions(order_col).coalesce(1).write.parquet(part)
-        folders.append(part)
-    return folders
+    spark = df.sparkSession
+    n_tasks = n_ranges * max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // n_ranges)
+    part = F.floor(F.spark_partition_id() * F.lit(n_ranges) / F.lit(n_tasks)).cast("int")
+    df.repartitionByRange(n_tasks, order_col).withColumn("part", part).write.partitionBy("part").parquet(f"{path}_ranges")
+    ranges = spark.read.schema(StructType([*df.schema.fields, StructField("part", IntegerType())])).parquet(f"{path}_ranges")
+    for i in range(n_ranges):
+        ranges.where(F.col("part") == i).drop("part").write.parquet(f"{path}/part={i:05d}")

@@ -40,7 +40,7 @@ from lexistream.plans.ingest import (
 )
 from lexistream.sources.feeds import land_feed
 from lexistream.sources.logs import write_batch_idempotent
-from lexistream.sources.tables import read_stream_table, read_table
+from lexistream.sources.tables import read_stream_table, read_table, table_path
 from lexistream.sources.workspace import new_workspace
 
 STORE_COLUMNS = ("id", "sentence_id", "user_id", "lemma", "conjugation", "pos_en", "ts", "received_at", "post_seq")
@@ -103,11 +103,7 @@ def analyze_stream(stream: DataFrame, tokenizer: LexiconTokenizer) -> DataFrame:
 
     A stateless projection: each row is analyzed on its own, so the query
     has no shuffle and no state, and late rows are processed like any other.
-    It needs the per-row ``LexiconTokenizer``; a lexicon too large for it
-    cannot be analyzed in a stream without state.
     """
-    if not isinstance(tokenizer, LexiconTokenizer):
-        raise TypeError("streaming analysis needs a LexiconTokenizer (a lexicon within max_entries)")
     gated = with_outcome(stream).where(F.col("outcome") == "accepted")
     tokens = analyze_text(F.col("clean_text"), tokenizer)
     return gated.select(
@@ -128,32 +124,33 @@ def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, ch
     return _run(writer, checkpoint, available_now)
 
 
-# ---------------------------------------------------------------- jobs over a replayed feed
+# ---------------------------------------------------------------- jobs over the posted events
 
 
-def _replay_posted(spark: SparkSession, data_dir: str, ws: str, n_files: int = 2, max_files: int = 1) -> DataFrame:
-    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", "post_seq", n_files, ordered=True)
-    return read_stream_table(spark, f"{ws}/feed/*", "posted_events", max_files=max_files)
+def posted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted events' own files as a stream; no job over it depends on their order."""
+    # As a pattern, the path may name one file as well as a folder of files.
+    return read_stream_table(spark, table_path(data_dir, "{posted_events}"), "posted_events")
 
 
 def gate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate continuously over the posted-event feed and return every routed row."""
     ws = new_workspace(spark, "gate_stream")
-    start_gate(_replay_posted(spark, data_dir, ws), ws, f"{ws}/checkpoint").awaitTermination()
+    start_gate(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{ws}/routed").select("post_seq", "route", "outcome", "clean_text")
 
 
 def check_store_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the check store from the feed and read its current rows."""
     ws = new_workspace(spark, "check_store_stream")
-    start_check_store(_replay_posted(spark, data_dir, ws), ws, f"{ws}/checkpoint").awaitTermination()
+    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
     return read_check_store(spark, ws).select("id", "user_id", "lemma", "conjugation", "pos_en", "event_time")
 
 
 def daily_checks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct checks per UTC day of event time, from the continuously maintained store."""
     ws = new_workspace(spark, "daily_checks_stream")
-    start_check_store(_replay_posted(spark, data_dir, ws), ws, f"{ws}/checkpoint").awaitTermination()
+    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
     store = read_check_store(spark, ws, require_ts=True)
     return store.groupBy(utc_day_of_millis(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("n_checks"))
 
@@ -161,7 +158,7 @@ def daily_checks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_top_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's top 10 lemmas over the continuously maintained check store."""
     ws = new_workspace(spark, "user_top_words_stream")
-    start_check_store(_replay_posted(spark, data_dir, ws), ws, f"{ws}/checkpoint").awaitTermination()
+    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
     return user_top_words(read_check_store(spark, ws))
 
 
@@ -169,7 +166,7 @@ def sentence_analysis_stream_job(spark: SparkSession, data_dir: str) -> DataFram
     """Analyze the accepted sentences of the feed continuously and return the result log."""
     ws = new_workspace(spark, "sentence_analysis_stream")
     tok = tokenizer_for(spark, data_dir)
-    start_analysis(_replay_posted(spark, data_dir, ws), tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
+    start_analysis(posted_stream(spark, data_dir), tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{ws}/results").select(
         "post_seq", "id", "text", "url", "ts", "status", "token_count", "tokens"
     )
@@ -184,16 +181,14 @@ def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after
     """
     ws = new_workspace(spark, "sentence_analysis_restart")
     tok = tokenizer_for(spark, data_dir)
-    stream = _replay_posted(spark, data_dir, ws, n_files=8, max_files=1)
+    n_files = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", n_files)
+    stream = read_stream_table(spark, f"{ws}/feed", "posted_events", max_files=n_files // 8)
     first = start_analysis(stream, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
-    deadline = time.time() + 600
-    while time.time() < deadline:
-        progress = first.lastProgress
-        if first.exception() is not None:
-            raise first.exception()
-        if progress is not None and progress.get("batchId", -1) + 1 >= stop_after_batches:
-            break
+    while first.isActive and len(first.recentProgress) < stop_after_batches:
         time.sleep(0.2)
+    if first.exception() is not None:
+        raise first.exception()
     first.stop()
     second = start_analysis(stream, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=True)
     second.awaitTermination()

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexistream.functions.text import js_trim
+from lexistream.operators.checks import check_store
 from lexistream.operators.recommend import latest_lists
+from lexistream.operators.stores import read_checks, upsert_checks
 from lexistream.plans.analysis import result_outcome
 from lexistream.plans.recommendations import COMPLETE, latest_model_version, serve
-from lexistream.sources.tables import REC_HISTORY
+from lexistream.sources.tables import REC_HISTORY, read_table
 from lexistream.sources.workspace import new_workspace
+from tests.compare import spark_rows
 
 
 @pytest.fixture(params=["true", "false"])
@@ -42,3 +45,13 @@ def test_an_unfinished_model_is_not_the_latest(spark):
     for version, last in (("1", COMPLETE), ("2", "als")):
         spark.range(1).write.parquet(f"{path}/versions/{version}/{last}")
     assert latest_model_version(spark, path) == f"{path}/versions/1"
+
+
+def test_a_repeated_batch_leaves_the_check_store_as_it_is(spark, odd_dir):
+    posted = read_table(spark, odd_dir, "posted_events")
+    store = f"{new_workspace(spark, 'test_check_store')}/checks"
+    upsert_checks(posted.where("post_seq % 2 = 0"), store, 0)
+    upsert_checks(posted.where("post_seq % 2 = 1 or post_seq is null"), store, 1)
+    once = spark_rows(read_checks(spark, store))
+    upsert_checks(posted.where("post_seq % 2 = 0"), store, 0)
+    assert spark_rows(read_checks(spark, store)) == once == spark_rows(check_store(posted))

@@ -35,7 +35,7 @@ def test_fan_out_sinks_hold_exactly_their_rows(spark, data_root):
 def test_streaming_gate_writes_the_same_sinks(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     ws = new_workspace(spark, "test_gate_sinks")
-    stream = streams._replay_posted(spark, d, ws)
+    stream = streams.posted_stream(spark, d)
     streams.start_gate(stream, ws, f"{ws}/checkpoint").awaitTermination()
     routed = with_outcome(read_table(spark, d, "posted_events"))
     assert spark.read.parquet(f"{ws}/routed").where(F.col("sink") == "check_log").count() == routed.where(F.col("outcome") == "check").count()

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from lexistream.plans import ingest
-from lexistream.sources.feeds import land_feed
+from lexistream.sources.feeds import land_ordered_feed
 from lexistream.sources.tables import read_stream_table
 from lexistream.sources.workspace import new_workspace
 from lexistream.streaming import jobs as streams
@@ -33,7 +33,7 @@ def test_debounce_stream_closes_bursts_with_the_watermark(spark):
             ("b", "　", "u", "t", 100), ("marker", "x", None, None, 10_000_000)]
     df = spark.createDataFrame(rows, "client_id string, text string, url string, title string, ts long")
     ws = new_workspace(spark, "test_debounce_stream")
-    land_feed(df, f"{ws}/feed", "ts", n_files=2, ordered=True)
+    land_ordered_feed(df, f"{ws}/feed", "ts", n_ranges=2)
     stream = read_stream_table(spark, f"{ws}/feed/*", "selections", max_files=1)
     streams.start_file_sink(streams.debounce_stream(stream, delay="1 minute"), f"{ws}/out", f"{ws}/ckpt").awaitTermination()
     got = sorted((r["client_id"], r["burst_start"], r["ts"], r["text"]) for r in spark.read.parquet(f"{ws}/out").where(F.col("client_id") != "marker").collect())
@@ -43,7 +43,7 @@ def test_debounce_stream_closes_bursts_with_the_watermark(spark):
 def test_compacted_store_equals_the_log(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     ws = new_workspace(spark, "test_compaction")
-    stream = streams._replay_posted(spark, d, ws)
+    stream = streams.posted_stream(spark, d)
     streams.start_check_store(stream, ws, f"{ws}/checkpoint").awaitTermination()
     streams.compact_check_store(spark, ws, f"{ws}/snapshot")
     snap = spark.read.parquet(f"{ws}/snapshot")
