@@ -184,20 +184,29 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.R
         yield rest
 
 
-def connect(ids: list[int], sizes: np.ndarray, maps: np.ndarray, blocks: np.ndarray, across: bool, percent: int, sets: list[np.ndarray] | None = None) -> Iterator[tuple[int, int]]:
-    """Links that connect whatever the bitmaps, or with ``sets`` the exact overlaps, allow to connect.
+def connect(sizes: np.ndarray, bitmaps: list[bytes], percent: int, sets: list[np.ndarray] | None, blocks: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
+    """Links, as pairs of positions, that connect whatever the bitmaps, or with ``sets`` the exact overlaps, allow to connect.
 
-    With ``across`` only members of different blocks are compared.
+    With ``blocks`` only members of different blocks are compared.  Members that
+    links inside their own block connect count as one, so two blocks of a large
+    group of near copies give one link, not one for each member.
     """
-    waiting = np.ones(len(ids), bool)
-    for seed in range(len(ids)):
+    maps, waiting = of_one_width(bitmaps), np.ones(len(sizes), bool)
+    part = np.arange(len(sizes))
+    if blocks is not None:
+        for block in np.unique(blocks):
+            # Widths of bitmaps are those of the block alone, as where its own links are found.
+            own = np.flatnonzero(blocks == block)
+            for a, b in connect(sizes[own], [bitmaps[i] for i in own], percent, sets and [sets[i] for i in own]):
+                part[own[b]] = part[own[a]]
+    for seed in range(len(sizes)):
         if not waiting[seed]:
             continue
-        waiting[seed] = False
-        reached = [seed]
+        reached = np.flatnonzero(part == part[seed]).tolist()
+        waiting[reached] = False
         while reached:
             at = reached.pop()
-            near = np.flatnonzero(waiting & (blocks != blocks[at])) if across else np.flatnonzero(waiting)
+            near = np.flatnonzero(waiting & (blocks != blocks[at])) if blocks is not None else np.flatnonzero(waiting)
             total = sizes[near] + sizes[at]
             most = (total - np.bitwise_count(maps[near] ^ maps[at]).sum(1, dtype=np.int64)) // 2
             near = near[100 * most >= percent * (total - most)]
@@ -207,9 +216,20 @@ def connect(ids: list[int], sizes: np.ndarray, maps: np.ndarray, blocks: np.ndar
                 place = np.minimum(np.searchsorted(sets[at], values), len(sets[at]) - 1)
                 shared = np.add.reduceat((sets[at][place] == values).astype(np.int64), np.cumsum(lengths) - lengths)
                 near = near[100 * shared >= percent * (lengths + sizes[at] - shared)]
-            waiting[near] = False
-            reached += near.tolist()
-            yield from ((ids[at], ids[i]) for i in near)
+            if not len(near):
+                continue
+            parts, first = np.unique(part[near], return_index=True)
+            more = near if blocks is None else np.flatnonzero(np.isin(part, parts))
+            waiting[more] = False
+            reached += more.tolist()
+            yield from ((at, i) for i in near[first].tolist())
+
+
+def links_of(group: pa.RecordBatch, sizes: np.ndarray, bitmaps: list[bytes], percent: int, sets: list[np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links between the sets of one pair of blocks."""
+    ids = group["set_id"].to_pylist()
+    blocks = group["block"].to_numpy() if group["one"][0] != group["two"][0] else None
+    return [(ids[a], ids[b]) for a, b in connect(sizes, bitmaps, percent, sets, blocks)]
 
 
 def link_schema(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -237,9 +257,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def compare_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links: list[tuple[int, int]] = []
         for group in grouped(batches, ["tile", "one", "two"]):
-            ids, sizes, blocks = group["set_id"].to_pylist(), group["n_shingles"].to_numpy(), group["block"].to_numpy()
-            maps = of_one_width(group["bitmap"].to_pylist())
-            links += connect(ids, sizes, maps, blocks, group["one"][0] != group["two"][0], percent)
+            links += links_of(group, group["n_shingles"].to_numpy(), group["bitmap"].to_pylist(), percent)
             if len(links) > 100_000:
                 yield link_schema(links)
                 links = []
@@ -258,7 +276,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
         for group in grouped(batches, ["cluster", "one", "two"]):
             sets = [s for block in shingle_sets(group["text"], words) for s in block]
             sizes = np.array([len(s) for s in sets])
-            yield link_schema(list(connect(group["set_id"].to_pylist(), sizes, of_one_width(bitmaps(sets)), group["block"].to_numpy(), group["one"][0] != group["two"][0], percent, sets)))
+            yield link_schema(links_of(group, sizes, bitmaps(sets), percent, sets))
 
     linked = connected_components(texts.mapInArrow(compare_sets, "a long, b long")).select(F.col("node").alias("set_id"), "root")
     rows = sketched.select("key", "n_shingles", "set_id").join(linked, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

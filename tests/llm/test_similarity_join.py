@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from lexistream.llm import similarity_join
 from lexistream.llm.components import connected_components
 from lexistream.llm.line_dedup import remove_repeated_lines
 from lexistream.llm.similarity_join import near_duplicates
@@ -28,8 +29,9 @@ def grouped_by_hand(docs, words, percent):
     return sorted((docs[i][0], len(sets[i]), docs[top(i)][0]) for i in range(len(docs)))
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_groups_equal_those_of_comparing_every_pair(spark, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 512), (5, 80, 512), (5, 80, 3)])
+def test_groups_equal_those_of_comparing_every_pair(spark, monkeypatch, words, percent, block):
+    monkeypatch.setattr(similarity_join, "BLOCK_MEMBERS", block)
     rng = random.Random(words)
     docs = [(0, None), (1, ""), (2, "One"), (3, "one"), (4, "a b"), (5, "a  B"), (6, "a b c"), (7, " \t\n ")]
     for size in (8, 9, 10, 11, 20, 60, 300):
