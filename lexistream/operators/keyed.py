@@ -1,7 +1,7 @@
 """Keyed current state over append-only data: the latest row per key.
 
 A store that overwrites documents by id is, on an append-only log, the row
-with the greatest version per key.  ``max_by`` over a struct keeps this a
+with the greatest version per key.  ``max_by`` over a struct keeps this an
 aggregate with a map-side partial step, so a key that holds a third of
 all rows is reduced before the shuffle instead of landing whole in one task
 (which a ``row_number`` window would do).
