@@ -9,7 +9,12 @@ factorisation on the driver turns the sum into singular vectors (the Nyström
 variant).  Passages and items are compared by their cosine there, with all
 dimensions scaled alike.
 
-Similar passages are then read: an item counts as found if most of its words
+Common words say little about what a passage is about, so an item made of them
+has no reliable place in that space.  An index of the items' words therefore
+also names every stretch that holds at least half of an item's words, common or
+rare, within as many words as the item has.
+
+The passages named either way are then read: an item counts as found if most of its words
 stand in the document in order (the longest common subsequence), or at least
 half of them, provided that its answer, the last sentence, is among them.
 
@@ -55,6 +60,11 @@ ITEM_BLOCK = 20_000
 #: if they occur at least ``SEEN`` times.
 COMMON, SEEN = 0.003, 100
 
+#: Words in a part of an item at most: a stretch as long lies within three neighbouring steps wherever it starts.
+PART = 2 * STEP + 1
+#: Share of a part's words, its commonest, that the index leaves out; a part must then have so many fewer.
+LEFT_OUT = 0.3
+
 _FEATURES = 1 << 15
 _PARTS = 16
 
@@ -128,6 +138,7 @@ class Passages:
         self.place = (np.arange(len(self.owner)) - np.repeat(np.cumsum(steps) - steps, steps)) * STEP
         begins = np.repeat(np.cumsum(sizes) - sizes, steps) + self.place
         step = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(self.words))))
+        self.every_step = step
         telling = weights[self.words] > 0
         self.telling, self.step = self.words[telling], step[telling]
         self.follows = np.append(self.owner[1:] == self.owner[:-1], False)[: len(self.owner)]
@@ -160,6 +171,60 @@ class Passages:
         return np.packbits(bits, 1).view(np.uint64)
 
 
+def three_steps(rows: np.ndarray, follows: np.ndarray, join: np.ufunc) -> np.ndarray:
+    """Each step's row joined with those of the next two steps of the same document."""
+    out = rows.copy()
+    join(out[:-1], rows[1:] * follows, out=out[:-1])
+    join(out[:-2], rows[2:] * (follows[:-1] & follows[1:]), out=out[:-2])
+    return out
+
+
+class WordIndex:
+    """Finds the steps from which three steps hold at least half the words of some part of an item."""
+
+    def __init__(self, items: list[np.ndarray], counts: np.ndarray):
+        cut = [np.array_split(w, -(-len(w) // PART)) if len(w) else [] for w in items]
+        parts = [p[np.argsort(counts[p], kind="stable")] for pieces in cut for p in pieces]
+        self.item = np.repeat(np.arange(len(items)), [len(pieces) for pieces in cut])
+        sizes = np.array([len(p) for p in parts], np.int64)
+        left_out = (sizes * LEFT_OUT).astype(np.int64)
+        self.needed = (sizes + 1) // 2 - left_out
+        self.marks = self.bitmaps(np.repeat(np.arange(len(parts)), sizes), np.concatenate([*parts, np.zeros(0, np.uint16)]), len(parts))
+        # Each missing word costs one bit at most.
+        self.least = np.bitwise_count(self.marks).sum(1, dtype=np.int64) - sizes // 2
+        words = np.concatenate([*(p[: len(p) - n] for p, n in zip(parts, left_out, strict=True)), np.zeros(0, np.uint16)])
+        self.parts = np.repeat(np.arange(len(parts)), sizes - left_out)[np.argsort(words, kind="stable")]
+        self.many = np.bincount(words, minlength=_FEATURES)
+        self.first = np.cumsum(self.many) - self.many
+
+    @staticmethod
+    def bitmaps(rows: np.ndarray, words: np.ndarray, count: int) -> np.ndarray:
+        bits = np.zeros((count, 1024), bool)
+        bits[rows, words & 1023] = True
+        return np.packbits(bits, 1).view(np.uint64)
+
+    def near(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a step and an item, some steps at a time."""
+        steps, parts = len(passages.owner), len(self.item)
+        if not parts:
+            return
+        size = max(4_000_000 // parts, 16)
+        for begin in range(0, steps, size):
+            count = min(size + 2, steps - begin)
+            low, high = np.searchsorted(passages.every_step, [begin, begin + count])
+            words, rows = passages.words[low:high], passages.every_step[low:high] - begin
+            many = self.many[words]
+            place = np.arange(many.sum()) + np.repeat(self.first[words] - np.cumsum(many) + many, many)
+            hits = np.bincount(np.repeat(rows * parts, many) + self.parts[place], minlength=count * parts)
+            hits = np.minimum(hits, 80).astype(np.uint8).reshape(count, parts)  # three of them fit a byte
+            marks = self.bitmaps(rows, words, count)
+            follows = passages.follows[begin : begin + count - 1, None]
+            hits, marks = three_steps(hits, follows, np.add), three_steps(marks, follows, np.bitwise_or)
+            at, part = np.nonzero(hits[:size] >= self.needed)
+            held = np.bitwise_count(marks[at] & self.marks[part]).sum(1, dtype=np.int64) >= self.least[part]
+            yield at[held] + begin, self.item[part[held]]
+
+
 def in_groups(batches: Iterator[pd.DataFrame], words: int = 200_000) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Keys and words of documents, some hundred thousand words at a time."""
     for batch in batches:
@@ -170,16 +235,20 @@ def in_groups(batches: Iterator[pd.DataFrame], words: int = 200_000) -> Iterator
             yield batch["key"].iloc[a:b], documents[a:b]
 
 
-def word_vectors(table: DataFrame) -> np.ndarray:
-    """Each hashed word's place in the latent space, weighted by how rare it is."""
+def word_counts(table: DataFrame) -> np.ndarray:
+    """How often the documents have each hashed word."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for data in batch["counts"]:
                 yield in_parts(np.frombuffer(data, np.int64))
 
-    schema = "part int, bunch int, data binary"
-    counts = summed(table.where("counts is not null").select("counts").mapInPandas(counted, schema), np.int64)
+    counts = summed(table.where("counts is not null").select("counts").mapInPandas(counted, "part int, bunch int, data binary"), np.int64)
+    return counts if len(counts) else np.zeros(_FEATURES, np.int64)
+
+
+def word_vectors(table: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Each hashed word's place in the latent space, weighted by how rare it is."""
     if not counts.any():
         return np.zeros((_FEATURES, DIMS), np.float32)
     share = np.maximum(counts, 1) * 2 * STEP / counts.sum()
@@ -199,7 +268,7 @@ def word_vectors(table: DataFrame) -> np.ndarray:
     documents = table.where("words is not null").select("key", "words")
     # Every task adds a whole matrix, so there are as many as keep all cores busy, not one for each file.
     tasks = min(int(counts.sum() // 4_000_000) + 1, 4 * table.sparkSession.sparkContext.defaultParallelism)
-    product = summed(documents.coalesce(tasks).mapInPandas(multiply, schema), np.float32).reshape(_FEATURES, DIMS).astype(np.float64)
+    product = summed(documents.coalesce(tasks).mapInPandas(multiply, "part int, bunch int, data binary"), np.float32).reshape(_FEATURES, DIMS).astype(np.float64)
     core = start.T @ product
     values, turns = np.linalg.eigh((core + core.T) / 2)
     kept = values > values.max() * 1e-6
@@ -227,13 +296,15 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 class Items:
     """A block of benchmark items, ready to be compared with passages."""
 
-    def __init__(self, ids: list, texts: list[str], vectors: np.ndarray):
+    def __init__(self, ids: list, texts: list[str], vectors: np.ndarray, counts: np.ndarray):
         words = list(hashed_words(pa.array(texts, pa.string())))
         last = [re.split(r"[.!?]\s+|\n", (t or "").strip())[-1] for t in texts]
         self.ids, self.words = ids, [w.tolist() for w in words]
         self.answers = [w.tolist() for w in hashed_words(pa.array(last, pa.string()))]
         self.known = vectors.any(1)
-        passages = Passages([w if len(w) >= MIN_ITEM else w[:0] for w in words], self.known)
+        words = [w if len(w) >= MIN_ITEM else w[:0] for w in words]
+        self.index = WordIndex(words, counts)
+        passages = Passages(words, self.known)
         sizes = np.array([len(w) for w in words])[passages.owner] - passages.place
         self.owner, self.marks = passages.owner, passages.marks()
         self.places = unit(passages.project(vectors)) / np.sqrt(np.minimum(sizes / (2 * STEP), 1))[:, None].astype(np.float32)
@@ -242,25 +313,29 @@ class Items:
     def found_in(self, keys: list, documents: list[np.ndarray], vectors: np.ndarray) -> Iterator[tuple]:
         passages = Passages(documents, self.known)
         places, marks = unit(passages.project(vectors)), passages.marks()
-        best: dict[tuple[int, int], tuple] = {}
+        pairs = list(self.index.near(passages))
         for first in range(0, len(places), 4096):
             at, near = np.nonzero(places[first : first + 4096] @ self.places.T >= COSINE)
             at += first
             shared = np.bitwise_count(marks[at] & self.marks[near]).sum(1) >= self.least[near]
-            for at, item in np.unique(np.stack([at[shared], self.owner[near[shared]]], 1), axis=0).tolist():
-                document, wanted = int(passages.owner[at]), self.words[item]
-                begin = max(0, int(passages.place[at]) - len(wanted))
-                stretch = documents[document][begin : int(passages.place[at]) + 2 * STEP + len(wanted)].tolist()
-                there = set(stretch)
-                if sum(x in there for x in wanted) < FOUND_WITH_ANSWER * len(wanted):
-                    continue
-                share = common_length(wanted, stretch) / len(wanted)
-                if share < FOUND_WITH_ANSWER:
-                    continue
-                answer = self.answers[item]
-                answered = common_length(answer, stretch) >= 0.8 * len(answer)
-                if (share >= FOUND or answered) and share > best.get((document, item), (0,))[0]:
-                    best[document, item] = share, begin, answered
+            pairs.append((at[shared], self.owner[near[shared]]))
+        best: dict[tuple[int, int], tuple] = {}
+        chosen = np.unique(np.concatenate([at * len(self.ids) + item for at, item in pairs])) if pairs else np.zeros(0, np.int64)
+        for at, item in zip(*(x.tolist() for x in np.divmod(chosen, max(len(self.ids), 1))), strict=True):
+            document, wanted = int(passages.owner[at]), self.words[item]
+            begin = max(0, int(passages.place[at]) - len(wanted))
+            stretch = documents[document][begin : int(passages.place[at]) + max(2 * STEP + len(wanted), 3 * STEP)].tolist()
+            there, answer = set(stretch), self.answers[item]
+            # Words in order are at most those that are there at all, which takes less time to count.
+            held = sum(map(there.__contains__, wanted))
+            if held < FOUND_WITH_ANSWER * len(wanted) or (held < FOUND * len(wanted) and sum(map(there.__contains__, answer)) < 0.8 * len(answer)):
+                continue
+            share = common_length(wanted, stretch) / len(wanted)
+            if share < FOUND_WITH_ANSWER:
+                continue
+            answered = common_length(answer, stretch) >= 0.8 * len(answer)
+            if (share >= FOUND or answered) and share > best.get((document, item), (0,))[0]:
+                best[document, item] = share, begin, answered
         for (document, item), (share, begin, answered) in best.items():
             yield keys[document], self.ids[item], share, begin, answered
 
@@ -273,7 +348,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     ``answered`` (whether the item's last sentence is there too).
     """
     table = stored(read_words(docs, key, text), "passages")
-    vectors = word_vectors(table)
+    counts = word_counts(table)
+    vectors = word_vectors(table, counts)
     documents = table.where("words is not null").select("key", "words")
     kinds = [df.schema[c].dataType.simpleString() for df, c in ((docs, key), (benchmark, "item_id"))]
     schema = f"{key} {kinds[0]}, item_id {kinds[1]}, share double, near_word long, answered boolean"
@@ -289,7 +365,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     found = []
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        found.append(documents.mapInPandas(search(Items([r.item_id for r in rows], [r.text for r in rows], vectors)), schema))
+        found.append(documents.mapInPandas(search(Items([r.item_id for r in rows], [r.text for r in rows], vectors, counts)), schema))
     return reduce(DataFrame.union, found)
 
 

@@ -76,3 +76,17 @@ def test_leaks_are_found_whole_and_paraphrased(spark, docs):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1)}
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert decontaminate.find_leaks(nothing, benchmark).collect() == []
+
+
+@pytest.mark.parametrize("rare", [0, 1, 2, 3])
+def test_leaks_of_common_words_are_found(spark, docs, rare):
+    rng = random.Random(rare)
+    common = [f"c{i}" for i in range(150)]
+    prose = lambda size: [rng.choice(common) for _ in range(size)]
+    items = [prose(size - rare) + [f"rare{size}x{k}" for k in range(rare)] for size in (9, 19, 41, 75)]
+    for item in items:
+        rng.shuffle(item)
+    rows = [(i, " ".join(prose(200 + 7 * i) + (items[i] if i < len(items) else []) + prose(150))) for i in range(60)]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontaminate.find_leaks(docs(rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found if r.share == 1} == {(i, i) for i in range(len(items))}
