@@ -81,3 +81,14 @@ def test_repeated_passages_go_and_single_lines_stay(spark):
         7: ("m\nm\nm", 5, 2),
         8: ("\n\n\n\n", 5, 0),
     }
+
+
+def test_repeated_passages_on_one_long_line_go(spark):
+    passage = " ".join(f"Sentence {k} of a passage that several documents have in common." for k in range(5))
+    own = "This document has its own"
+    names = [(k, f"Document {k} says at some length, and in words of its own {k}, that J. R. R. Tolkien wrote number {k}.") for k in (5, 6)]
+    docs = [(1, f"one\n{passage}\nend"), (2, f"two\n{own} start. {passage} {own} end.\nlast"), (3, passage), (4, f"x\n{passage} More.\n\ny")]
+    rows = remove_repeated_lines(spark.createDataFrame(docs + names, "doc_id long, text string")).collect()
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows}
+    assert [found.pop(k) for k, _ in names] == [(text, 1, 0) for _, text in names]
+    assert found == {1: (docs[0][1], 3, 0), 2: (f"two\n{own} start. {own} end.\nlast", 3, 0), 3: ("", 1, 1), 4: ("x\nMore.\n\ny", 4, 0)}
