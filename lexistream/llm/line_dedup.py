@@ -36,8 +36,9 @@ WINDOW = 3
 LONG = 100
 
 #: Behind a sentence's end and its white space.  What ends within 20 characters (8 without spaces) is
-#: no sentence of its own, so initials and list numbers stay with the words behind them.
-_SENTENCE = r"(?<=[^.!?]{20}[.!?][ \t])(?![ \t]|\z)|(?<=[^。！？]{8}[。！？])(?![。！？]|\z)"
+#: no sentence of its own, so initials and list numbers stay with the words behind them.  The end itself
+#: is looked for first: looking back 20 characters from every character would take most of the job's time.
+_SENTENCE = r"(?<=[.!?][ \t])(?<=[^.!?]{20}[.!?][ \t])(?![ \t]|\z)|(?<=[。！？])(?<=[^。！？]{8}[。！？])(?![。！？]|\z)"
 
 
 def pieces(line: Column) -> Column:
