@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations
+from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, refresh, study, upkeep
+from lexistream.streaming import daily_counts, deadlines
 from lexistream.streaming import jobs as streams
 
 JOBS = {
@@ -72,6 +73,17 @@ JOBS = {
     "cold_start_learners": recommendations.cold_start_learners_job,
     "recommendation_drift": recommendations.recommendation_drift_job,
     "score_labels": recommendations.score_labels_job,
+    # words in context, upkeep of the stores and of the recommender
+    "compact_stores": upkeep.compact_stores_job,
+    "resend_lost_sentences": upkeep.resend_lost_sentences_job,
+    "erase_learner": upkeep.erase_learner_job,
+    "lexicon_gaps": study.lexicon_gaps_job,
+    "recommendation_examples": study.recommendation_examples_job,
+    "flashcard_export": study.flashcard_export_job,
+    "site_difficulty": study.site_difficulty_job,
+    "words_remembered": study.words_remembered_job,
+    "evaluate_recommender": refresh.evaluate_recommender_job,
+    "refresh_recommendations": refresh.refresh_recommendations_job,
     # streams over a replayed feed
     "gate_stream": streams.gate_stream_job,
     "check_store_stream": streams.check_store_stream_job,
@@ -79,6 +91,8 @@ JOBS = {
     "user_top_words_stream": streams.user_top_words_stream_job,
     "sentence_analysis_stream": streams.sentence_analysis_stream_job,
     "sentence_analysis_restart": streams.sentence_analysis_restart_job,
+    "daily_checks_incremental": daily_counts.daily_checks_incremental_job,
+    "match_results_stream": deadlines.match_results_stream_job,
     # approximate statistics
     "approx_daily_learners": approx.approx_daily_learners_job,
     "approx_popular_words": approx.approx_popular_words_job,

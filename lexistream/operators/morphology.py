@@ -152,6 +152,12 @@ class LexiconTokenizer:
         self.pattern = trie_pattern(r["surface"] for r in rows)
         self._table_json = json.dumps(table, ensure_ascii=False)
 
+    def gaps(self, text: Column) -> Column:
+        """Runs of neighbouring characters that no entry covers when the text is segmented, in order."""
+        words = self.pattern.removesuffix("[^ ]")  # with the bar before the single characters
+        run = f"{words}((?:(?!{words.removesuffix('|') or '(?!)'})[^ ])+)"
+        return F.filter(F.regexp_extract_all(text, F.lit(run), 1), lambda gap: gap != "")
+
     def _table(self) -> Column:
         # from_json of a literal folds to one map-array literal when the plan is optimised.
         ddl = f"array<map<string,{MORPHEME_DDL}>>"

@@ -183,6 +183,11 @@ def recommend(model: ALSModel, coded: DataFrame, users: DataFrame, lemmas: DataF
     return rank_recs(decoded, n)
 
 
+def recommend_to(model: ALSModel, chosen: DataFrame, users: DataFrame, lemmas: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Top ``n`` lemmas of the learners whose ``code`` is in ``chosen``, seen ones kept."""
+    return rank_recs(_decode_recs(model.recommendForUserSubset(chosen.select(F.col("code").alias("user")), n), users, lemmas), n)
+
+
 def collect_recommendations(flat: DataFrame) -> DataFrame:
     """One ordered list per learner from flat ``(user_id, lemma, score)`` rows."""
     lists = flat.groupBy("user_id").agg(F.collect_list(F.struct("lemma", "score")).alias("recs"))

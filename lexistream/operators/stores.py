@@ -1,41 +1,119 @@
-"""Keyed current-state stores kept as append-only change logs.
+"""Keyed stores: every batch adds versions of rows, readers see the current one per key.
 
-A write appends versioned rows; a read takes the latest row per key.  The
-version is an ordered tuple (for results: ``received_at`` then
-``post_seq``), so replaying a batch, or applying writes in another order of
-arrival, gives the same current state.  Rows with a NULL key are skipped.
+    <store>/batches/batch=<name>       the versions that one batch brought
+    <store>/snapshots/<time>/rows      the current row per id when the store was compacted
+    <store>/snapshots/<time>/covers    the batches that this snapshot stands for
+
+The current row of an id is the one with the latest ``received_at``, then the
+larger ``post_seq``, so the order in which versions arrive doesn't matter.  A
+batch that is written again replaces itself.  Rows with a NULL id are skipped.
+
+Compaction only adds a snapshot.  ``covers`` is written last, in one step, and
+readers take the newest snapshot that has it, together with the batches it
+doesn't cover.  So they read equal rows before, during and after compaction,
+an unfinished snapshot is never read, and a covered batch that is replayed
+changes nothing.  Folders that a snapshot has replaced stay; let them expire.
 """
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexistream.operators.checks import check_store
 from lexistream.operators.gate import checks
 from lexistream.operators.keyed import latest_by_key
+from lexistream.operators.morphology import TOKEN_FIELDS
+from lexistream.sources.files import finished, folders
 from lexistream.sources.logs import write_batch_idempotent
+from lexistream.sources.tables import POSTED_EVENTS
+
+VERSION = ("received_at", "post_seq")
+#: A result also has the number of times it was analyzed again; the latest analysis of a version counts.
+RESULT_VERSION = (*VERSION, "revision")
+TOKENS = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in TOKEN_FIELDS]))
+RESULTS = T.StructType(
+    [
+        *(POSTED_EVENTS[c] for c in ("id", "text", "url", "title", "ts")),
+        T.StructField("status", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("token_count", T.IntegerType()),
+        T.StructField("tokens", TOKENS),
+        *(POSTED_EVENTS[c] for c in VERSION),
+        T.StructField("revision", T.IntegerType()),
+    ]
+)
+RESULT_COLUMNS = tuple(c for c in RESULTS.names if c not in RESULT_VERSION)
+
+
+def latest_snapshot(spark: SparkSession, store_path: str) -> tuple[str | None, set[str]]:
+    """The newest finished snapshot and the batches it covers."""
+    for name in reversed(folders(spark, f"{store_path}/snapshots")):
+        snapshot = f"{store_path}/snapshots/{name}"
+        if finished(spark, f"{snapshot}/covers"):
+            return snapshot, {r["batch"] for r in spark.read.schema("batch string").parquet(f"{snapshot}/covers").collect()}
+    return None, set()
+
+
+def _versions(spark: SparkSession, store_path: str, schema: T.StructType) -> tuple[DataFrame, set[str]]:
+    snapshot, covered = latest_snapshot(spark, store_path)
+    later = {b for b in folders(spark, f"{store_path}/batches") if b not in covered and finished(spark, f"{store_path}/batches/{b}")}
+    rows = spark.createDataFrame([], schema).withColumn("from_snapshot", F.lit(False))
+    if later:
+        batches = spark.read.schema(schema).parquet(*(f"{store_path}/batches/{b}" for b in sorted(later)))
+        rows = rows.union(batches.withColumn("from_snapshot", F.lit(False)))
+    if snapshot:
+        rows = rows.union(spark.read.schema(schema).parquet(f"{snapshot}/rows").withColumn("from_snapshot", F.lit(True)))
+    return rows, covered | later
 
-RESULT_COLUMNS = ("id", "text", "url", "title", "ts", "status", "reason", "token_count", "tokens")
-RESULT_VERSION = ("received_at", "post_seq")
 
+def read_versions(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
+    """All rows that decide the store's current state, with ``from_snapshot``."""
+    return _versions(spark, store_path, schema)[0]
 
-def upsert_checks(posted: DataFrame, store_path: str, batch_id: int) -> None:
-    """Write the checks of one batch of posted events to the check store; a repeated batch replaces itself."""
-    write_batch_idempotent(checks(posted).where("id is not null"), store_path, batch_id)
+
+def current_versions(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
+    """The current row per id with its version and ``from_snapshot``, which wins over an equal version in a batch."""
+    order = [c for c in RESULT_VERSION if c in schema.names]
+    return latest_by_key(read_versions(spark, store_path, schema), "id", order=[*order, "from_snapshot"])
+
+
+def compact(spark: SparkSession, store_path: str, schema: T.StructType) -> None:
+    """Write a snapshot of the current rows that readers combine with later batches."""
+    rows, covered = _versions(spark, store_path, schema)
+    snapshot = f"{store_path}/snapshots/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+    latest_by_key(rows, "id", order=[c for c in RESULT_VERSION if c in schema.names]).select(schema.names).write.parquet(f"{snapshot}/rows")
+    spark.createDataFrame([(b,) for b in sorted(covered)], "batch string").coalesce(1).write.parquet(f"{snapshot}/covers")
+
+
+def _add_batch(rows: DataFrame, schema: T.StructType, store_path: str, batch_id: int | str) -> None:
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    write_batch_idempotent(rows.where(F.col("id").isNotNull()).select(*columns), f"{store_path}/batches", batch_id)
+
+
+def upsert_checks(posted: DataFrame, store_path: str, batch_id: int | str) -> None:
+    """Write the checks of one batch of events to the check store; a repeated batch replaces itself."""
+    _add_batch(checks(posted), POSTED_EVENTS, store_path, batch_id)
 
 
 def read_checks(spark: SparkSession, store_path: str) -> DataFrame:
     """The current row per check id over all batches."""
-    return check_store(spark.read.parquet(store_path))
+    return check_store(read_versions(spark, store_path, POSTED_EVENTS))
+
 
+def upsert_results(results: DataFrame, store_path: str, batch_id: int | str | None = None) -> None:
+    """Write result rows (with ``received_at`` and ``post_seq``) to the result store as one batch.
 
-def upsert_results(results: DataFrame, store_path: str) -> None:
-    """Append result rows (with ``received_at`` and ``post_seq``) to the result store's log."""
-    results.where(results["id"].isNotNull()).select(*RESULT_COLUMNS, *RESULT_VERSION).write.mode("append").parquet(store_path)
+    Columns that a kind of result lacks, such as the tokens of a rejected
+    sentence, may be missing.
+    """
+    _add_batch(results, RESULTS, store_path, uuid.uuid4().hex if batch_id is None else batch_id)
 
 
 def read_results(spark: SparkSession, store_path: str) -> DataFrame:
-    """The current result per sentence id; a later write replaces an earlier one."""
-    log = spark.read.parquet(store_path)
-    latest = latest_by_key(log, "id", order=list(RESULT_VERSION), columns=[c for c in RESULT_COLUMNS if c != "id"])
-    return latest.select(*RESULT_COLUMNS)
+    """The current result per sentence id; a later version replaces an earlier one."""
+    return current_versions(spark, store_path, RESULTS).select(*RESULT_COLUMNS)

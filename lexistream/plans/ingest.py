@@ -28,6 +28,7 @@ from lexistream.operators.gate import (
     with_outcome,
 )
 from lexistream.operators.keyed import latest_by_key
+from lexistream.operators.stores import upsert_results
 from lexistream.sources.logs import read_log, write_log
 from lexistream.sources.tables import POSTED_EVENTS, read_table
 from lexistream.sources.workspace import new_workspace
@@ -121,9 +122,25 @@ def fan_out(routed: DataFrame, path: str) -> None:
     sink_rows(routed).write.mode("append").partitionBy("sink").parquet(path)
 
 
-def read_sink(spark: SparkSession, path: str, sink: str) -> DataFrame:
-    """One sink of a fan-out folder: a keyed log, or the result-store rows."""
-    rows = spark.read.parquet(path).where(F.col("sink") == sink)
+#: What ``sink_rows`` gives.
+ROUTED = T.StructType(
+    [
+        *(POSTED_EVENTS[c] for c in ("post_seq", "received_at")),
+        *(T.StructField(c, T.StringType()) for c in ("route", "outcome")),
+        POSTED_EVENTS["id"],
+        *(T.StructField(c, T.StringType()) for c in ("clean_text", "reason")),
+        *(POSTED_EVENTS[c] for c in ("url", "title", "ts")),
+        *(T.StructField(c, T.StringType()) for c in ("sink", "key", "value")),
+    ]
+)
+
+
+def read_sink(spark: SparkSession, path: str, sink: str, streaming: bool = False, max_files: int | None = None) -> DataFrame:
+    """One sink of a fan-out folder, bounded or as a stream: a keyed log, or the result-store rows."""
+    reader = (spark.readStream if streaming else spark.read).schema(ROUTED)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    rows = reader.parquet(path).where(F.col("sink") == sink)
     if sink == "result_store":
         return rows.select(
             "id", F.col("clean_text").alias("text"), "url", "title", "ts", F.lit("rejected").alias("status"),
@@ -280,11 +297,13 @@ def ingest_route_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collector job: route, normalise and gate every posted event, then fan out.
 
     The routed feed is written once to the job's workspace, partitioned by
-    sink: the sentence log, check log and result store are its partitions,
-    and the per-row outcomes are read back from the whole table.
+    sink: the sentence log and the check log are two of its partitions, and
+    the per-row outcomes are read back from the whole table.  Rejected
+    sentences are then added to the result store.
     """
     ws = new_workspace(spark, "ingest_route_gate")
     fan_out(with_outcome(_posted(spark, data_dir)), f"{ws}/routed")
+    upsert_results(read_sink(spark, f"{ws}/routed", "result_store"), f"{ws}/results", batch_id=0)
     return read_outcomes(spark, f"{ws}/routed")
 
 

@@ -34,6 +34,7 @@ from lexistream.operators.recommend import (
     recommend,
 )
 from lexistream.operators.topk import top_terms
+from lexistream.sources.files import exists, folders, hadoop_path
 from lexistream.sources.logs import write_log
 from lexistream.sources.tables import REC_HISTORY, read_table
 from lexistream.sources.workspace import new_workspace
@@ -191,6 +192,16 @@ def fit_recommender_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{saved}/factors")
 
 
+def _new_version(path: str) -> str:
+    return f"{path}/versions/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
+
+
+def _complete(spark: SparkSession, base: str) -> str:
+    done, fs = hadoop_path(spark, f"{base}/{COMPLETE}")
+    fs.create(done).close()
+    return base
+
+
 def save_model(model, users: DataFrame, lemmas: DataFrame, path: str) -> str:
     """Save a new model version with its learner and lemma dictionaries and labelled factors.
 
@@ -198,30 +209,43 @@ def save_model(model, users: DataFrame, lemmas: DataFrame, path: str) -> str:
     newest one is the latest model; saving never deletes an earlier version.
     Returns the new version's folder.
     """
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-    base = f"{path}/versions/{version}"
+    base = _new_version(path)
     model.write().save(f"{base}/als")
     users.select("value", "code").write.parquet(f"{base}/users")
     lemmas.select("value", "code").write.parquet(f"{base}/lemmas")
     factor_table(model, users, lemmas).write.parquet(f"{base}/factors")
-    complete, fs = _hadoop_path(users.sparkSession, f"{base}/{COMPLETE}")
-    fs.create(complete).close()
-    return base
+    return _complete(users.sparkSession, base)
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    """A path in whatever store it names, and that store's file system."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def replace_learners(spark: SparkSession, path: str, factors: DataFrame, users: DataFrame) -> str:
+    """Save a new version of the latest model with other learners: their ``(id, features)`` and ``(value, code)``.
+
+    Lemma factors, lemma codes and settings are copied as they are.
+    """
+    latest, base = latest_model_version(spark, path), _new_version(path)
+    for part in ("als/metadata", "als/itemFactors", "lemmas"):
+        (source, source_fs), (target, target_fs) = hadoop_path(spark, f"{latest}/{part}"), hadoop_path(spark, f"{base}/{part}")
+        target_fs.mkdirs(target.getParent())
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(source_fs, source, target_fs, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    factors.select("id", "features").write.parquet(f"{base}/als/userFactors")
+    users.select("value", "code").write.parquet(f"{base}/users")
+    lemmas = spark.read.parquet(f"{base}/lemmas")
+    factor_table(ALSModel.load(f"{base}/als"), spark.read.parquet(f"{base}/users"), lemmas).write.parquet(f"{base}/factors")
+    return _complete(spark, base)
+
+
+def erase_from_model(spark: SparkSession, path: str, user_id: str) -> None:
+    """Save a new version of the latest model that doesn't hold the learner; earlier versions are left to expire."""
+    found = load_model(spark, path)
+    if found is not None:
+        model, users, _ = found
+        left = users.where(F.col("value") != user_id)
+        replace_learners(spark, path, model.userFactors.join(left.select(F.col("code").alias("id")), "id", "left_semi"), left)
 
 
 def latest_model_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest completely saved model version under ``path``, or ``None``."""
-    root, fs = _hadoop_path(spark, f"{path}/versions")
-    if not fs.exists(root):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
-    names = [n for n in names if fs.exists(_hadoop_path(spark, f"{path}/versions/{n}/{COMPLETE}")[0])]
+    names = [n for n in folders(spark, f"{path}/versions") if exists(spark, f"{path}/versions/{n}/{COMPLETE}")]
     return f"{path}/versions/{names[-1]}" if names else None
 
 

@@ -23,6 +23,15 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A micro-batch's name: its number in the query that a checkpoint belongs to.
+
+    Batches of a query with another checkpoint never take the same name, and a
+    retried one keeps it.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def write_log(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append keyed messages to a log folder.
 
@@ -46,7 +55,7 @@ def read_log_stream(spark: SparkSession, path: str, max_files: int | None = None
     return reader.parquet(path)
 
 
-def write_batch_idempotent(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch_idempotent(df: DataFrame, path: str, batch_id: int | str, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch to its own folder, replacing any earlier attempt."""
     writer = df.write.mode("overwrite")
     if partition_by:

@@ -1,19 +1,18 @@
 """Continuous versions of the collector, the check store and sentence analysis.
 
-Stateless stages (routing, the gate, sentence analysis) are plain streaming
-projections: no shuffle, no state.  Keyed stores are maintained with
-``foreachBatch``: every micro-batch is written to its own ``batch=<id>``
-folder with overwrite, so a micro-batch retried after a failure replaces
-its own output, and the checkpoint makes a restarted query resume after the
-last committed batch.  Reading a store takes the latest row per key over all
-batches, so a redelivery of any age counts once.  The live panels (daily
-counts, top words) are computed from that store when read.
-
-Two streams keep state, both bounded by event-time watermarks: the trailing
-debounce of selections (``session_window`` aggregation in append mode) and
-the deadline match of submissions to result arrivals (a left stream-stream
-join with a time-range condition).  Both write through the file sink, whose
-commit log makes their output exactly-once across restarts.
+The gate and sentence analysis are plain streaming projections, without a
+shuffle or state, and write through the file sink, whose commit log makes their
+output exactly-once across restarts.  Messages go from log to log: the gate
+writes the sentence log, analysis reads it and writes the result log, both
+keyed by sentence id.
+
+Keyed stores are maintained with ``foreachBatch``: each micro-batch is a batch
+of the store, named after the query and its number, so one that is retried
+after a failure replaces its own output.  Readers take the latest version per
+key over all batches, so a redelivery of any age counts once.
+
+One stream keeps state, bounded by an event-time watermark: the trailing
+debounce of selections (a ``session_window`` aggregation in append mode).
 """
 
 from __future__ import annotations
@@ -22,29 +21,23 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lexistream.functions.text import js_trim
 from lexistream.functions.time import event_time, utc_day_of_millis
-from lexistream.operators.checks import STORE_ORDER
-from lexistream.operators.gate import checks, with_outcome
-from lexistream.operators.keyed import latest_by_key
+from lexistream.operators.checks import check_store
+from lexistream.operators.envelope import decode, encode
+from lexistream.operators.gate import with_outcome
 from lexistream.operators.morphology import LexiconTokenizer, analyze_text
+from lexistream.operators.stores import RESULTS, read_checks, read_versions, upsert_checks, upsert_results
 from lexistream.plans.analysis import tokenizer_for
 from lexistream.plans.dashboard import CHECK_STORE_SQL, USER_TOP_WORDS_SQL, user_top_words
-from lexistream.plans.ingest import (
-    IS_CHECK_SQL,
-    NORMALIZED_SQL,
-    OUTCOME_SQL,
-    sink_rows,
-)
-from lexistream.sources.feeds import land_feed
-from lexistream.sources.logs import write_batch_idempotent
-from lexistream.sources.tables import read_stream_table, read_table, table_path
+from lexistream.plans.ingest import IS_CHECK_SQL, NORMALIZED_SQL, OUTCOME_SQL, ROUTED, read_sink, sink_rows
+from lexistream.sources.logs import batch_name, read_log, read_log_stream
+from lexistream.sources.tables import POSTED_EVENTS, read_stream_table, table_path
 from lexistream.sources.workspace import new_workspace
 
-STORE_COLUMNS = ("id", "sentence_id", "user_id", "lemma", "conjugation", "pos_en", "ts", "received_at", "post_seq")
-
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
@@ -54,74 +47,60 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 # ---------------------------------------------------------------- the gate
 
 
-def gate_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Route and gate one micro-batch; one write holds its outcomes and its three sinks."""
-    write_batch_idempotent(sink_rows(with_outcome(batch)), f"{out}/routed", batch_id, partition_by=("sink",))
+def start_gate(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """The collector's routing and gate over a posted-event stream.
 
+    Each row is written once, to the partition of its sink in ``out/routed``;
+    the file sink's commit log keeps a restart from losing or repeating one.
+    """
+    writer = sink_rows(with_outcome(stream)).writeStream.format("parquet").option("path", f"{out}/routed").partitionBy("sink")
+    return _run(writer, checkpoint, available_now)
 
-def start_gate(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """The collector's routing and gate over a posted-event stream, fanned out per batch."""
-    return _run(stream.writeStream.foreachBatch(lambda b, i: gate_batch(b, i, out)), checkpoint, available_now)
 
+def start_result_store(results: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add a stream of result rows, analyzed or rejected, to the result store."""
+    write = lambda batch, i: upsert_results(batch, store, batch_name(batch, i))
+    return _run(results.writeStream.foreachBatch(write), checkpoint, available_now)
 
-# ---------------------------------------------------------------- the check store
 
+# ---------------------------------------------------------------- the check store
 
-def store_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    rows = checks(batch).where(F.col("id").isNotNull()).select(*STORE_COLUMNS)
-    write_batch_idempotent(rows, f"{out}/store_log", batch_id)
 
+def start_check_store(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Add the checks of each micro-batch to the check store."""
+    write = lambda batch, i: upsert_checks(batch, store, batch_name(batch, i))
+    return _run(stream.writeStream.foreachBatch(write), checkpoint, available_now)
 
-def start_check_store(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Append each micro-batch of checks to the store's change log."""
-    return _run(stream.writeStream.foreachBatch(lambda b, i: store_batch(b, i, out)), checkpoint, available_now)
 
+# ---------------------------------------------------------------- sentence analysis
 
-def read_check_store(spark: SparkSession, out: str, require_ts: bool = False) -> DataFrame:
-    """Current store: the latest copy per check id over every committed batch."""
-    log = spark.read.parquet(f"{out}/store_log").select(*STORE_COLUMNS)
-    if require_ts:
-        log = log.where(F.col("ts").isNotNull())
-    store = latest_by_key(log, "id", order=list(STORE_ORDER), columns=[c for c in STORE_COLUMNS if c != "id"])
-    return store.withColumn("event_time", event_time(F.col("ts")))
+SENTENCE_BODY = T.StructType([POSTED_EVENTS[c] for c in ("id", "text", "url", "ts")])
+RESULT_BODY = T.StructType([RESULTS[c] for c in ("id", "text", "url", "ts", "status", "token_count", "tokens")])
 
 
-def compact_check_store(spark: SparkSession, out: str, target: str) -> None:
-    """Write the current store (latest copy per id) as a snapshot in a new folder.
+def analyze_messages(log: DataFrame, tokenizer: LexiconTokenizer) -> DataFrame:
+    """Turn sentence-log messages into result-log messages with the same offset and timestamp.
 
-    Readers switch to the snapshot plus the batches committed after it; the
-    change log being read is never overwritten.
+    Each message is analyzed on its own, so a stream of them has no shuffle and
+    no state, and late ones are treated like any other.  A damaged message
+    gives a result without a key, a text or tokens, and alters no other.
     """
-    read_check_store(spark, out).write.mode("errorifexists").parquet(target)
+    sentences = decode(log, SENTENCE_BODY, keep=("offset", "timestamp"))
+    analyzed = sentences.withColumns({"status": F.lit("analyzed"), "_t": F.struct(analyze_text(F.col("text"), tokenizer).alias("tokens"))})
+    results = analyzed.withColumns({"tokens": F.col("_t.tokens"), "token_count": F.size("_t.tokens").cast("int")})
+    return encode(results, "id", RESULT_BODY.names, keep=("offset", "timestamp"))
 
 
-# ---------------------------------------------------------------- sentence analysis
+def start_analysis(log: DataFrame, tokenizer: LexiconTokenizer, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Analyze a stream of sentence-log messages into the result log, exactly once each."""
+    return start_file_sink(analyze_messages(log, tokenizer), sink, checkpoint, available_now)
 
 
-def analyze_stream(stream: DataFrame, tokenizer: LexiconTokenizer) -> DataFrame:
-    """Accepted sentences of a posted-event stream with their token lists.
-
-    A stateless projection: each row is analyzed on its own, so the query
-    has no shuffle and no state, and late rows are processed like any other.
-    """
-    gated = with_outcome(stream).where(F.col("outcome") == "accepted")
-    tokens = analyze_text(F.col("clean_text"), tokenizer)
-    return gated.select(
-        "post_seq",
-        "id",
-        F.col("clean_text").alias("text"),
-        "url",
-        "ts",
-        F.lit("analyzed").alias("status"),
-        F.struct(tokens.alias("tokens")).alias("_t"),
-    ).select("post_seq", "id", "text", "url", "ts", "status", F.size("_t.tokens").cast("int").alias("token_count"), "_t.tokens")
-
-
-def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write analyzed sentences to the result log (a checkpointed, exactly-once file sink)."""
-    results = analyze_stream(stream, tokenizer).withColumn("key", F.col("id"))
-    writer = results.writeStream.format("parquet").option("path", sink).outputMode("append")
-    return _run(writer, checkpoint, available_now)
+def read_result_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """Results of the result log as rows of the result store."""
+    log = read_log_stream(spark, path) if streaming else read_log(spark, path)
+    results = decode(log, RESULT_BODY, keep=("offset", "timestamp"))
+    return results.withColumnsRenamed({"offset": "post_seq", "timestamp": "received_at"})
 
 
 # ---------------------------------------------------------------- jobs over the posted events
@@ -129,47 +108,58 @@ def start_analysis(stream: DataFrame, tokenizer: LexiconTokenizer, sink: str, ch
 
 def posted_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted events' own files as a stream; no job over it depends on their order."""
+    return table_stream(spark, data_dir, "posted_events")
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # As a pattern, the path may name one file as well as a folder of files.
-    return read_stream_table(spark, table_path(data_dir, "{posted_events}"), "posted_events")
+    return read_stream_table(spark, table_path(data_dir, f"{{{name}}}"), name)
+
+
+def run_gate(spark: SparkSession, data_dir: str, ws: str) -> str:
+    """Gate the feed into a job's folder; returns the folder of the routed rows."""
+    start_gate(posted_stream(spark, data_dir), ws, f"{ws}/gate_checkpoint").awaitTermination()
+    return f"{ws}/routed"
 
 
 def gate_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the gate continuously over the posted-event feed and return every routed row."""
     ws = new_workspace(spark, "gate_stream")
-    start_gate(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{ws}/routed").select("post_seq", "route", "outcome", "clean_text")
+    routed = run_gate(spark, data_dir, ws)
+    start_result_store(read_sink(spark, routed, "result_store", streaming=True), f"{ws}/results", f"{ws}/results_checkpoint").awaitTermination()
+    return spark.read.schema(ROUTED).parquet(routed).select("post_seq", "route", "outcome", "clean_text")
+
+
+def streamed_check_store(spark: SparkSession, data_dir: str, job: str) -> str:
+    ws = new_workspace(spark, job)
+    start_check_store(posted_stream(spark, data_dir), f"{ws}/checks", f"{ws}/checkpoint").awaitTermination()
+    return f"{ws}/checks"
 
 
 def check_store_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the check store from the feed and read its current rows."""
-    ws = new_workspace(spark, "check_store_stream")
-    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
-    return read_check_store(spark, ws).select("id", "user_id", "lemma", "conjugation", "pos_en", "event_time")
+    store = read_checks(spark, streamed_check_store(spark, data_dir, "check_store_stream"))
+    return store.select("id", "user_id", "lemma", "conjugation", "pos_en", "event_time")
 
 
 def daily_checks_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct checks per UTC day of event time, from the continuously maintained store."""
-    ws = new_workspace(spark, "daily_checks_stream")
-    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
-    store = read_check_store(spark, ws, require_ts=True)
+    versions = read_versions(spark, streamed_check_store(spark, data_dir, "daily_checks_stream"), POSTED_EVENTS)
+    store = check_store(versions.where("ts is not null"), ["ts"])
     return store.groupBy(utc_day_of_millis(F.col("ts")).alias("day")).agg(F.count(F.lit(1)).alias("n_checks"))
 
 
 def user_top_words_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's top 10 lemmas over the continuously maintained check store."""
-    ws = new_workspace(spark, "user_top_words_stream")
-    start_check_store(posted_stream(spark, data_dir), ws, f"{ws}/checkpoint").awaitTermination()
-    return user_top_words(read_check_store(spark, ws))
+    return user_top_words(read_checks(spark, streamed_check_store(spark, data_dir, "user_top_words_stream")))
 
 
 def sentence_analysis_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analyze the accepted sentences of the feed continuously and return the result log."""
+    """Gate the feed, analyze the sentence log continuously, and return the results in the result log."""
     ws = new_workspace(spark, "sentence_analysis_stream")
-    tok = tokenizer_for(spark, data_dir)
-    start_analysis(posted_stream(spark, data_dir), tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{ws}/results").select(
-        "post_seq", "id", "text", "url", "ts", "status", "token_count", "tokens"
-    )
+    log = read_sink(spark, run_gate(spark, data_dir, ws), "sentence_log", streaming=True)
+    start_analysis(log, tokenizer_for(spark, data_dir), f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
+    return read_result_log(spark, f"{ws}/results").select("post_seq", *RESULT_BODY.names)
 
 
 def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after_batches: int = 2) -> DataFrame:
@@ -181,18 +171,15 @@ def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after
     """
     ws = new_workspace(spark, "sentence_analysis_restart")
     tok = tokenizer_for(spark, data_dir)
-    n_files = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", n_files)
-    stream = read_stream_table(spark, f"{ws}/feed", "posted_events", max_files=n_files // 8)
-    first = start_analysis(stream, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
-    while first.isActive and len(first.recentProgress) < stop_after_batches:
+    log = read_sink(spark, run_gate(spark, data_dir, ws), "sentence_log", streaming=True, max_files=2)
+    first = start_analysis(log, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
+    while first.isActive and len(first.recentProgress) < stop_after_batches and first.status["message"] != "Waiting for data to arrive":
         time.sleep(0.2)
     if first.exception() is not None:
         raise first.exception()
     first.stop()
-    second = start_analysis(stream, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=True)
-    second.awaitTermination()
-    return spark.read.parquet(f"{ws}/results").select("post_seq", "id", "status", "token_count")
+    start_analysis(log, tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
+    return read_result_log(spark, f"{ws}/results").select("post_seq", "id", "status", "token_count")
 
 
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
@@ -247,43 +234,13 @@ def start_file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bo
 
 
 def await_all_rows(query: StreamingQuery) -> None:
-    """Wait for a stream to end; fail if it dropped rows that came later than its watermark allows."""
-    query.awaitTermination()
-    dropped = sum(o["numRowsDroppedByWatermark"] for p in query.recentProgress for o in p["stateOperators"])
-    if dropped:
-        raise RuntimeError(f"{dropped} rows arrived too late and were dropped; allow for a longer delay")
-
+    """Wait for a stream to end; fail if it dropped rows that came later than its watermark allows.
 
-def match_stream(submissions: DataFrame, arrivals: DataFrame, timeout_ms: int = 30_000, delay: str = LATENESS) -> DataFrame:
-    """Left stream-stream join of submissions to result arrivals within the deadline.
-
-    Both sides carry an event-time watermark, so the join keeps only the
-    submissions whose deadline has not passed and the arrivals that could
-    still match; a submission with no match is emitted with NULLs once the
-    watermark passes its deadline.  Each submitted copy keeps ``post_seq``
-    and ``received_at`` so the read side can pick the current copy per id.
+    Spark keeps only the latest progress reports, so they are gathered while the stream runs.
     """
-    sub = submissions.select(
-        "id", "post_seq", "received_at", event_time(F.col("ts")).alias("submitted")
-    ).withWatermark("submitted", delay)
-    arr = arrivals.select(F.col("sentence_id").alias("_sid"), "arrived_at").withWatermark("arrived_at", delay)
-    cond = (
-        (F.col("id") == F.col("_sid"))
-        & (F.col("arrived_at") >= F.col("submitted"))
-        & (F.col("arrived_at") <= F.col("submitted") + F.expr(f"INTERVAL {timeout_ms} MILLISECONDS"))
-    )
-    return sub.join(arr, cond, "leftOuter").select("id", "post_seq", "received_at", "submitted", "arrived_at")
-
-
-def read_matches(spark: SparkSession, sink: str) -> DataFrame:
-    """Per id, the current submission copy and its earliest matching arrival."""
-    per_copy = spark.read.parquet(sink).groupBy("id", "post_seq", "received_at", "submitted").agg(
-        F.min("arrived_at").alias("result_at")
-    )
-    current = latest_by_key(per_copy, "id", order=["received_at", "post_seq"], columns=["submitted", "result_at"])
-    return current.select(
-        "id",
-        "submitted",
-        F.when(F.col("result_at").isNotNull(), "matched").otherwise("timed_out").alias("status"),
-        "result_at",
-    )
+    dropped, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(1)
+        dropped |= {p["batchId"]: sum(o["numRowsDroppedByWatermark"] for o in p["stateOperators"]) for p in query.recentProgress}
+    if sum(dropped.values()):
+        raise RuntimeError(f"{sum(dropped.values())} rows arrived too late and were dropped; allow for a longer delay")

@@ -1,6 +1,7 @@
 """Jobs that have a SQL of the same result statement beside them, for the comparison tests."""
 
-from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations
+from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, study, upkeep
+from lexistream.streaming import daily_counts, deadlines
 from lexistream.streaming import jobs as streams
 
 WITH_SQL = {
@@ -60,6 +61,16 @@ WITH_SQL = {
     "recommendation_drift": (recommendations.recommendation_drift_job, recommendations.RECOMMENDATION_DRIFT_SQL),
     "score_labels": (recommendations.score_labels_job, recommendations.SCORE_LABELS_SQL),
     "approx_daily_learners": (approx.approx_daily_learners_job, approx.APPROX_DAILY_LEARNERS_SQL),
+    "daily_checks_incremental": (daily_counts.daily_checks_incremental_job, daily_counts.DAILY_CHECKS_INCREMENTAL_SQL),
+    "match_results_stream": (deadlines.match_results_stream_job, deadlines.MATCH_RESULTS_STREAM_SQL),
+    "compact_stores": (upkeep.compact_stores_job, upkeep.COMPACT_STORES_SQL),
+    "resend_lost_sentences": (upkeep.resend_lost_sentences_job, upkeep.RESEND_LOST_SENTENCES_SQL),
+    "erase_learner": (upkeep.erase_learner_job, upkeep.ERASE_LEARNER_SQL),
+    "lexicon_gaps": (study.lexicon_gaps_job, study.LEXICON_GAPS_SQL),
+    "recommendation_examples": (study.recommendation_examples_job, study.RECOMMENDATION_EXAMPLES_SQL),
+    "flashcard_export": (study.flashcard_export_job, study.FLASHCARD_EXPORT_SQL),
+    "site_difficulty": (study.site_difficulty_job, study.SITE_DIFFICULTY_SQL),
+    "words_remembered": (study.words_remembered_job, study.WORDS_REMEMBERED_SQL),
     "gate_stream": (streams.gate_stream_job, streams.GATE_STREAM_SQL),
     "check_store_stream": (streams.check_store_stream_job, streams.CHECK_STORE_STREAM_SQL),
     "daily_checks_stream": (streams.daily_checks_stream_job, streams.DAILY_CHECKS_STREAM_SQL),

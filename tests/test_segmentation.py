@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lexistream.operators.morphology import LexiconTokenizer
 from lexistream.plans import analysis
+from lexistream.plans.ingest import read_sink
 from lexistream.sources.tables import read_table
 from lexistream.sources.workspace import new_workspace
-from lexistream.streaming.jobs import posted_stream, start_analysis
+from lexistream.streaming.jobs import read_result_log, run_gate, start_analysis
 from tests.compare import spark_rows
 
 
@@ -52,8 +53,9 @@ def test_segmentation_equals_a_greedy_scan(spark, data_root, lexicon):
 def test_stream_equals_batch(spark, data_root, lexicon):
     d = os.path.join(data_root, "odd")
     tok, ws = LexiconTokenizer(lexicon), new_workspace(spark, "test_segmentation")
-    start_analysis(posted_stream(spark, d), tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
-    streamed = spark.read.parquet(f"{ws}/results").where("id is not null").select("text", "tokens").distinct()
+    log = read_sink(spark, run_gate(spark, d, ws), "sentence_log", streaming=True)
+    start_analysis(log, tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
+    streamed = read_result_log(spark, f"{ws}/results").where("id is not null").select("text", "tokens").distinct()
     batch = analysis.analyzed_results(streamed.select(F.lit("").alias("id"), "text", F.lit("").alias("url"), F.lit(0).alias("ts")), tok)
     assert streamed.count() > 0
     assert spark_rows(streamed) == spark_rows(batch.select("text", "tokens"))
