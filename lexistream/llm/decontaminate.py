@@ -9,14 +9,14 @@ factorisation on the driver turns the sum into singular vectors (the Nyström
 variant).  Passages and items are compared by their cosine there, with all
 dimensions scaled alike.
 
-Common words say little about what a passage is about, so an item made of them
-has no reliable place in that space.  An index of the items' words therefore
-also names every stretch that holds at least half of an item's words, common or
-rare, within as many words as the item has.
+Common words say little about what a passage is about, so an item with hardly
+any other words has no reliable place in that space.  For these items alone, an
+index of their words names every stretch that holds at least half of them.
 
-The passages named either way are then read: an item counts as found if most of its words
+The passages named are then read: an item counts as found if most of its words
 stand in the document in order (the longest common subsequence), or at least
-half of them, provided that its answer, the last sentence, is among them.
+half of them, provided that its answer, the last sentence, is among them and
+has a word of its own, not only common ones.
 
 Words are told apart by 15-bit hashes, which is exact enough here because a
 match needs many of them in order.  Items come in blocks of bounded size, so a
@@ -52,7 +52,9 @@ DIMS, COSINE = 64, 0.5
 #: Share of an item passage's telling words that a passage must have to be read.
 SHARED = 0.35
 #: Shares of an item's words found in order: enough alone, and enough together with the answer.
-FOUND, FOUND_WITH_ANSWER = 0.75, 0.5
+FOUND, FOUND_WITH_ANSWER = 0.6, 0.5
+#: Items with fewer telling words than this are looked up by all their words, and need more of them in order.
+FEW_TELLING, FOUND_COMMON = 6, 0.75
 MIN_ITEM = 8
 #: Items compared in one pass over the passages.
 ITEM_BLOCK = 20_000
@@ -300,10 +302,13 @@ class Items:
         words = list(hashed_words(pa.array(texts, pa.string())))
         last = [re.split(r"[.!?]\s+|\n", (t or "").strip())[-1] for t in texts]
         self.ids, self.words = ids, [w.tolist() for w in words]
-        self.answers = [w.tolist() for w in hashed_words(pa.array(last, pa.string()))]
         self.known = vectors.any(1)
+        # An answer of common words alone stands in many texts, so it proves nothing.
+        self.answers = [w.tolist() if self.known[w].any() else [] for w in hashed_words(pa.array(last, pa.string()))]
         words = [w if len(w) >= MIN_ITEM else w[:0] for w in words]
-        self.index = WordIndex(words, counts)
+        few = np.array([self.known[w].sum() < FEW_TELLING for w in words], bool)
+        self.enough = np.where(few, FOUND_COMMON, FOUND).tolist()
+        self.index = WordIndex([w if f else w[:0] for w, f in zip(words, few, strict=True)], counts)
         passages = Passages(words, self.known)
         sizes = np.array([len(w) for w in words])[passages.owner] - passages.place
         self.owner, self.marks = passages.owner, passages.marks()
@@ -325,16 +330,16 @@ class Items:
             document, wanted = int(passages.owner[at]), self.words[item]
             begin = max(0, int(passages.place[at]) - len(wanted))
             stretch = documents[document][begin : int(passages.place[at]) + max(2 * STEP + len(wanted), 3 * STEP)].tolist()
-            there, answer = set(stretch), self.answers[item]
+            there, answer, enough = set(stretch), self.answers[item], self.enough[item]
             # Words in order are at most those that are there at all, which takes less time to count.
             held = sum(map(there.__contains__, wanted))
-            if held < FOUND_WITH_ANSWER * len(wanted) or (held < FOUND * len(wanted) and sum(map(there.__contains__, answer)) < 0.8 * len(answer)):
+            if held < (FOUND_WITH_ANSWER if answer and sum(map(there.__contains__, answer)) >= 0.8 * len(answer) else enough) * len(wanted):
                 continue
             share = common_length(wanted, stretch) / len(wanted)
             if share < FOUND_WITH_ANSWER:
                 continue
-            answered = common_length(answer, stretch) >= 0.8 * len(answer)
-            if (share >= FOUND or answered) and share > best.get((document, item), (0,))[0]:
+            answered = bool(answer) and common_length(answer, stretch) >= 0.8 * len(answer)
+            if (share >= enough or answered) and share > best.get((document, item), (0,))[0]:
                 best[document, item] = share, begin, answered
         for (document, item), (share, begin, answered) in best.items():
             yield keys[document], self.ids[item], share, begin, answered
