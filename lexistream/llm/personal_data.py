@@ -9,10 +9,12 @@ Dynamic programming then picks the best way to cut a stretch into spans and
 plain words, boundaries and kinds together.
 
 The field learns from stretches of the corpus itself, in which the patterns'
-matches and quoted keys stand as labels.
+matches and quoted keys stand as labels.  It sees each of them once more in
+another spelling, such as a phone number without its country code.
 
 Spans are (kind, start, end) in code points, ends exclusive.  A span of the
 field that touches a pattern's match gives way.  A null text counts as empty.
+Texts of any length take time in proportion to it.
 Without anything to learn from, the patterns work alone.
 """
 
@@ -38,7 +40,8 @@ MAX_TOKENS, CONTEXT = 12, 3
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts at a number's first digit and never gives digits back, so long numbers are read once.
+_IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"(?:token|key|secret|password)\s*[=:]\s*[\"']?([0-9A-Za-z_-]{16,})", re.IGNORECASE)
@@ -75,7 +78,7 @@ def pattern_spans(text: str) -> list[Span]:
     found = emails(text)
     if _HINT.search(text):
         digits = lambda m: re.sub("[^0-9]", "", m[0])
-        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
         found += [("card", *m.span()) for m in _CARD.finditer(text) if 12 <= len(digits(m)) <= 19 and luhn(digits(m))]
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15]
     return in_order(found)
@@ -101,7 +104,7 @@ def stretches(text: str) -> list[Stretch]:
         if hint.start() < last:
             continue
         # Some characters around a hint, widened to whole words; near hints share a stretch.
-        start = text.rfind(" ", 0, max(hint.start() - 24, 0)) + 1 if hint.start() > 24 else 0
+        start = text.rfind(" ", max(hint.start() - 81, 0), max(hint.start() - 24, 0)) + 1 if hint.start() > 24 else 0
         start = max(start, hint.start() - 80)
         end = min(hint.start() + 64, len(text))
         if places and start <= places[-1][1] and end - places[-1][0] < 400:
@@ -209,14 +212,15 @@ class SpanField:
         self.follow += rate * moves
 
 
-def labelled(text: str, stretch: Stretch) -> dict[tuple[int, int], int] | None:
+def labelled(stretch: Stretch, known: list[Span]) -> dict[tuple[int, int], int] | None:
     """The true cut of a stretch: known spans, and plain words between them; None if a span doesn't fit its tokens."""
     starts, ends = ({t[side]: i for i, t in enumerate(stretch.tokens)} for side in (0, 1))
     truth, covered, possible = {}, set(), set(stretch.candidates)
     first, last = stretch.tokens[0][0], stretch.tokens[-1][1]
-    known = pattern_spans(text[first:last]) + [("key", *m.span(1)) for m in _KEY.finditer(text[first:last])]
     for kind, a, b in sorted(known, key=lambda s: s[1] - s[2]):
-        span = starts.get(a + first), ends.get(b + first, -2) + 1
+        if a >= last or b <= first:
+            continue
+        span = starts.get(a), ends.get(b, -2) + 1
         if span not in possible:
             return None
         if covered.isdisjoint(range(*span)):
@@ -225,9 +229,47 @@ def labelled(text: str, stretch: Stretch) -> dict[tuple[int, int], int] | None:
     return truth | {(i, i + 1): len(KINDS) for i in range(len(stretch.tokens)) if i not in covered}
 
 
+def known_spans(text: str) -> list[Span]:
+    """What the patterns match, and quoted keys; of overlapping ones the longest."""
+    found = sorted([*pattern_spans(text), *(("key", *m.span(1)) for m in _KEY.finditer(text))], key=lambda s: s[1] - s[2])
+    kept: list[Span] = []
+    for span in found:
+        if all(span[2] <= a or b <= span[1] for _, a, b in kept):
+            kept.append(span)
+    return in_order(kept)
+
+
+def respelled(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[str, list[Span]]:
+    """The text with its personal data written in ways that the patterns don't know, and where it stands now."""
+    out, moved, at = [], [], 0
+    for kind, start, end in spans:
+        old = text[start:end]
+        digits = re.sub("[^0-9]", "", old)
+        if kind == "phone":
+            area, office, line = digits[-10:-7], digits[-7:-4], digits[-4:]
+            new = [f"{area}-{office}-{line}", f"{area}.{office}.{line}", f"{area} {office} {line}", f"00{digits}", f"({area}) {office}-{line}"]
+        elif kind == "card":
+            groups = [digits[i : i + 4] for i in range(0, len(digits), 4)]
+            new = [".".join(groups), "/".join(groups), "_".join(groups)]
+        elif kind == "ip":
+            new = [old.replace(".", " . "), old.replace(".", "-"), old.replace(".", "[.]")]
+        elif kind == "email":
+            new = [old.replace("@", " @ "), old.replace("@", "[@]")]
+        else:
+            new = [old[:8] + "-" + old[8:16], old.upper(), old[::-1]]
+        out += [text[at:start], new[rng.integers(len(new))]]
+        first = sum(map(len, out[:-1]))
+        moved.append((kind, first, first + len(out[-1])))
+        at = end
+    return "".join([*out, text[at:]]), moved
+
+
 def train(texts: list[str], epochs: int = 4, rate: float = 0.2, seed: int = 7) -> SpanField:
+    """Learn from texts as they are, and once more with their personal data spelled in other ways."""
     field, rng = SpanField(), np.random.default_rng(seed)
-    examples = [(s, truth) for text in texts for s in stretches(text) if (truth := labelled(text, s))]
+    written = [(text, known_spans(text)) for text in texts]
+    written += [respelled(text, spans, rng) for text, spans in written if spans]
+    examples = [(s, truth) for text, spans in written for s in stretches(text) if (truth := labelled(s, spans))]
     for epoch in range(epochs):
         for i in rng.permutation(len(examples)):
             field.learn(*examples[i], rate / (1 + epoch))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -50,6 +51,42 @@ def test_personal_data_patterns_and_learned_keys(docs):
     assert all(not found[i].spans for i, _ in ODD)
 
 
+def test_other_spellings_are_found_with_their_kind():
+    # Made-up personal data, none of it in the training texts.
+    def write(rng, phone, card, ip):
+        words = lambda: " ".join(rng.choices("we met near the old station and talked about some of those plans".split(), k=8))
+        return f"{words()} call {phone} {words()} pay with {card} {words()} server {ip} {words()} in {rng.randint(1900, 2030)} {words()}"
+
+    def valid(rng):
+        start = "".join(rng.choices("0123456789", k=15))
+        return next(start + d for d in "0123456789" if personal_data.luhn(start + d))
+
+    def texts(seed, phone, card, ip):
+        rng = random.Random(seed)
+        for _ in range(80):
+            number = [rng.randint(200, 999), rng.randint(200, 999), rng.randint(1000, 9999)]
+            digits = valid(rng)
+            yield write(rng, phone.format(*number), card.join(digits[i : i + 4] for i in (0, 4, 8, 12)), ip.join(str(rng.randint(1, 255)) for _ in range(4)))
+
+    field = personal_data.train([*texts(1, "+1 ({}) {}-{}", " ", "."), *texts(2, "+44 {} {} {}", "-", ".")])
+    found = {kind: 0 for kind in ("phone", "card", "ip")}
+    for text in texts(3, "{}-{}-{}", ".", " . "):
+        base, spans = personal_data.all_spans(text, field)
+        assert not {"phone", "card", "ip"} & {kind for kind, _, _ in base}
+        for kind, before in (("phone", "call "), ("card", "pay with "), ("ip", "server ")):
+            found[kind] += any(s[0] == kind and text[: s[1]].endswith(before) for s in spans)
+    assert min(found.values()) >= 64
+
+
+def test_personal_data_in_very_long_texts_takes_seconds(docs):
+    field = personal_data.train(["call +1 (212) 555-0100 or 10.0.0.1 now"] * 5)
+    for text in ("7" * 3_000_000, "x7y" * 1_000_000, "0" * 5000 + "1.2.3." + "0" * 5000 + "4"):
+        start = time.monotonic()
+        base, _ = personal_data.all_spans(text, field)
+        assert time.monotonic() - start < 60
+        assert [s[0] for s in base] == (["ip"] if "." in text else [])
+
+
 def test_quality_and_language_on_texts_kept_from_training(docs):
     rng = random.Random(3)
     words = {"en": "the and of that with this from were house water".split(), "de": "der und das nicht mit auch wasser haus sich eine".split()}
