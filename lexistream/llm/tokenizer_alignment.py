@@ -8,10 +8,11 @@ together.  Inside its group a token of A is linked with each token of B that it
 shares bytes with.
 
 The count of an id pair is the number of documents that link it.  Documents
-lie in blocks of consecutive rows.  A block sends each of its distinct pairs
-once to be counted over the corpus, and gets back the counts of just these
-pairs.  So a pair that all documents have is one row a block, and no table of
-pairs has to fit anywhere as a whole.
+lie in blocks of consecutive rows, and a block sends each of its distinct pairs
+once to be counted over the corpus.  The table of counts goes to every task if
+it is small; otherwise each block gets back the counts of just its own pairs.
+So a pair that all documents have is one row a block, and no larger table has
+to fit anywhere as a whole.
 
 Defined cases: texts that are null or empty, or that a tokenizer does not give
 back byte for byte, have no tokens, groups or links.  The strings of special
@@ -26,28 +27,32 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import sentencepiece
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from lexistream.llm.batches import map_texts
 from lexistream.llm.piece_codec import MARK, ChunkEncoder, default_model
-from lexistream.llm.tables import load, stored
+from lexistream.llm.tables import BROADCAST_ROWS, load, stored
 
 #: Bytes of text in a block of documents; a longer text is a block of its own.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 2_000_000
 
 #: How a byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_TOKENS = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
+#: What ``align`` adds: first the groups, in either form, then the links.
+_GROUPS = "a_ids array<int>, b_ids array<int>, a_counts array<int>, b_counts array<int>"
+_DIGESTS = "n_a long, n_b long, n_groups long, groups_sha256 string"
+_LINKS = "n_links long, n_best long, count_sum long"
 
 
 class Spelling:
@@ -89,10 +94,9 @@ def piece_tokens(pieces) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace(MARK, " ").encode() for i, p in found]
 
 
-def flat(lists: list) -> tuple[np.ndarray, np.ndarray]:
+def flat(arrays: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All ids of some texts in one array, and how many each text has."""
-    counts = np.array([len(x) for x in lists], np.int64)
-    return np.fromiter(chain.from_iterable(lists), np.int64, counts.sum()), counts
+    return np.concatenate(arrays).astype(np.int64), np.array([len(x) for x in arrays], np.int64)
 
 
 def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -134,130 +138,166 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def values_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of lists, and how many each row has."""
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().astype(np.int64), np.diff(column.offsets.to_numpy())
+def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Lists of ids as bytes, which Spark stores and moves at far less cost."""
+    ends = (np.cumsum(counts) * 4).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
+
+
+def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a packed column, and how many each row has."""
+    data = b"".join(column.to_pylist())
+    return np.frombuffer(data, np.int32).astype(np.int64), pc.binary_length(column).to_numpy() // 4
+
+
+class Groups(NamedTuple):
+    """Groups of some texts: their numbers of tokens of A and B, and how many groups each text has."""
+
+    a_counts: np.ndarray
+    b_counts: np.ndarray
+    per_text: np.ndarray
+
+    def digests(self, a: np.ndarray, b: np.ndarray, numbers: Spelling) -> list[str]:
+        """The SHA-256 of each text's groups, written as ``1,2|3;4|5,6``; empty without groups.  ``numbers`` spells ``,id``."""
+        ids = np.empty(len(a) + len(b), np.int64)
+        a_through, b_through = np.cumsum(self.a_counts), np.cumsum(self.b_counts)
+        ids[np.arange(len(a)) + np.repeat(b_through - self.b_counts, self.a_counts)] = a
+        ids[np.arange(len(b)) + np.repeat(a_through, self.b_counts)] = b
+        ends = np.concatenate([[0], np.cumsum(numbers.lengths[ids])])
+        written = numbers.spell(ids)
+        begins = ends[np.concatenate([[0], a_through + b_through])]
+        written[begins[:-1]] = ord(";")
+        written[ends[a_through + b_through - self.b_counts]] = ord("|")
+        edges, data = begins[np.concatenate([[0], np.cumsum(self.per_text)])].tolist(), written.tobytes()
+        return [hashlib.sha256(data[x + 1 : y]).hexdigest() if y > x else "" for x, y in zip(edges[:-1], edges[1:], strict=True)]
+
+
+class Aligner:
+    """Encodes texts with both tokenizers and groups their tokens; remembers the block that a task is in."""
+
+    def __init__(self, byte_level: str, model: bytes):
+        self.a_encoder, self.b_encoder = byte_level_encoding(byte_level), ChunkEncoder(model)
+        self.a, self.b = spellings(byte_level, model)
+        self.block, self.filled = TaskContext.get().partitionId() << 32, 0
+        self.numbers = Spelling([b",%d" % i for i in range(max(len(self.a.lengths), len(self.b.lengths)))])
+
+    def next_block(self, size: int) -> int:
+        if self.filled and self.filled + size > BLOCK_BYTES:
+            self.block, self.filled = self.block + 1, 0
+        self.filled += size
+        return self.block
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, Groups, int]:
+        """Ids of A, how many each text has, the same for B, the groups, and the bytes read."""
+        data = [b" " + t.encode() if t else b"" for t in texts]
+        sizes = np.array([len(d) for d in data], np.int64)
+        none = np.zeros(0, np.uint32)
+        a, a_counts = flat([self.a_encoder.encode_to_numpy(" " + t, disallowed_special=()) if t else none for t in texts])
+        b, b_counts = flat(self.b_encoder.encode(texts))
+        data = np.frombuffer(b"".join(data), np.uint8)
+        same = spelled_alike(a, a_counts, self.a, data, sizes) & spelled_alike(b, b_counts, self.b, data, sizes)
+        if not same.all():
+            a, b = a[np.repeat(same, a_counts)], b[np.repeat(same, b_counts)]
+            a_counts, b_counts = a_counts * same, b_counts * same
+        a_group, b_group = coalesce(self.a.lengths[a], self.b.lengths[b])
+        n = int(a_group[-1]) + 1 if len(a) else 0
+        per_text = sums(np.concatenate([[True], np.diff(a_group) > 0])[: len(a)], a_counts)
+        return a, a_counts, b, b_counts, Groups(np.bincount(a_group, minlength=n), np.bincount(b_group, minlength=n), per_text), int(sizes.sum())
+
+
+def spellings(byte_level: str, model: bytes) -> tuple[Spelling, Spelling]:
+    pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
+    return Spelling(byte_level_tokens(json.loads(byte_level)["model"]["vocab"])), Spelling(piece_tokens(pieces))
 
 
 class Links:
     """All links of some aligned documents: the pair of ids, as one number, and the document's position."""
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        (a, counts), (b, _) = values_of(rows.column("a_ids")), values_of(rows.column("b_ids"))
+    def __init__(self, rows: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
+        (a, counts), (b, _) = unpacked(rows.column("a_packed")), unpacked(rows.column("b_packed"))
         at_a, at_b = overlaps(a_lengths[a], b_lengths[b])
         self.pairs = a[at_a] << 32 | b[at_b]
         self.rows = np.repeat(np.arange(len(counts)), counts)[at_a]
 
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs, and how many of the documents link each."""
+        pairs, at = np.unique(self.pairs, return_inverse=True)
+        size = max(len(pairs), 1)
+        return pairs, np.bincount(np.unique(self.rows * size + at) % size, minlength=len(pairs))
+
+
+def by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    edges = np.flatnonzero(np.diff(batch.column("block").to_numpy())) + 1
+    for first, last in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows], strict=True):
+        yield batch.slice(first, last - first)
+
 
-def align(docs: DataFrame, byte_level_path: str, piece_path: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def align(
+    docs: DataFrame, byte_level_path: str, piece_path: str, text: str = "text", keep: list[str] | None = None, digests: bool = False
+) -> DataFrame:
     """Tokens, groups and links of every document.
 
     Adds ``a_ids`` and ``b_ids``; ``a_counts`` and ``b_counts``, the number of
     tokens in each group; ``n_links``; ``n_best``, the links whose pair has the
     highest count of all pairs with the same id of A; and ``count_sum``, the
-    counts of all links together.  ``keep`` names the input columns to return.
+    counts of all links together.  With ``digests`` the lists are replaced by
+    ``n_a``, ``n_b``, ``n_groups`` and ``groups_sha256`` (see ``Groups.digests``),
+    which take far less room.  ``keep`` names the input columns to return.
     """
     with open(byte_level_path, encoding="utf-8") as a_file, open(piece_path, "rb") as b_file:
         byte_level, model = a_file.read(), b_file.read()  # vocabularies of some hundred kB, sent along with the tasks
-    encoder = ChunkEncoder(model)
-    a_spelling, b_spelling = Spelling(byte_level_tokens(json.loads(byte_level)["model"]["vocab"])), Spelling(piece_tokens(encoder.pieces))
-    a_lengths, b_lengths = a_spelling.lengths, b_spelling.lengths
+    a_lengths, b_lengths = (s.lengths for s in spellings(byte_level, model))
 
     def prepare():
-        a_encoder, b_encoder = byte_level_encoding(byte_level), ChunkEncoder(model)
-        block, filled = TaskContext.get().partitionId() << 32, 0
+        aligner = Aligner(byte_level, model)
 
         def compute(texts: pa.Array) -> list:
-            nonlocal block, filled
-            whole = [t or "" for t in texts.to_pylist()]
-            data = [b" " + t.encode() if t else b"" for t in whole]
-            sizes = np.array([len(d) for d in data], np.int64)
-            if filled and filled + sizes.sum() > BLOCK_BYTES:
-                block, filled = block + 1, 0
-            filled += sizes.sum()
-            a, a_counts = flat([a_encoder.encode_ordinary(" " + t) if t else [] for t in whole])
-            b, b_counts = flat(b_encoder.encode(whole))
-            data = np.frombuffer(b"".join(data), np.uint8)
-            same = spelled_alike(a, a_counts, a_spelling, data, sizes) & spelled_alike(b, b_counts, b_spelling, data, sizes)
-            a, b = a[np.repeat(same, a_counts)], b[np.repeat(same, b_counts)]
-            a_counts, b_counts = a_counts * same, b_counts * same
-            a_group, b_group = coalesce(a_lengths[a], b_lengths[b])
-            n = int(a_group[-1]) + 1 if len(a) else 0
-            groups = sums(np.concatenate([[True], np.diff(a_group) > 0])[: len(a)], a_counts)
-            return [
-                np.full(len(whole), block),
-                lists(a, a_counts),
-                lists(b, b_counts),
-                lists(np.bincount(a_group, minlength=n), groups),
-                lists(np.bincount(b_group, minlength=n), groups),
-            ]
+            a, a_counts, b, b_counts, groups, size = aligner.align([t or "" for t in texts.to_pylist()])
+            if digests:
+                described = [a_counts, b_counts, groups.per_text, groups.digests(a, b, aligner.numbers)]
+            else:
+                described = [lists(a, a_counts), lists(b, b_counts), lists(groups.a_counts, groups.per_text), lists(groups.b_counts, groups.per_text)]
+            return [*described, np.full(len(texts), aligner.next_block(size)), packed(a, a_counts), packed(b, b_counts)]
 
         return compute
 
-    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("a_ids", "b_ids", "a_counts", "b_counts", "n_links", "n_best", "count_sum")]
+    groups = _DIGESTS if digests else _GROUPS
+    added = T.StructType.fromDDL(f"{groups}, {_LINKS}").names
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    aligned = stored(map_texts(rows, "text", f"block long, {_TOKENS}", prepare, ["row"]), "alignment")
+    aligned = stored(map_texts(rows, "text", f"{groups}, block long, a_packed binary, b_packed binary", prepare, ["row"]), "alignment")
 
     def pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
-            for first, last in zip(edges[:-1], edges[1:], strict=True):
-                links = Links(batch.slice(first, last - first), a_lengths, b_lengths)
-                pairs, at = np.unique(links.pairs, return_inverse=True)
-                documents = np.bincount(np.unique(links.rows * max(len(pairs), 1) + at) % max(len(pairs), 1), minlength=len(pairs))
-                yield pa.RecordBatch.from_arrays([np.full(len(pairs), blocks[first]), pairs, documents], names=["block", "pair", "documents"])
-
-    pairs = aligned.select("block", "a_ids", "b_ids").mapInArrow(pairs_of_blocks, "block long, pair long, documents long")
-    pairs = stored(pairs, "alignment")
+        for part in (part for batch in batches if batch.num_rows for part in by_block(batch)):
+            pairs, documents = Links(part, a_lengths, b_lengths).counted()
+            yield pa.RecordBatch.from_arrays([np.full(len(pairs), part.column("block")[0].as_py()), pairs, documents], names=["block", "pair", "documents"])
+
+    pairs = stored(aligned.select("block", "a_packed", "b_packed").mapInArrow(pairs_of_blocks, "block long, pair long, documents long"), "alignment")
     counts = pairs.groupBy("pair").agg(F.sum("documents").alias("count")).withColumn("a", F.shiftright("pair", 32))
     highest = counts.groupBy("a").agg(F.max("count").alias("highest"))
-    counts = counts.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("best"))
-    wanted = pairs.select("block", "pair").distinct().join(counts, "pair")
+    counts = stored(counts.join(highest, "a").select("pair", "count", (F.col("count") == F.col("highest")).alias("best")), "alignment")
 
-    added = T.StructType.fromDDL("n_links long, n_best long, count_sum long")
-    schema = T.StructType([*(f for f in aligned.schema if f.name != "block"), *added])
-    types = to_arrow_schema(added).types
+    schema = T.StructType([*(f for f in aligned.schema if f.name not in ("block", "a_packed", "b_packed")), *T.StructType.fromDDL(_LINKS)])
 
-    def score(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+    def score(rows: pa.RecordBatch, pairs: np.ndarray, count: np.ndarray, best: np.ndarray) -> pa.RecordBatch:
         links = Links(rows, a_lengths, b_lengths)
-        wanted = wanted.sort_by("pair")
-        at = np.searchsorted(wanted["pair"].to_numpy(), links.pairs)
-        weights = [None, wanted["best"].to_numpy()[at], wanted["count"].to_numpy()[at]]
-        for name, weight, kind in zip(added.names, weights, types, strict=True):
-            total = np.bincount(links.rows, weight, minlength=rows.num_rows)
-            rows = rows.append_column(name, pa.array(total.astype(np.int64), kind))
-        return rows.drop_columns(["block"])
-
-    scored = aligned.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(score, schema)
-    return scored.select(*(F.col("row")[c].alias(c) for c in kept), *(f.name for f in schema if f.name != "row"))
-
-
-def with_group_digests(aligned: DataFrame) -> DataFrame:
-    """Add ``groups_sha256``, the digest of all groups as text (``1,2|3;4|5,6``); empty without tokens."""
-    schema = T.StructType([*aligned.schema, T.StructField("groups_sha256", T.StringType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = Spelling([])
-        for batch in batches:
-            (a, per_a), (b, per_b), (a_counts, _), (b_counts, _) = (values_of(batch.column(c)) for c in ("a_ids", "b_ids", "a_counts", "b_counts"))
-            most = max(a.max(initial=0), b.max(initial=0))
-            if most >= len(numbers.lengths):
-                numbers = Spelling([b",%d" % i for i in range(most + 1)])
-            ids = np.empty(len(a) + len(b), np.int64)
-            a_through, b_through = np.cumsum(a_counts), np.cumsum(b_counts)
-            ids[np.arange(len(a)) + np.repeat(b_through - b_counts, a_counts)] = a
-            ids[np.arange(len(b)) + np.repeat(a_through, b_counts)] = b
-            ends = np.concatenate([[0], np.cumsum(numbers.lengths[ids])])
-            written = numbers.spell(ids)
-            written[ends[a_through - a_counts + b_through - b_counts]] = ord(";")
-            written[ends[a_through + b_through - b_counts]] = ord("|")
-            edges, data = ends[np.concatenate([[0], np.cumsum(per_a + per_b)])].tolist(), written.tobytes()
-            digests = [hashlib.sha256(data[x + 1 : y]).hexdigest() if y > x else "" for x, y in zip(edges[:-1], edges[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(digests, pa.string())], names=schema.names)
-
-    return aligned.mapInArrow(run, schema)
+        at = np.searchsorted(pairs, links.pairs)
+        totals = [np.bincount(links.rows, weight, minlength=rows.num_rows).astype(np.int64) for weight in (None, best[at], count[at])]
+        return pa.RecordBatch.from_arrays([*(rows.column(c) for c in schema.names[:-3]), *map(pa.array, totals)], names=schema.names)
+
+    columns = lambda table: [table[c].to_numpy() for c in ("pair", "count", "best")]
+    if counts.count() <= BROADCAST_ROWS:
+        known = columns(counts.toArrow().sort_by("pair"))
+        scored = aligned.mapInArrow(lambda batches: (score(part, *known) for batch in batches if batch.num_rows for part in by_block(batch)), schema)
+    else:
+        wanted = pairs.select("block", "pair").distinct().join(counts, "pair")
+
+        def score_block(rows: pa.Table, wanted: pa.Table) -> pa.Table:
+            known = columns(wanted.sort_by("pair"))
+            return pa.Table.from_batches([score(batch, *known) for batch in rows.to_batches()])
+
+        scored = aligned.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(score_block, schema)
+    return scored.select(*(F.col("row")[c].alias(c) for c in kept), *added)
 
 
 def default_byte_level() -> str:
@@ -267,8 +307,6 @@ def default_byte_level() -> str:
 
 def aligned_documents(spark: SparkSession, data_dir: str, byte_level_path: str | None = None, piece_path: str | None = None) -> DataFrame:
     """Per document: how its byte-level tokens and its pieces line up, and how usual their links are in the corpus."""
-    aligned = align(load(spark, data_dir, "documents"), byte_level_path or default_byte_level(), piece_path or default_model(), keep=["doc_id"])
-    size = lambda c: F.size(c).cast("long")
-    return with_group_digests(aligned).select(
-        "doc_id", size("a_ids").alias("n_a"), size("b_ids").alias("n_b"), size("a_counts").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256"
-    )
+    docs = load(spark, data_dir, "documents")
+    aligned = align(docs, byte_level_path or default_byte_level(), piece_path or default_model(), keep=["doc_id"], digests=True)
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -4,11 +4,13 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from lexistream.llm.tokenizer_alignment import align, byte_level_tokens, default_byte_level, piece_tokens, with_group_digests
+from lexistream.llm import tokenizer_alignment
 from lexistream.llm.piece_codec import default_model
+from lexistream.llm.tokenizer_alignment import align, byte_level_tokens, default_byte_level, piece_tokens
 
 COLUMNS = "id long, text string, n_links string, block int"
 
@@ -45,17 +47,34 @@ def expected(texts: list[str | None]) -> list[tuple]:
     ]
 
 
-def test_alignment_equals_its_definition(spark):
+@pytest.mark.parametrize("small", [True, False])
+def test_alignment_equals_its_definition(spark, monkeypatch, small):
+    monkeypatch.setattr(tokenizer_alignment, "BLOCK_BYTES", 5000)
+    if not small:
+        monkeypatch.setattr(tokenizer_alignment, "BROADCAST_ROWS", 0)
     rng = random.Random(2)
-    parts = ["the ", "reader", "  ", "\n", "1234", "日本語", "é", "🙂", "un", "believ", "able", "<|endoftext|>", "</s>", "don't", "\t", "x" * 40, "。", "▁"]
-    texts = ["".join(rng.choices(parts[:-1], k=rng.randint(1, 30))) for _ in range(150)]
+    parts = ["the ", "reader", "  ", "\n", "1234", "日本語", "é", "🙂", "un", "believ", "able", "<|endoftext|>", "</s>", "don't", "\t", "x" * 40, "。"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(150)]
     texts += [None, "", " ", "\n\n", "a▁b", "word " * 3000, *texts[:20]]
     rows = spark.createDataFrame([(i % 140, t, "given", 5) for i, t in enumerate(texts)], COLUMNS).repartition(5)
-    found = with_group_digests(align(rows, default_byte_level(), default_model())).collect()
-    assert found[0].asDict().keys() >= {"id", "text", "block"} and {r.block for r in found} == {5}
-    values = lambda r: (len(r.a_ids), len(r.b_ids), len(r.a_counts), r.n_links, r.n_best, r.count_sum, r.groups_sha256)
-    assert sorted((r.id, r.text or "", *values(r)) for r in found) == sorted((i % 140, t or "", *e) for (i, t), e in zip(enumerate(texts), expected(texts)))
+    wanted = sorted((i % 140, t or "", *e) for (i, t), e in zip(enumerate(texts), expected(texts)))
+    found = align(rows, default_byte_level(), default_model(), digests=True).collect()
+    assert {r.block for r in found} == {5}  # an input column of this name passes through
+    values = lambda r: (r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups_sha256)
+    assert sorted((r.id, r.text or "", *values(r)) for r in found) == wanted
+    listed = align(rows, default_byte_level(), default_model()).collect()
+    values = lambda r: (len(r.a_ids), len(r.b_ids), len(r.a_counts), r.n_links, r.n_best, r.count_sum, written(r))
+    assert sorted((r.id, r.text or "", *values(r)) for r in listed) == wanted
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert with_group_digests(align(spark.createDataFrame([], COLUMNS), default_byte_level(), default_model())).count() == 0
+def written(row) -> str:
+    """The digest of a row's groups, from its lists."""
+    ids, groups = [iter(row.a_ids), iter(row.b_ids)], []
+    for counts in zip(row.a_counts, row.b_counts):
+        groups.append("|".join(",".join(str(next(side)) for _ in range(n)) for side, n in zip(ids, counts)))
+    return hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else ""
+
+
+@pytest.mark.parametrize("digests", [True, False])
+def test_an_empty_table_gives_no_rows(spark, digests):
+    assert align(spark.createDataFrame([], COLUMNS), default_byte_level(), default_model(), digests=digests).count() == 0
