@@ -45,8 +45,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    cut = line_dedup.remove_repeated_lines(_packed(docs)).where("n_removed = 0 or trim(text) != ''")
-    left = _unpacked(cut, docs.columns)
+    # Stored first: the filter and the new length would otherwise put each text together once more.
+    cut = stored(line_dedup.remove_repeated_lines(_packed(docs)), "passages")
+    left = _unpacked(cut.where("n_removed = 0 or trim(text) != ''"), docs.columns)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
