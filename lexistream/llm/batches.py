@@ -15,9 +15,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 SLICE_BYTES = 2_000_000
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    part = np.cumsum(sizes, dtype=np.int64) // slice_bytes
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for first, last in zip(edges[:-1], edges[1:], strict=True):
         if last > first:
@@ -30,6 +30,7 @@ def map_texts(
     outputs: str,
     prepare: Callable[[], Callable[[pa.Array], list]],
     keep: list[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns ``outputs`` (a DDL schema), computed from each row's whole text.
 
@@ -47,7 +48,7 @@ def map_texts(
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            for part in slices(batch, text):
+            for part in slices(batch, text, slice_bytes):
                 new = [pa.array(x, t) if not isinstance(x, pa.Array) else x.cast(t) for x, t in zip(compute(part.column(text)), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), *new], names=[*kept, *added.names])
 

@@ -27,6 +27,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -44,7 +45,9 @@ from lexistream.llm.piece_codec import MARK, ChunkEncoder, default_model
 from lexistream.llm.tables import BROADCAST_ROWS, load, stored
 
 #: Bytes of text in a block of documents; a longer text is a block of its own.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 1_000_000
+#: Bytes of text aligned at once: each takes some hundred bytes of memory on the way.
+SLICE_BYTES = 250_000
 
 #: How a byte-level vocabulary splits text before it merges bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -172,14 +175,20 @@ class Groups(NamedTuple):
         return [hashlib.sha256(data[x + 1 : y]).hexdigest() if y > x else "" for x, y in zip(edges[:-1], edges[1:], strict=True)]
 
 
+@lru_cache(maxsize=1)
+def tokenizers(byte_level: str, model: bytes) -> tuple[tiktoken.Encoding, ChunkEncoder, Spelling, Spelling, Spelling]:
+    """Both encoders, their spellings, and that of ``,id``; a worker process keeps them for its next task."""
+    a, b = spellings(byte_level, model)
+    numbers = Spelling([b",%d" % i for i in range(max(len(a.lengths), len(b.lengths)))])
+    return byte_level_encoding(byte_level), ChunkEncoder(model), a, b, numbers
+
+
 class Aligner:
     """Encodes texts with both tokenizers and groups their tokens; remembers the block that a task is in."""
 
     def __init__(self, byte_level: str, model: bytes):
-        self.a_encoder, self.b_encoder = byte_level_encoding(byte_level), ChunkEncoder(model)
-        self.a, self.b = spellings(byte_level, model)
+        self.a_encoder, self.b_encoder, self.a, self.b, self.numbers = tokenizers(byte_level, model)
         self.block, self.filled = TaskContext.get().partitionId() << 32, 0
-        self.numbers = Spelling([b",%d" % i for i in range(max(len(self.a.lengths), len(self.b.lengths)))])
 
     def next_block(self, size: int) -> int:
         if self.filled and self.filled + size > BLOCK_BYTES:
@@ -265,7 +274,7 @@ def align(
     added = T.StructType.fromDDL(f"{groups}, {_LINKS}").names
     kept = [c for c in (docs.columns if keep is None else keep) if c not in added]
     rows = docs.select(F.struct(*kept).alias("row"), F.col(text).alias("text"))
-    aligned = stored(map_texts(rows, "text", f"{groups}, block long, a_packed binary, b_packed binary", prepare, ["row"]), "alignment")
+    aligned = stored(map_texts(rows, "text", f"{groups}, block long, a_packed binary, b_packed binary", prepare, ["row"], SLICE_BYTES), "alignment")
 
     def pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches if batch.num_rows for part in by_block(batch)):
