@@ -274,9 +274,13 @@ def word_vectors(table: DataFrame, counts: np.ndarray) -> np.ndarray:
     core = start.T @ product
     values, turns = np.linalg.eigh((core + core.T) / 2)
     kept = values > values.max() * 1e-6
-    left, singular, _ = np.linalg.svd(product @ (turns[:, kept] / np.sqrt(values[kept])), full_matrices=False)
+    product = product @ (turns[:, kept] / np.sqrt(values[kept]))
+    # Its singular vectors, from the small matrix of its columns' products; a full decomposition would copy it several times.
+    squares, turns = np.linalg.eigh(product.T @ product)
+    places = product @ (turns / np.maximum(squares, squares.max() * 1e-12))
     # Frequent words would outweigh all others here, so each word keeps its direction and gets its TF-IDF weight back.
-    return (weights[:, None] * unit(left / np.maximum(singular, singular.max() * 1e-6))).astype(np.float32)
+    places *= (weights / np.maximum(np.sqrt(np.einsum("ij,ij->i", places, places)), 1e-9))[:, None]
+    return places.astype(np.float32)
 
 
 def common_length(one: list[int], other: list[int]) -> int:
