@@ -1,6 +1,6 @@
 """Jobs that have a SQL of the same result statement beside them, for the comparison tests."""
 
-from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, study, upkeep
+from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, study, suggestions, upkeep
 from lexistream.streaming import daily_counts, deadlines
 from lexistream.streaming import jobs as streams
 
@@ -71,6 +71,8 @@ WITH_SQL = {
     "flashcard_export": (study.flashcard_export_job, study.FLASHCARD_EXPORT_SQL),
     "site_difficulty": (study.site_difficulty_job, study.SITE_DIFFICULTY_SQL),
     "words_remembered": (study.words_remembered_job, study.WORDS_REMEMBERED_SQL),
+    "related_words": (suggestions.related_words_job, suggestions.RELATED_WORDS_SQL),
+    "practice_sentences": (suggestions.practice_sentences_job, suggestions.PRACTICE_SENTENCES_SQL),
     "gate_stream": (streams.gate_stream_job, streams.GATE_STREAM_SQL),
     "check_store_stream": (streams.check_store_stream_job, streams.CHECK_STORE_STREAM_SQL),
     "daily_checks_stream": (streams.daily_checks_stream_job, streams.DAILY_CHECKS_STREAM_SQL),
