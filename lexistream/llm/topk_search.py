@@ -9,8 +9,9 @@ the most significant slice down yields the k-th highest sum.  The bits left out
 of the slices bound how far a sum can be off, so only rows within that bound of
 the k-th are resolved, by their exact inner products.
 
-Index blocks meet query blocks in an ordinary join on the query block's number,
-so neither side has to fit anywhere as a whole.
+Each index block meets shares of several query blocks.  Queries are copied to
+every index block, and an index block only once for a whole share of them, so
+neither side has to fit anywhere as a whole.
 
 Defined cases: vectors that are null or empty, or hold a null or non-finite
 component, take no part.  Vectors are compared with those of the same length.
@@ -21,8 +22,6 @@ are exact up to 2**26 in size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,6 +34,8 @@ SCALE = 256
 SLICES = 6
 #: Rows in an index block and queries in a query block, on average.
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 512
+#: Query blocks that a task runs on one index block.
+SHARE_BLOCKS = 16
 
 
 def quantised(vector: Column, scale: int = SCALE) -> Column:
@@ -145,30 +146,27 @@ def search(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     rows, queries = (df.where("id is not null and vector is not null").withColumn("length", F.size("vector")) for df in (rows, queries))
     row_blocks, query_blocks = rows.count() // BLOCK_ROWS + 1, queries.count() // BLOCK_QUERIES + 1
     number = lambda blocks: F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
-    index = packed(rows.withColumn("row_block", number(row_blocks)), "row_block")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
     asked = queries.groupBy("length", "id").agg(F.min("vector").alias("vector")).withColumn("query_block", number(query_blocks))
-    asked = packed(asked, "query_block").withColumnsRenamed({"ids": "query_ids", "vectors": "query_vectors"})
-    index = index.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    pairs = index.join(asked, ["length", "query_block"]).repartition(row_blocks * query_blocks, "row_block", "query_block")
-
-    def best(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples():
-                block = SlicedBlock(np.frombuffer(pair.ids, np.int64), np.frombuffer(pair.vectors, np.int64).reshape(-1, pair.length))
-                ids = np.frombuffer(pair.query_ids, np.int64).tolist()
-                found = [block.top(i, q, k) for i, q in zip(ids, np.frombuffer(pair.query_vectors, np.int64).reshape(-1, pair.length), strict=True)]
-                yield pd.DataFrame(
-                    {
-                        "query_id": np.repeat(ids, [len(f[0]) for f in found]),
-                        "id": np.concatenate([f[0] for f in found]),
-                        "score": np.concatenate([f[1] for f in found]),
-                    }
-                )
-
-    columns = ["query_id", "id", "score"]
+    asked = packed(asked, "query_block").withColumn("share", (F.col("query_block") / SHARE_BLOCKS).cast("int")).withColumn("row_block", every(row_blocks))
+    index = packed(rows.withColumn("row_block", number(row_blocks)), "row_block").withColumn("share", every(-(-query_blocks // SHARE_BLOCKS)))
+
+    def best(block: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        out = [(np.zeros(0, np.int64),) * 3]
+        if len(block) and len(asked):
+            row = block.iloc[0]
+            sliced = SlicedBlock(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["vectors"], np.int64).reshape(-1, row["length"]))
+            for part in asked.itertuples():
+                vectors = np.frombuffer(part.vectors, np.int64).reshape(-1, part.length)
+                for query_id, vector in zip(np.frombuffer(part.ids, np.int64).tolist(), vectors, strict=True):
+                    ids, scores = sliced.top(query_id, vector, k)
+                    out.append((np.full(len(ids), query_id), ids, scores))
+        return pd.DataFrame(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*out)))))
+
+    keys = ["length", "row_block", "share"]
+    found = index.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(best, "query_id long, id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    found = pairs.select("length", "ids", "vectors", "query_ids", "query_vectors").mapInPandas(best, "query_id long, id long, score long")
-    return found.select(*columns, F.row_number().over(order).alias("rank")).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

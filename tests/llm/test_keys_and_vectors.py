@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from lexistream.llm import topk_search
 from lexistream.llm.sharding import assign_shards
 from lexistream.llm.topk_search import quantised, search
 
@@ -17,7 +19,10 @@ def test_a_new_shard_only_takes_rows_and_slots_have_no_gaps(spark):
         assert slots == list(range(len(slots))) and len(slots) > 100
 
 
-def test_top_rows_equal_those_of_every_inner_product(spark):
+@pytest.mark.parametrize("blocks", [(16_384, 512, 16), (90, 2, 2)])
+def test_top_rows_equal_those_of_every_inner_product(spark, monkeypatch, blocks):
+    for name, size in zip(("BLOCK_ROWS", "BLOCK_QUERIES", "SHARE_BLOCKS"), blocks, strict=True):
+        monkeypatch.setattr(topk_search, name, size)
     rng = np.random.default_rng(1)
     vectors = {i: rng.normal(size=6).round(1).tolist() for i in range(300)}
     vectors |= {i: vectors[3] for i in range(300, 340)}  # ties
@@ -29,3 +34,4 @@ def test_top_rows_equal_those_of_every_inner_product(spark):
     whole = {i: np.floor(np.array(v, np.float32).astype(float) * 256).astype(int) for i, v in vectors.items()}
     best = lambda q: sorted(((i, int(whole[i] @ whole[q])) for i in whole if i != q), key=lambda x: (-x[1], x[0]))[:5]
     assert found == {q: best(q) for q in whole if q % 50 == 0}
+    assert search(rows.where("id < 0"), rows, 5).count() == search(rows, rows.where("id < 0"), 5).count() == 0
