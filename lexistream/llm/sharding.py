@@ -51,16 +51,18 @@ def shard_of(key: Column, shards: int) -> Column:
 def assign_shards(rows: DataFrame, key: str, shards: int = SHARDS) -> DataFrame:
     """Add ``shard``, ``slot`` (gapless from 0 within the shard) and ``grown_shard`` (the shard if there were one more).
 
-    Input columns of these names are replaced.
+    Input columns of these names are replaced; all others are kept, whatever their names.
     """
-    placed = rows.withColumns({"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + 1)})
+    others = F.struct(*(c for c in rows.columns if c not in ("shard", "slot", "grown_shard")))
+    placed = rows.select(others.alias("others"), shard_of(F.col(key), shards).alias("shard"), shard_of(F.col(key), shards + 1).alias("grown_shard"))
     # Stored, so that the row numbers below stay the same however often they are read.
     placed = stored(placed.withColumn("_row", F.monotonically_increasing_id()), "shards").withColumn("_part", F.shiftright("_row", 33))
     blocks = placed.groupBy("shard", "_part").count()
     before = Window.partitionBy("shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select("shard", "_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     place = F.row_number().over(Window.partitionBy("shard", "_part").orderBy("_row"))
-    return placed.join(blocks, ["shard", "_part"]).withColumn("slot", F.col("_before") + place - 1).drop("_part", "_row", "_before")
+    numbered = placed.join(blocks, ["shard", "_part"]).withColumn("slot", F.col("_before") + place - 1)
+    return numbered.select("others.*", "shard", "slot", "grown_shard")
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:

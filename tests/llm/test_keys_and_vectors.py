@@ -11,8 +11,9 @@ from lexistream.llm.topk_search import quantised, search
 
 def test_a_new_shard_only_takes_rows_and_slots_have_no_gaps(spark):
     keys = [*range(2000), *[7] * 500, *[None] * 300]
-    rows = assign_shards(spark.createDataFrame([(k, "x") for k in keys], "id long, slot string").repartition(6), "id", 9).collect()
-    assert len(rows) == len(keys)
+    rows = assign_shards(spark.createDataFrame([(k, "x", "own") for k in keys], "id long, slot string, _row string").repartition(6), "id", 9).collect()
+    assert len(rows) == len(keys) and {r["_row"] for r in rows} == {"own"}
+    assert assign_shards(spark.createDataFrame([], "id long, others string"), "id").columns == ["id", "others", "shard", "slot", "grown_shard"]
     assert all(r.grown_shard in (r["shard"], 9) for r in rows)
     for shard in range(9):
         slots = sorted(r.slot for r in rows if r["shard"] == shard)
