@@ -4,8 +4,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from lexistream.operators.envelope import encode
 from lexistream.operators.recommend import encode_ids, fit_recommender, recommend
+from lexistream.operators.stores import read_checks
 from lexistream.plans import analysis, approx, dashboard, interactions
+from lexistream.sources.logs import read_log, write_log
+from lexistream.sources.workspace import new_workspace
 from lexistream.streaming import jobs as streams
 from tests.compare import duck_rows, spark_rows
 
@@ -74,3 +78,16 @@ def test_als_recovers_planted_groups(spark):
     top = recommend(model, coded, users, lemmas, n=5).collect()
     hits = sum(1 for r in top if r["lemma"][0] == ("a" if r["user_id"][0] == "u" else "b"))
     assert hits / len(top) >= 0.95
+
+
+def test_replayed_clicks_count_once_in_the_check_store(spark, data_root):
+    d, ws = os.path.join(data_root, "odd"), new_workspace(spark, "test_tapped_checks")
+    built = interactions.taps_to_checks_job(spark, d)
+    for _ in range(2):  # the same clicks are logged twice
+        write_log(encode(built, "lemma", interactions.CHECK_FIELDS_OUT), f"{ws}/log")
+    log = read_log(spark, f"{ws}/log")
+    for batch in (0, 0, 1):  # a retried batch, and a later one with the same messages
+        interactions.store_tapped_checks(log, f"{ws}/checks", batch)
+    columns = ["id", "user_id", "lemma", "ts"]
+    assert log.count() == 2 * built.count() > 0
+    assert spark_rows(read_checks(spark, f"{ws}/checks").select(columns)) == spark_rows(built.select(columns))
