@@ -79,9 +79,10 @@ def write_day_partitioned(store: DataFrame, path: str) -> None:
 
     Time-ranged panels then read only the days in their range (partition
     pruning) instead of the whole history.  Rows without a time land in the
-    NULL partition, which no range reads.
+    NULL partition, which no range reads.  Rows of a day are brought together
+    first, so it has few files; a busy day is split over several tasks.
     """
-    store.withColumn("day", utc_day_of_millis(F.col("ts"))).write.partitionBy("day").parquet(path)
+    store.withColumn("day", utc_day_of_millis(F.col("ts"))).hint("rebalance", F.col("day")).write.partitionBy("day").parquet(path)
 
 
 def read_days(spark, path: str, lo_ms: int, hi_ms: int) -> DataFrame:

@@ -284,9 +284,11 @@ def retrain(
     else:
         pairs = raw_interactions(posted).persist()
     if pairs.isEmpty():
+        pairs.unpersist()
         return None
     coded, users, lemmas = encode_ids(pairs)
-    model = fit_recommender(coded.persist())
+    coded = coded.persist()
+    model = fit_recommender(coded)
     flat = recommend(model, coded, users, lemmas, TOP_N)
     published = f"{store_path}_runs/run={run_seq}-{uuid.uuid4().hex}"
     flat.write.parquet(published)
@@ -297,6 +299,8 @@ def retrain(
     upsert_recommendations(lists, store_path)
     write_log(encode(lists, "user_id", ["user_id", "recs"]), f"{store_path}_log")
     save_model(model, users, lemmas, model_path)
+    coded.unpersist()
+    pairs.unpersist()
     return flat
 
 
