@@ -18,13 +18,17 @@ stand in the document in order (the longest common subsequence), or at least
 half of them, provided that its answer, the last sentence, is among them and
 has a word of its own, not only common ones.
 
+Items with fewer than ``MIN_ITEM`` words have no passage to speak of.  They are
+found where all their words stand side by side.
+
 Words are told apart by 15-bit hashes, which is exact enough here because a
 match needs many of them in order.  Items come in blocks of bounded size, so a
 benchmark may have any number of them.
 
 Defined cases: null and empty texts hold nothing.  A text shorter than a passage
-is one passage.  Items with fewer than ``MIN_ITEM`` words say nothing about a
-leak and are never found.  Repeated documents or items give repeated rows.
+is one passage.  Items with fewer than ``SHORTEST`` words stand in many texts by
+chance, say nothing about a leak and are never found.  Repeated documents or
+items give repeated rows.
 """
 
 from __future__ import annotations
@@ -55,7 +59,7 @@ SHARED = 0.35
 FOUND, FOUND_WITH_ANSWER = 0.6, 0.5
 #: Items with fewer telling words than this are looked up by all their words, and need more of them in order.
 FEW_TELLING, FOUND_COMMON = 6, 0.75
-MIN_ITEM = 8
+MIN_ITEM, SHORTEST = 8, 4
 #: Items compared in one pass over the passages.
 ITEM_BLOCK = 20_000
 #: Words that occur in a larger share of passages than this say nothing about what one is about,
@@ -227,6 +231,35 @@ class WordIndex:
             yield at[held] + begin, self.item[part[held]]
 
 
+class Phrases:
+    """Finds short items, of ``SHORTEST`` words or more, where all their words stand side by side."""
+
+    def __init__(self, items: list[np.ndarray]):
+        self.items = items
+        self.starting: dict[int, list[int]] = {}
+        for i, words in enumerate(items):
+            if SHORTEST <= len(words) < MIN_ITEM:
+                self.starting.setdefault(int(self.openings(words)[0]), []).append(i)
+        self.wanted = np.array(sorted(self.starting), np.uint64)
+
+    @staticmethod
+    def openings(words: np.ndarray) -> np.ndarray:
+        """The ``SHORTEST`` words from each place on as one number."""
+        count = max(len(words) - SHORTEST + 1, 0)
+        return reduce(np.bitwise_or, (words[i : i + count].astype(np.uint64) << np.uint64(15 * i) for i in range(SHORTEST)))
+
+    def found_in(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each item that stands in a document's words, with its first place."""
+        if not len(self.wanted) or len(words) < SHORTEST:
+            return
+        openings, seen = self.openings(words), set()
+        for place in np.flatnonzero(np.isin(openings, self.wanted)).tolist():
+            for i in self.starting[int(openings[place])]:
+                if i not in seen and np.array_equal(words[place : place + len(self.items[i])], self.items[i]):
+                    seen.add(i)
+                    yield i, place
+
+
 def in_groups(batches: Iterator[pd.DataFrame], words: int = 200_000) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Keys and words of documents, some hundred thousand words at a time."""
     for batch in batches:
@@ -309,6 +342,7 @@ class Items:
         self.known = vectors.any(1)
         # An answer of common words alone stands in many texts, so it proves nothing.
         self.answers = [w.tolist() if self.known[w].any() else [] for w in hashed_words(pa.array(last, pa.string()))]
+        self.phrases = Phrases(words)
         words = [w if len(w) >= MIN_ITEM else w[:0] for w in words]
         few = np.array([self.known[w].sum() < FEW_TELLING for w in words], bool)
         self.enough = np.where(few, FOUND_COMMON, FOUND).tolist()
@@ -347,6 +381,9 @@ class Items:
                 best[document, item] = share, begin, answered
         for (document, item), (share, begin, answered) in best.items():
             yield keys[document], self.ids[item], share, begin, answered
+        for key, words in zip(keys, documents, strict=True):
+            for item, place in self.phrases.found_in(words):
+                yield key, self.ids[item], 1.0, place, bool(self.answers[item])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

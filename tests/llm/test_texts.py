@@ -127,3 +127,18 @@ def test_leaks_of_common_words_are_found(spark, docs, rare):
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     found = decontaminate.find_leaks(docs(rows), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found if r.share == 1} == {(i, i) for i in range(len(items))}
+
+
+def test_short_leaks_are_found_word_for_word(spark, docs):
+    rng = random.Random(3)
+    words = lambda size: [rng.choice("abcdefgh") + str(rng.randrange(40)) for _ in range(size)]
+    items = [words(size) for size in (4, 5, 6, 7, 7, 3)]
+    items[4] = items[3][:4] + items[4][4:]  # two items that start alike
+    texts = [" ".join(words(60) + item + words(30)) for item in items]
+    # Items as whole texts, one in two halves, one cut off by the text's end, one that stands twice.
+    texts += [" ".join(items[0]), " ".join(items[2][:3] + ["z"] + items[2][3:]), " ".join(words(9) + items[3][:6]), " ".join(items[1] + items[1])]
+    benchmark = spark.createDataFrame([(i, " ".join(x).upper() + "?") for i, x in enumerate(items)], "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id, r.near_word) for r in decontaminate.find_leaks(docs(list(enumerate(texts))), benchmark).collect())
+    plain = [(d, i) for d, t in enumerate(texts) for i, x in enumerate(items) if len(x) > 3 and f" {' '.join(x)} " in f" {t} "]
+    assert [(d, i) for d, i, _ in found] == plain == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (6, 0), (9, 1)]
+    assert all(texts[d].split()[place : place + len(items[i])] == items[i] for d, i, place in found)
