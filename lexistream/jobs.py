@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, refresh, study, upkeep
+from lexistream.plans import analysis, approx, dashboard, ingest, interactions, recommendations, refresh, study, suggestions, upkeep
 from lexistream.streaming import daily_counts, deadlines
 from lexistream.streaming import jobs as streams
 
@@ -82,6 +82,9 @@ JOBS = {
     "flashcard_export": study.flashcard_export_job,
     "site_difficulty": study.site_difficulty_job,
     "words_remembered": study.words_remembered_job,
+    "vocabulary_forecast": study.vocabulary_forecast_job,
+    "related_words": suggestions.related_words_job,
+    "practice_sentences": suggestions.practice_sentences_job,
     "evaluate_recommender": refresh.evaluate_recommender_job,
     "refresh_recommendations": refresh.refresh_recommendations_job,
     # streams over a replayed feed

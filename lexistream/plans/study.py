@@ -1,12 +1,14 @@
-"""Learners' words in context: examples, flashcards, words remembered, hard sites and dictionary gaps."""
+"""Learners' words in context: examples, flashcards, words remembered or due for review, hard sites and dictionary gaps."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexistream.functions.time import event_time
+from lexistream.functions.time import event_time, utc_day_of_millis
 from lexistream.operators.checks import check_store
 from lexistream.operators.gate import latest_gated_sentences
 from lexistream.operators.recommend import latest_lists
@@ -142,8 +144,47 @@ def words_remembered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return words_remembered(taps_to_checks_job(spark, data_dir), corpus_atoms(spark, data_dir))
 
 
+# ---------------------------------------------------------------- words due for review
+
+REVIEW_DAY = date(2026, 5, 1)
+
+
+def reviews_due(store: DataFrame, today: date) -> DataFrame:
+    """Looked-up words that each learner should review by ``today``.
+
+    A word that is looked up again has been forgotten in between, so it is due
+    when the learner's usual number of days between look-ups has passed since
+    the last one; after a single look-up it is due the next day.  Look-ups on
+    one UTC day count once, and those after ``today`` are left out.
+    """
+    dated = store.where("user_id is not null and lemma != ''").select("user_id", "lemma", utc_day_of_millis(F.col("ts")).alias("day"))
+    days = dated.where(F.col("day") <= F.lit(today)).distinct()
+    words = days.groupBy("user_id", "lemma").agg(F.count(F.lit(1)).alias("n_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    usual = F.floor(F.try_divide(F.datediff("last_day", "first_day"), F.col("n_days") - 1))
+    words = words.withColumn("interval_days", F.coalesce(usual, F.lit(1)).cast("int"))
+    words = words.withColumn("due_day", F.date_add("last_day", F.col("interval_days"))).where(F.col("due_day") <= F.lit(today))
+    return words.select("user_id", "lemma", "n_days", "last_day", "interval_days", "due_day", F.datediff(F.lit(today), "due_day").alias("days_overdue"))
+
+
+def vocabulary_forecast_job(spark: SparkSession, data_dir: str, today: date = REVIEW_DAY) -> DataFrame:
+    """The words that each learner should review today, from the gaps between their look-ups."""
+    return reviews_due(check_store(read_table(spark, data_dir, "posted_events"), ["user_id", "lemma", "ts"]), today)
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB), for tests
 
+VOCABULARY_FORECAST_SQL = CHECK_STORE_SQL + """
+, days AS (
+  SELECT DISTINCT user_id, lemma, CAST(DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS DATE) AS day
+  FROM store WHERE user_id IS NOT NULL AND lemma <> '' AND ts < 1777680000000),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY user_id, lemma ORDER BY day) AS gap FROM days),
+words AS (
+  SELECT user_id, lemma, count(*) AS n_days, max(day) AS last_day, CAST(coalesce(sum(gap) // count(gap), 1) AS INTEGER) AS interval_days
+  FROM gaps GROUP BY ALL)
+SELECT *, last_day + interval_days AS due_day, CAST(DATE '2026-05-01' - (last_day + interval_days) AS INTEGER) AS days_overdue
+FROM words WHERE last_day + interval_days <= DATE '2026-05-01'
+"""
+
 LEXICON_GAPS_SQL = MORPHEMES_SQL + """
 , uncovered AS (
   SELECT w.id, w.p, substring(l.text, w.p, 1) AS c, w.p - row_number() OVER (PARTITION BY w.id ORDER BY w.p) AS run

@@ -71,6 +71,7 @@ WITH_SQL = {
     "flashcard_export": (study.flashcard_export_job, study.FLASHCARD_EXPORT_SQL),
     "site_difficulty": (study.site_difficulty_job, study.SITE_DIFFICULTY_SQL),
     "words_remembered": (study.words_remembered_job, study.WORDS_REMEMBERED_SQL),
+    "vocabulary_forecast": (study.vocabulary_forecast_job, study.VOCABULARY_FORECAST_SQL),
     "related_words": (suggestions.related_words_job, suggestions.RELATED_WORDS_SQL),
     "practice_sentences": (suggestions.practice_sentences_job, suggestions.PRACTICE_SENTENCES_SQL),
     "gate_stream": (streams.gate_stream_job, streams.GATE_STREAM_SQL),

@@ -1,7 +1,7 @@
 """Flashcards survive their text files, and gaps add up to all uncovered characters."""
 
 import os
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -34,3 +34,12 @@ def test_sites(spark):
     urls = {"https://A.example/x": "a.example", "http://b.example?q": "b.example", "x://C#d://e": "c", "no scheme": "", None: "", "": "", "ÄB://Ä/": "Ä", "\n://h/": "h"}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", study.site(F.col("url")).alias("site")).collect()
     assert {r["url"]: r["site"] for r in rows} == urls
+
+
+def test_words_are_due_after_their_usual_gap(spark):
+    day = 86_400_000
+    # Made-up look-ups: days of each word.
+    looked_up = {"often": [0, 2, 4, 4, 6], "rarely": [0, 9], "once": [9], "today": [10], "later": [11], "": [1]}
+    rows = [("u", lemma, d * day + i) for lemma, days in looked_up.items() for i, d in enumerate(days)] + [(None, "often", 0), ("u", "never", None)]
+    due = study.reviews_due(spark.createDataFrame(rows, "user_id string, lemma string, ts long"), date(1970, 1, 11))
+    assert {(r["lemma"], r["n_days"], r["interval_days"], r["days_overdue"]) for r in due.collect()} == {("often", 4, 2, 2), ("once", 1, 1, 0)}
