@@ -16,7 +16,9 @@ sets are one member, however many documents have them.  A link inside a
 cluster is not looked for when other links already connect its ends, so large
 groups of near copies cost far fewer comparisons than they have pairs.
 
-Shingles and whole sets are told apart by 64-bit hashes.
+Shingles and whole sets are told apart by 64-bit hashes.  Tiles with more than one
+set are found by 32-bit hashes of the sets, so about one in four billion links
+between two sets that share tiles with no third is lost.
 
 Defined cases: null and empty texts have an empty set and link with nothing.  A
 text with fewer words than a shingle has its whole sequence as its only one.
@@ -65,6 +67,8 @@ class Bands:
             self.parts.append(differ + 1 + spare)
             self.spare.append(spare)
             low = high
+        if any(percent * low <= 100 * (below - 1) for below, low in zip(self.lows[1:], self.lows[2:])):
+            raise ValueError(f"sets that are {percent} % alike can differ too much in size; take a higher threshold")
         self.lows, self.parts, self.spare = np.array(self.lows, np.int64), np.array(self.parts, np.int64), np.array(self.spare, np.int64)
 
     def tiles(self, values: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:

@@ -6,7 +6,7 @@ import pytest
 from lexistream.llm import similarity_join
 from lexistream.llm.components import connected_components
 from lexistream.llm.line_dedup import remove_repeated_lines
-from lexistream.llm.similarity_join import near_duplicates
+from lexistream.llm.similarity_join import Bands, near_duplicates
 
 
 def grouped_by_hand(docs, words, percent):
@@ -92,3 +92,9 @@ def test_repeated_passages_on_one_long_line_go(spark):
     found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in rows}
     assert [found.pop(k) for k, _ in names] == [(text, 1, 0) for _, text in names]
     assert found == {1: (docs[0][1], 3, 0), 2: (f"two\n{own} start. {own} end.\nlast", 3, 0), 3: ("", 1, 1), 4: ("x\nMore.\n\ny", 4, 0)}
+
+
+def test_thresholds_that_could_miss_pairs_are_refused():
+    Bands(67)
+    with pytest.raises(ValueError):
+        Bands(60)
