@@ -41,22 +41,29 @@ def lexicon_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- examples of recommended words
 
 
-def shortest_examples(atoms: DataFrame) -> DataFrame:
-    """For each lemma the shortest sentence that has it, and how it is written there.
+def shortest_examples(analyzed: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """For each of the lemmas the shortest sentence that has it, and how it is written there.
 
-    ``atoms`` has (id, text, atom_idx, surface, lemma).  Of equally short
-    sentences the one with the smallest id is taken.
+    ``analyzed`` has (id, text, n_chars, atoms).  Of equally short sentences the
+    one with the smallest id is taken.  Texts join only the sentences chosen, for
+    a text that went with each of its words would grow with its length squared.
     """
-    shortest = F.min(F.struct(F.length("text"), "id", "atom_idx", "surface", "text")).alias("first")
-    return atoms.groupBy("lemma").agg(shortest).select("lemma", F.col("first.id").alias("example_id"), F.col("first.text").alias("example"), "first.surface")
+    words = explode_all_atoms(analyzed, keep=("n_chars",)).select("id", "n_chars", "atom_idx", "surface", "lemma").join(lemmas, "lemma", "left_semi")
+    fewest = words.groupBy("lemma").agg(F.min("n_chars").alias("n_chars"))
+    first = words.join(fewest, ["lemma", "n_chars"]).groupBy("lemma").agg(F.min(F.struct("id", "atom_idx", "surface")).alias("first"))
+    examples = first.select("lemma", F.col("first.id").alias("id"), "first.surface").join(analyzed.select("id", "text"), "id")
+    return examples.select("lemma", F.col("id").alias("example_id"), F.col("text").alias("example"), "surface")
 
 
 def recommendation_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """An example sentence for each word on a learner's current recommendation list."""
     lists = latest_lists(read_table(spark, data_dir, "rec_history"))
     listed = lists.select("user_id", F.explode("recs.lemma").alias("lemma")).where("lemma is not null").distinct()
-    atoms = corpus_atoms(spark, data_dir, keep=("text",)).join(listed.select("lemma").distinct(), "lemma", "left_semi")
-    return listed.join(shortest_examples(atoms), "lemma", "left").select("user_id", "lemma", "example_id", "example", "surface")
+    corpus = f"{new_workspace(spark, 'recommendation_examples')}/analyzed"
+    sentences = with_atoms(current_accepted(read_table(spark, data_dir, "posted_events")), tokenizer_for(spark, data_dir))
+    sentences.select("id", "text", F.length("text").alias("n_chars"), "atoms").write.parquet(corpus)
+    examples = shortest_examples(spark.read.parquet(corpus), listed.select("lemma").distinct())
+    return listed.join(examples, "lemma", "left").select("user_id", "lemma", "example_id", "example", "surface")
 
 
 # ---------------------------------------------------------------- flashcards

@@ -36,6 +36,17 @@ def test_sites(spark):
     assert {r["url"]: r["site"] for r in rows} == urls
 
 
+def test_examples_are_the_shortest_sentences(spark):
+    """Made-up sentences; texts go with the chosen sentences only, not with each of their words."""
+    atoms = "array<struct<surface: string, lemma: string>>"
+    rows = [("b", "xx", 2, [("x1", "x"), ("x2", "x")]), ("a", "xy", 2, [("y", "y"), ("x3", "x")]), ("c", "y", 1, [("y2", "y")]), ("d", "", 0, [("z", "z")])]
+    analyzed = spark.createDataFrame(rows, f"id string, text string, n_chars int, atoms {atoms}")
+    lemmas = spark.createDataFrame([("x",), ("y",), ("none",)], "lemma string")
+    got = study.shortest_examples(analyzed, lemmas)
+    assert {tuple(r) for r in got.collect()} == {("x", "a", "xy", "x3"), ("y", "c", "y", "y2")}
+    assert "text" not in "".join(line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line)
+
+
 def test_words_are_due_after_their_usual_gap(spark):
     day = 86_400_000
     # Made-up look-ups: days of each word.
