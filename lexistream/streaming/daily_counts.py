@@ -27,6 +27,9 @@ from lexistream.sources.workspace import new_workspace
 from lexistream.streaming.jobs import DAILY_CHECKS_STREAM_SQL
 
 
+N_BATCHES = 4
+
+
 def day_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """By how much each day's count changes when ``arrived`` checks join the ``stored`` ones."""
 
@@ -65,8 +68,9 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 def daily_checks_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct checks per UTC day, after several batches of the feed have changed the counts."""
     ws = new_workspace(spark, "daily_checks_incremental")
-    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", 8)
-    stream = read_stream_table(spark, f"{ws}/feed", "posted_events", max_files=2)
+    per_batch = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")) // N_BATCHES)
+    land_feed(read_table(spark, data_dir, "posted_events"), f"{ws}/feed", N_BATCHES * per_batch)
+    stream = read_stream_table(spark, f"{ws}/feed", "posted_events", max_files=per_batch)
     start_daily_counts(stream, ws, f"{ws}/checkpoint").awaitTermination()
     return read_daily_counts(spark, ws)
 
