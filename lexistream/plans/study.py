@@ -15,17 +15,11 @@ from lexistream.operators.recommend import latest_lists
 from lexistream.plans.analysis import ATOMS_SQL, MORPHEMES_SQL, current_accepted, explode_all_atoms, tokenizer_for, with_atoms
 from lexistream.plans.dashboard import CHECK_STORE_SQL
 from lexistream.plans.ingest import LATEST_SENTENCE_SQL
-from lexistream.plans.interactions import taps_to_checks_job
+from lexistream.plans.interactions import tapped_atoms, tapped_checks
 from lexistream.sources.tables import read_table
 from lexistream.sources.workspace import new_workspace
 
 
-def corpus_atoms(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per atom of every current accepted sentence."""
-    sentences = current_accepted(read_table(spark, data_dir, "posted_events"))
-    return explode_all_atoms(with_atoms(sentences, tokenizer_for(spark, data_dir)), keep=keep)
-
-
 # ---------------------------------------------------------------- dictionary gaps
 
 
@@ -148,7 +142,11 @@ def words_remembered(checked: DataFrame, atoms: DataFrame) -> DataFrame:
 
 def words_remembered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per learner and looked-up word: later meetings, those with another look-up, and those without."""
-    return words_remembered(taps_to_checks_job(spark, data_dir), corpus_atoms(spark, data_dir))
+    ws, taps = new_workspace(spark, "words_remembered"), read_table(spark, data_dir, "token_taps")
+    # A learner has read only sentences with clicks.  They are analyzed once, for the checks and for the words met.
+    tapped_atoms(read_table(spark, data_dir, "posted_events"), taps, tokenizer_for(spark, data_dir)).write.parquet(f"{ws}/atoms")
+    atoms = spark.read.parquet(f"{ws}/atoms")
+    return words_remembered(tapped_checks(taps, atoms), atoms)
 
 
 # ---------------------------------------------------------------- words due for review

@@ -47,6 +47,11 @@ def test_examples_are_the_shortest_sentences(spark):
     assert "text" not in "".join(line for line in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in line)
 
 
+def test_words_met_again_are_analyzed_once(spark, data_root):
+    plan = study.words_remembered_job(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and "posted_events" not in plan
+
+
 def test_words_are_due_after_their_usual_gap(spark):
     day = 86_400_000
     # Made-up look-ups: days of each word.
