@@ -47,6 +47,10 @@ def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
 # ---------------------------------------------------------------- the gate
 
 
+#: Rows of a routed file at most, so that many tasks can share the analysis of what one task has gated.
+FILE_ROWS = 50_000
+
+
 def start_gate(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """The collector's routing and gate over a posted-event stream.
 
@@ -54,6 +58,7 @@ def start_gate(stream: DataFrame, out: str, checkpoint: str, available_now: bool
     the file sink's commit log keeps a restart from losing or repeating one.
     """
     writer = sink_rows(with_outcome(stream)).writeStream.format("parquet").option("path", f"{out}/routed").partitionBy("sink")
+    writer = writer.option("maxRecordsPerFile", FILE_ROWS)
     return _run(writer, checkpoint, available_now)
 
 
@@ -171,13 +176,15 @@ def sentence_analysis_restart_job(spark: SparkSession, data_dir: str, stop_after
     """
     ws = new_workspace(spark, "sentence_analysis_restart")
     tok = tokenizer_for(spark, data_dir)
-    log = read_sink(spark, run_gate(spark, data_dir, ws), "sentence_log", streaming=True, max_files=2)
-    first = start_analysis(log, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
+    routed = run_gate(spark, data_dir, ws)
+    few = read_sink(spark, routed, "sentence_log", streaming=True, max_files=2)
+    first = start_analysis(few, tok, f"{ws}/results", f"{ws}/checkpoint", available_now=False)
     while first.isActive and len(first.recentProgress) < stop_after_batches and first.status["message"] != "Waiting for data to arrive":
         time.sleep(0.2)
     if first.exception() is not None:
         raise first.exception()
     first.stop()
+    log = read_sink(spark, routed, "sentence_log", streaming=True)  # all that is left at once, by as many tasks as there are
     start_analysis(log, tok, f"{ws}/results", f"{ws}/checkpoint").awaitTermination()
     return read_result_log(spark, f"{ws}/results").select("post_seq", "id", "status", "token_count")
 
