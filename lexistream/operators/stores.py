@@ -47,6 +47,8 @@ RESULTS = T.StructType(
         T.StructField("revision", T.IntegerType()),
     ]
 )
+#: Where a stored row lies, which tells rows of equal versions apart.
+PLACE = T.StructField("place", T.StructType([T.StructField("file_name", T.StringType()), T.StructField("row_index", T.LongType())]))
 RESULT_COLUMNS = tuple(c for c in RESULTS.names if c not in RESULT_VERSION)
 
 
@@ -59,34 +61,50 @@ def latest_snapshot(spark: SparkSession, store_path: str) -> tuple[str | None, s
     return None, set()
 
 
+def _read(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+    place = F.struct("_metadata.file_name", "_metadata.row_index").alias("place")
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names, place)
+
+
 def _versions(spark: SparkSession, store_path: str, schema: T.StructType) -> tuple[DataFrame, set[str]]:
     snapshot, covered = latest_snapshot(spark, store_path)
     later = {b for b in folders(spark, f"{store_path}/batches") if b not in covered and finished(spark, f"{store_path}/batches/{b}")}
-    rows = spark.createDataFrame([], schema).withColumn("from_snapshot", F.lit(False))
+    rows = spark.createDataFrame([], T.StructType([*schema, PLACE])).withColumn("from_snapshot", F.lit(False))
     if later:
-        batches = spark.read.schema(schema).parquet(*(f"{store_path}/batches/{b}" for b in sorted(later)))
+        batches = _read(spark, schema, *(f"{store_path}/batches/{b}" for b in sorted(later)))
         rows = rows.union(batches.withColumn("from_snapshot", F.lit(False)))
     if snapshot:
-        rows = rows.union(spark.read.schema(schema).parquet(f"{snapshot}/rows").withColumn("from_snapshot", F.lit(True)))
+        rows = rows.union(_read(spark, schema, f"{snapshot}/rows").withColumn("from_snapshot", F.lit(True)))
     return rows, covered | later
 
 
 def read_versions(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
     """All rows that decide the store's current state, with ``from_snapshot``."""
-    return _versions(spark, store_path, schema)[0]
+    return _versions(spark, store_path, schema)[0].drop("place")
+
+
+def _latest(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The current row per id.
+
+    Versions are compared without their rows, since token lists are far larger
+    in memory than on disk.  Only ids with several versions have rows to leave out.
+    """
+    several = latest_by_key(rows, "id", order=[*order, "place"], columns=["place"], count_as="n_versions").where("n_versions > 1")
+    several = several.select("id", F.col("place").alias("latest")).hint("shuffle_hash")
+    return rows.where("id is not null").join(several, "id", "left").where("latest is null or latest = place").drop("latest", "place")
 
 
 def current_versions(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
     """The current row per id with its version and ``from_snapshot``, which wins over an equal version in a batch."""
     order = [c for c in RESULT_VERSION if c in schema.names]
-    return latest_by_key(read_versions(spark, store_path, schema), "id", order=[*order, "from_snapshot"])
+    return _latest(_versions(spark, store_path, schema)[0], [*order, "from_snapshot"])
 
 
 def compact(spark: SparkSession, store_path: str, schema: T.StructType) -> None:
     """Write a snapshot of the current rows that readers combine with later batches."""
     rows, covered = _versions(spark, store_path, schema)
     snapshot = f"{store_path}/snapshots/{datetime.now(timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
-    latest_by_key(rows, "id", order=[c for c in RESULT_VERSION if c in schema.names]).select(schema.names).write.parquet(f"{snapshot}/rows")
+    _latest(rows, [c for c in RESULT_VERSION if c in schema.names]).select(schema.names).write.parquet(f"{snapshot}/rows")
     spark.createDataFrame([(b,) for b in sorted(covered)], "batch string").coalesce(1).write.parquet(f"{snapshot}/covers")
 
 

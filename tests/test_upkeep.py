@@ -41,6 +41,20 @@ def test_an_empty_store_reads_as_no_rows(spark):
     assert read_results(spark, store).isEmpty()
 
 
+def test_token_lists_are_not_sorted_to_find_the_current_result(spark):
+    """Made-up results: repeated versions of an id, within a batch and across batches, count once."""
+    store = new_workspace(spark, "test_current_results")
+    rows = "values ('a', 1L, 'old'), ('a', 2L, 'new'), ('b', 1L, 'only'), ('c', 1L, 'same'), ('c', 1L, 'same'), (null, 1L, 'none') as t(id, post_seq, text)"
+    for batch in ("first", "second"):
+        upsert_results(spark.sql(f"select *, timestamp'2026-01-01' as received_at from {rows}"), store, batch)
+    for _ in range(2):
+        results = read_results(spark, store)
+        assert sorted((r["id"], r["text"]) for r in results.collect()) == [("a", "new"), ("b", "only"), ("c", "same")]
+        sorts = [line for line in results._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in line]
+        assert sorts and not any("tokens" in line for line in sorts)
+        compact(spark, store, RESULTS)
+
+
 def test_a_new_dictionary_changes_the_store_once(spark, data_root):
     d = os.path.join(data_root, "odd")
     older = LexiconTokenizer(read_table(spark, d, "lexicon").where("pos1 != '名詞'"))
