@@ -141,16 +141,21 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+def id_type(lengths: np.ndarray) -> np.dtype:
+    """The narrowest type that holds every id of a vocabulary, given the lengths of its tokens."""
+    return np.min_scalar_type(max(len(lengths) - 1, 0))
+
+
+def packed(values: np.ndarray, counts: np.ndarray, kind: np.dtype) -> pa.Array:
     """Lists of ids as bytes, which Spark stores and moves at far less cost."""
-    ends = (np.cumsum(counts) * 4).astype(np.int32)
-    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(values.astype(np.int32))])
+    ends = (np.cumsum(counts) * kind.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(values.astype(kind))])
 
 
-def unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a packed column, and how many each row has."""
     data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.int32).astype(np.int64), pc.binary_length(column).to_numpy() // 4
+    return np.frombuffer(data, kind).astype(np.int64), pc.binary_length(column).to_numpy() // kind.itemsize
 
 
 class Groups(NamedTuple):
@@ -223,7 +228,7 @@ class Links:
     """All links of some aligned documents: the pair of ids, as one number, and the document's position."""
 
     def __init__(self, rows: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        (a, counts), (b, _) = unpacked(rows.column("a_packed")), unpacked(rows.column("b_packed"))
+        (a, counts), (b, _) = unpacked(rows.column("a_packed"), id_type(a_lengths)), unpacked(rows.column("b_packed"), id_type(b_lengths))
         at_a, at_b = overlaps(a_lengths[a], b_lengths[b])
         self.pairs = a[at_a] << 32 | b[at_b]
         self.rows = np.repeat(np.arange(len(counts)), counts)[at_a]
@@ -235,10 +240,18 @@ class Links:
         return pairs, np.bincount(np.unique(self.rows * size + at) % size, minlength=len(pairs))
 
 
-def by_block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    edges = np.flatnonzero(np.diff(batch.column("block").to_numpy())) + 1
-    for first, last in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows], strict=True):
-        yield batch.slice(first, last - first)
+def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligned documents, block by block.
+
+    They need no encoder any more, so a worker process that still keeps both
+    from an earlier task lets go of them and their tables.
+    """
+    tokenizers.cache_clear()
+    for batch in batches:
+        if batch.num_rows:
+            edges = np.flatnonzero(np.diff(batch.column("block").to_numpy())) + 1
+            for first, last in zip([0, *edges.tolist()], [*edges.tolist(), batch.num_rows], strict=True):
+                yield batch.slice(first, last - first)
 
 
 def align(
@@ -266,7 +279,7 @@ def align(
                 described = [a_counts, b_counts, groups.per_text, groups.digests(a, b, aligner.numbers)]
             else:
                 described = [lists(a, a_counts), lists(b, b_counts), lists(groups.a_counts, groups.per_text), lists(groups.b_counts, groups.per_text)]
-            return [*described, np.full(len(texts), aligner.next_block(size)), packed(a, a_counts), packed(b, b_counts)]
+            return [*described, np.full(len(texts), aligner.next_block(size)), packed(a, a_counts, id_type(a_lengths)), packed(b, b_counts, id_type(b_lengths))]
 
         return compute
 
@@ -277,7 +290,7 @@ def align(
     aligned = stored(map_texts(rows, "text", f"{groups}, block long, a_packed binary, b_packed binary", prepare, ["row"], SLICE_BYTES), "alignment")
 
     def pairs_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches if batch.num_rows for part in by_block(batch)):
+        for part in by_block(batches):
             pairs, documents = Links(part, a_lengths, b_lengths).counted()
             yield pa.RecordBatch.from_arrays([np.full(len(pairs), part.column("block")[0].as_py()), pairs, documents], names=["block", "pair", "documents"])
 
@@ -297,7 +310,7 @@ def align(
     columns = lambda table: [table[c].to_numpy() for c in ("pair", "count", "best")]
     if counts.count() <= BROADCAST_ROWS:
         known = columns(counts.toArrow().sort_by("pair"))
-        scored = aligned.mapInArrow(lambda batches: (score(part, *known) for batch in batches if batch.num_rows for part in by_block(batch)), schema)
+        scored = aligned.mapInArrow(lambda batches: (score(part, *known) for part in by_block(batches)), schema)
     else:
         wanted = pairs.select("block", "pair").distinct().join(counts, "pair")
 

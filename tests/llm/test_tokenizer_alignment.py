@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -78,3 +79,16 @@ def written(row) -> str:
 @pytest.mark.parametrize("digests", [True, False])
 def test_an_empty_table_gives_no_rows(spark, digests):
     assert align(spark.createDataFrame([], COLUMNS), default_byte_level(), default_model(), digests=digests).count() == 0
+
+
+def test_later_steps_keep_little_of_the_tokenizers():
+    with open(default_byte_level(), encoding="utf-8") as a_file, open(default_model(), "rb") as b_file:
+        spellings = tokenizer_alignment.tokenizers(a_file.read(), b_file.read())[2:4]
+    for spelling in spellings:
+        kind = tokenizer_alignment.id_type(spelling.lengths)
+        ids, counts = np.array([0, len(spelling.lengths) - 1, 7]), np.array([2, 0, 1])
+        column = tokenizer_alignment.packed(ids, counts, kind)
+        assert [len(row) for row in column.to_pylist()] == [4, 0, 2]  # two bytes for each id
+        assert [x.tolist() for x in tokenizer_alignment.unpacked(column, kind)] == [ids.tolist(), counts.tolist()]
+    assert list(tokenizer_alignment.by_block(iter([]))) == []
+    assert tokenizer_alignment.tokenizers.cache_info().currsize == 0
