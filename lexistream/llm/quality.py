@@ -15,6 +15,8 @@ alone gives; without any training rows every score is 0.5.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +63,12 @@ def train(texts: list[str], labels: list[int], dims: int = 16, epochs: int = 8,
         groups = features(block)
         for i in range(len(block.offsets) - 1):
             found, counts = np.unique(np.concatenate([f[a[i] : b[i]] for f, a, b in groups]), return_counts=True)
-            bags.append((found, (counts / max(counts.sum(), 1)).astype(np.float32)))
+            bags.append((found, counts.astype(np.min_scalar_type(counts.max(initial=0)))))  # mostly one byte each
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
         for i in rng.permutation(len(bags)):
-            found, share = bags[i]
+            found, counts = bags[i]
+            share = (counts / np.float64(max(counts.sum(), 1))).astype(np.float32)
             own = vectors[found]
             mean = share @ own
             odds = layer @ mean + bias
@@ -93,11 +96,21 @@ def score_texts(texts: pa.Array, pulls: np.ndarray, bias: float) -> np.ndarray:
 
 
 def fit(training: DataFrame, limit: int = TRAINING_DOCUMENTS) -> tuple[np.ndarray, float]:
-    """Fit on ``training`` (key, text, label), which holds ``limit`` rows at most."""
-    rows = training.where("text is not null and label in (0, 1)").orderBy("key").limit(limit).collect()
-    if not rows:
-        return np.zeros(1 << _BITS, np.float32), 0.0
-    return train([r.text for r in rows], [r.label for r in rows])
+    """Fit on the first ``limit`` rows of ``training`` (key, text, label), in one task.
+
+    Only the model comes back: the texts and their features would take more
+    room than a driver may have.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema({"text": pa.string(), "label": pa.int32()}))
+        if rows.num_rows:
+            pulls, bias = train(rows["text"].to_pylist(), rows["label"].to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([pulls.tobytes()]), pa.array([bias])], names=["pulls", "bias"])
+
+    rows = training.where("text is not null and label in (0, 1)").orderBy("key").limit(limit).coalesce(1).sortWithinPartitions("key")
+    model = rows.select("text", F.col("label").cast("int").alias("label")).mapInArrow(run, "pulls binary, bias double").first()
+    return (np.frombuffer(model.pulls, np.float32), model.bias) if model else (np.zeros(1 << _BITS, np.float32), 0.0)
 
 
 def score_documents(

@@ -4,6 +4,7 @@ import os
 import random
 import time
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -102,6 +103,16 @@ def test_quality_and_language_on_texts_kept_from_training(docs):
     assert found[3].lang_shares["en"] == pytest.approx(1 / 3, abs=0.1)
 
 
+def test_a_quality_model_is_trained_in_a_task(spark, monkeypatch):
+    """Texts and their features stay out of the driver; only the model comes back."""
+    monkeypatch.setattr(quality, "train", lambda texts, labels: (np.array([os.getpid(), *map(int, texts), *labels], np.float32), 0.5))
+    rows = spark.createDataFrame([(5, "3", 1), (2, "1", 0), (9, "4", 0), (4, "2", 1), (1, None, 1), (3, "0", None)], "key long, text string, label int").repartition(4)
+    pulls, bias = quality.fit(rows, limit=3)
+    assert pulls[1:].tolist() == [1, 2, 3, 0, 1, 1] and bias == 0.5
+    assert pulls[0] != os.getpid()
+    assert not quality.fit(rows.where("key > 9"))[0].any()
+
+
 def test_leaks_are_found_whole_and_paraphrased(spark, docs):
     rng = random.Random(5)
     prose = lambda size: [f"{rng.choice('bcdfg')}{rng.choice('aeiou')}{rng.randrange(3000)}" for _ in range(size)]
