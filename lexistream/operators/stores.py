@@ -18,9 +18,10 @@ changes nothing.  Folders that a snapshot has replaced stay; let them expire.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,10 +95,20 @@ def _latest(rows: DataFrame, order: list[str]) -> DataFrame:
     return rows.where("id is not null").join(several, "id", "left").where("latest is null or latest = place").drop("latest", "place")
 
 
-def current_versions(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
-    """The current row per id with its version and ``from_snapshot``, which wins over an equal version in a batch."""
+def digest(value: Column) -> Column:
+    """SHA-256 of a list or struct, to compare it where the value itself isn't needed; NULL stays NULL."""
+    return F.sha2(F.to_json(value), 256)
+
+
+def current_versions(spark: SparkSession, store_path: str, schema: T.StructType, digests: Sequence[str] = ()) -> DataFrame:
+    """The current row per id with its version and ``from_snapshot``, which wins over an equal version in a batch.
+
+    The columns in ``digests`` come as their ``digest``, taken where the rows are
+    read, so that the values themselves are never shuffled.
+    """
     order = [c for c in RESULT_VERSION if c in schema.names]
-    return _latest(_versions(spark, store_path, schema)[0], [*order, "from_snapshot"])
+    rows = _versions(spark, store_path, schema)[0].withColumns({c: digest(F.col(c)) for c in digests})
+    return _latest(rows, [*order, "from_snapshot"])
 
 
 def compact(spark: SparkSession, store_path: str, schema: T.StructType) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexistream.operators.checks import check_store, store_output
 from lexistream.operators.gate import gate_sentences, latest_gated_sentences, sentences
 from lexistream.operators.morphology import LexiconTokenizer, analyze_text
-from lexistream.operators.stores import RESULTS, VERSION, compact, current_versions, upsert_checks, upsert_results
+from lexistream.operators.stores import RESULTS, VERSION, compact, current_versions, digest, upsert_checks, upsert_results
 from lexistream.plans.analysis import result_rows, tokenizer_for
 from lexistream.plans.dashboard import CHECK_STORE_SQL
 from lexistream.plans.ingest import LATEST_SENTENCE_SQL, sentence_envelopes
@@ -52,21 +52,30 @@ def compact_stores_job(spark: SparkSession, data_dir: str, up_to: datetime = COM
 # ---------------------------------------------------------------- a new dictionary
 
 
-def reanalyze(spark: SparkSession, store_path: str, tokenizer: LexiconTokenizer, changes_path: str) -> DataFrame:
-    """Analyze all stored sentences again and replace the results whose tokens change.
+def changed_results(spark: SparkSession, store_path: str, tokenizer: LexiconTokenizer) -> DataFrame:
+    """The stored results whose tokens ``tokenizer`` changes, with the new tokens and the earlier number of tokens.
 
-    The changed results are written to ``changes_path``, with their earlier
-    number of tokens, and from there added to the store as one batch.  With the
-    dictionary that the store was last analyzed with, nothing changes.
+    Stored token lists are compared by digest, since they are far larger than
+    their sentences and only the new ones are needed.
     """
-    stored = current_versions(spark, store_path, RESULTS).where("status = 'analyzed'")
+    stored = current_versions(spark, store_path, RESULTS, digests=["tokens"]).where("status = 'analyzed'")
     # As the list's only element the new tokens are computed once, for the comparison and for the result.
-    again = F.filter(F.array(analyze_text(F.col("text"), tokenizer)), lambda tokens: ~tokens.eqNullSafe(F.col("tokens")))
+    again = F.filter(F.array(analyze_text(F.col("text"), tokenizer)), lambda tokens: ~digest(tokens).eqNullSafe(F.col("tokens")))
     changed = stored.select("*", F.explode(again).alias("new_tokens")).withColumnsRenamed({"token_count": "old_token_count", "tokens": "old_tokens"})
     changed = changed.withColumnsRenamed({"new_tokens": "tokens"}).withColumns(
         {"token_count": F.size("tokens").cast("int"), "revision": F.coalesce("revision", F.lit(0)) + 1}
     )
-    changed.select(*RESULTS.names, "old_token_count").write.parquet(changes_path)
+    return changed.select(*RESULTS.names, "old_token_count")
+
+
+def reanalyze(spark: SparkSession, store_path: str, tokenizer: LexiconTokenizer, changes_path: str) -> DataFrame:
+    """Analyze all stored sentences again and replace the results whose tokens change.
+
+    The changed results are written to ``changes_path``, with their earlier
+    number of tokens, and from there added to the store as one batch.  With the
+    dictionary that the store was last analyzed with, nothing changes.
+    """
+    changed_results(spark, store_path, tokenizer).write.parquet(changes_path)
     changed = spark.read.parquet(changes_path)
     upsert_results(changed, store_path)
     return changed.select("id", "old_token_count", F.col("token_count").alias("new_token_count"), "tokens")

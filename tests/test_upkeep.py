@@ -4,10 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from lexistream.operators.gate import latest_gated_sentences
 from lexistream.operators.morphology import LexiconTokenizer
 from lexistream.operators.stores import RESULTS, compact, read_checks, read_results, read_versions, upsert_checks, upsert_results
 from lexistream.plans import upkeep
-from lexistream.plans.analysis import result_store_job, tokenizer_for
+from lexistream.plans.analysis import result_rows, result_store_job, tokenizer_for
 from lexistream.plans.recommendations import load_model, retrain
 from lexistream.sources.tables import POSTED_EVENTS, read_table
 from lexistream.sources.workspace import new_workspace
@@ -66,6 +67,32 @@ def test_a_new_dictionary_changes_the_store_once(spark, data_root):
     assert upkeep.reanalyze(spark, f"{ws}/results", tokenizer_for(spark, d), f"{ws}/second").isEmpty()
 
 
+def joined(plan) -> list:
+    """The first input of every join in a plan."""
+    inputs = [plan.children().apply(i) for i in range(plan.children().size())]
+    return [*inputs[:1 if plan.nodeName() == "Join" else 0], *(found for child in inputs for found in joined(child))]
+
+
+def test_a_new_dictionary_is_compared_without_moving_stored_token_lists(spark, data_root):
+    d, store = os.path.join(data_root, "odd"), new_workspace(spark, "test_changed_results")
+    upkeep.analyzed_store(spark, read_table(spark, d, "posted_events"), tokenizer_for(spark, d), store)
+    older = LexiconTokenizer(read_table(spark, d, "lexicon").where("pos1 != '名詞'"))
+    changed = upkeep.changed_results(spark, store, older)
+    sides = joined(changed._jdf.queryExecution().optimizedPlan())
+    assert sides and not any("array<" in side.schema().simpleString() for side in sides)
+    was = {r["id"]: r for r in read_results(spark, store).collect()}
+    rows = changed.collect()
+    assert rows and all(r["tokens"] != was[r["id"]]["tokens"] and r["old_token_count"] == was[r["id"]]["token_count"] for r in rows)
+
+
+def test_accepted_and_rejected_sentences_are_analyzed_in_one_pass(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    rows = result_rows(latest_gated_sentences(read_table(spark, d, "posted_events")), tokenizer_for(spark, d))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == plan.count("Aggregate [") == 1
+    assert {(r["status"], r["tokens"] is None) for r in rows.collect()} == {("analyzed", False), ("rejected", True)}
+
+
 def test_lost_sentences_are_sent_until_they_are_answered(spark, data_root):
     d = os.path.join(data_root, "odd")
     posted, arrivals = read_table(spark, d, "posted_events"), read_table(spark, d, "result_arrivals")
